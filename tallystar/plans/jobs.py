@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.config import DEFAULT_DATABASE, ensure_database
-from tallystar.operators.catalog import resolve_measures
+from tallystar.operators.catalog import check_catalog, resolve_measures
 from tallystar.operators.dimensions import dim_case as _dim_case
 from tallystar.operators.dimensions import dim_district as _dim_district
 from tallystar.operators.dimensions import dim_province as _dim_province
 from tallystar.plans import facts as F_
-from tallystar.plans import warehouse
+from tallystar.plans import reports, warehouse
 from tallystar.sinks.modes import RECREATE, RELOAD, write_table
 from tallystar.sources.tables import read_catalog, read_staging
 
@@ -110,3 +110,63 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Publish the whole star schema from one snapshot; returns the manifest."""
     db = ensure_database(spark, DEFAULT_DATABASE)
     return warehouse.refresh(spark, read_staging(spark, root), read_catalog(spark, root), db)
+
+
+def measure_null_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per measure: rows, rows with a value, and whether the feed stopped sending it."""
+    staging, _, measures = _inputs(spark, root)
+    return reports.measure_null_report(staging, measures)
+
+
+def staging_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Staging rows occurring more than once, with their number of copies."""
+    return reports.staging_duplicates(read_staging(spark, root))
+
+
+def dim_district_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """District codes under several names or provinces."""
+    return reports.dim_district_conflicts(read_staging(spark, root))
+
+
+def fact_grand_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Grand total per measure in staging and in each of the five facts."""
+    staging, _, measures = _inputs(spark, root)
+    return reports.fact_grand_totals(staging, measures)
+
+
+def district_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Latest reported day and revision time per district."""
+    return reports.district_freshness(read_staging(spark, root))
+
+
+def district_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days a district skipped between its first and last report."""
+    return reports.district_gaps(read_staging(spark, root))
+
+
+def period_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct report-date text parsed into date, month and year."""
+    return reports.period_buckets(read_staging(spark, root))
+
+
+def catalog_check(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog rows with the problem that would stop a refresh."""
+    staging, catalog = read_staging(spark, root), read_catalog(spark, root)
+    return check_catalog(catalog, staging.columns)
+
+
+def approx_reporting_districts(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct reporting districts per province and month."""
+    return reports.approx_reporting_districts(read_staging(spark, root))
+
+
+def approx_daily_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile of province daily totals."""
+    staging, _, measures = _inputs(spark, root)
+    return reports.approx_daily_quantiles(staging, measures)
+
+
+def province_monthly_named(spark: SparkSession, root: str) -> DataFrame:
+    """Province monthly fact with province and measure names attached."""
+    staging, catalog, measures = _inputs(spark, root)
+    return reports.province_monthly_named(staging, catalog, measures)
