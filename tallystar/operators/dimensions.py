@@ -42,3 +42,11 @@ def dim_district(staging: DataFrame) -> DataFrame:
 def dim_case(catalog: DataFrame) -> DataFrame:
     """A straight copy of the measure catalog, repeats kept."""
     return catalog.select(F.col("id").cast("int"), F.col("status_name").cast("string"), F.col("status_detail").cast("string"))
+
+
+# DuckDB statements of the dimensions over views ``case_staging`` and ``case_catalog``.
+DIM_PROVINCE_SQL = "SELECT DISTINCT kode_prov AS province_id, nama_prov AS province_name FROM case_staging"
+DIM_DISTRICT_SQL = (
+    "SELECT DISTINCT kode_kab AS district_id, kode_prov AS province_id, nama_kab AS district_name FROM case_staging"
+)
+DIM_CASE_SQL = "SELECT id, status_name, status_detail FROM case_catalog"

@@ -338,3 +338,19 @@ def _quarantine_sql() -> str:
 
 
 MEASURE_QUARANTINE_SQL = _quarantine_sql()
+
+
+def _upsert_sql() -> str:
+    from tallystar.operators.catalog import STANDARD_CATALOG
+
+    cols = ", ".join([*TEXT_FIELDS, *[d for _, _, d in STANDARD_CATALOG], "meta_src", "updated_at"])
+    return f"""
+WITH new AS ({STAGE_FEED_SQL})
+SELECT {cols} FROM case_staging s
+WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.kode_kab IS NOT DISTINCT FROM s.kode_kab
+                                        AND n.tanggal IS NOT DISTINCT FROM s.tanggal)
+UNION ALL SELECT {cols} FROM new
+"""
+
+
+STAGING_UPSERT_SQL = _upsert_sql()

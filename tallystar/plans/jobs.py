@@ -16,9 +16,9 @@ from tallystar.operators.dimensions import dim_case as _dim_case
 from tallystar.operators.dimensions import dim_district as _dim_district
 from tallystar.operators.dimensions import dim_province as _dim_province
 from tallystar.plans import facts as F_
-from tallystar.plans import reports, warehouse
-from tallystar.sinks.modes import RECREATE, RELOAD, write_table
-from tallystar.sources.tables import read_catalog, read_staging
+from tallystar.plans import feed, ingest, reports, warehouse
+from tallystar.sinks.modes import RECREATE, RELOAD, REPLACE, write_table
+from tallystar.sources.tables import read_catalog, read_payloads, read_staging
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -170,3 +170,59 @@ def province_monthly_named(spark: SparkSession, root: str) -> DataFrame:
     """Province monthly fact with province and measure names attached."""
     staging, catalog, measures = _inputs(spark, root)
     return reports.province_monthly_named(staging, catalog, measures)
+
+
+def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Payloads that cannot be staged, with the reason; written to the rejects table."""
+    db = ensure_database(spark, DEFAULT_DATABASE)
+    return write_table(ingest.payload_rejects(read_payloads(spark, root)), f"{db}.payload_rejects", REPLACE)
+
+
+def payload_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome, record count and use of every fetched payload."""
+    return ingest.payload_audit(read_payloads(spark, root))
+
+
+def json_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of every accepted payload, all fields as raw text."""
+    catalog = read_catalog(spark, root)
+    return ingest.json_records(read_payloads(spark, root), _feed_measures(catalog))
+
+
+def json_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted records flattened under a schema inferred from the data."""
+    return ingest.json_flatten(read_payloads(spark, root))
+
+
+def measure_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Measure values of the used records that are present but not integers; written."""
+    catalog = read_catalog(spark, root)
+    bad = ingest.measure_quarantine(read_payloads(spark, root), _feed_measures(catalog))
+    db = ensure_database(spark, DEFAULT_DATABASE)
+    return write_table(bad, f"{db}.measure_quarantine", REPLACE)
+
+
+def stage_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Wide staging from the landed payloads, with rejects, quarantine and catalog tables."""
+    db = ensure_database(spark, DEFAULT_DATABASE)
+    return feed.stage_feed(spark, read_payloads(spark, root), read_catalog(spark, root), db)
+
+
+def feed_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the landed feed and publish the star schema built from it; the manifest."""
+    db = ensure_database(spark, DEFAULT_DATABASE)
+    return feed.feed_to_warehouse(spark, read_payloads(spark, root), read_catalog(spark, root), db)
+
+
+def staging_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the feed's records into staging, replacing the district-days it carries."""
+    catalog = read_catalog(spark, root)
+    existing = read_staging(spark, root)
+    new = ingest.stage_records(read_payloads(spark, root), _feed_measures(catalog)).drop("payload_id")
+    db = ensure_database(spark, DEFAULT_DATABASE)
+    return write_table(ingest.upsert_staging(existing, new), f"{db}.case_staging", REPLACE)
+
+
+def _feed_measures(catalog: DataFrame):
+    details = [r.status_detail for r in catalog.select("status_detail").distinct().limit(10_001).collect()]
+    return resolve_measures(catalog, details)

@@ -73,11 +73,13 @@ def build_tables(staging: DataFrame, catalog: DataFrame, measures: Sequence[Meas
     return tables
 
 
-def refresh(spark: SparkSession, staging: DataFrame, catalog: DataFrame, database: str, allow_empty: bool = False) -> DataFrame:
-    """Publish the eight tables into ``database`` and return the manifest.
+def warehouse_writes(
+    spark: SparkSession, staging: DataFrame, catalog: DataFrame, database: str, allow_empty: bool = False
+) -> list[TableWrite]:
+    """Validate the inputs and return the eight table writes, built from one snapshot.
 
-    The namespace is created if absent. Dimensions are written in reload mode
-    (their definition is kept), facts in recreate mode (declared schema).
+    Raises :class:`CatalogError` or :class:`EmptySnapshotError` before any
+    table is written.
     """
     measures = resolve_measures(catalog, staging.columns)
     scratch_root(spark)
@@ -87,7 +89,6 @@ def refresh(spark: SparkSession, staging: DataFrame, catalog: DataFrame, databas
     if not allow_empty and snapshot.isEmpty():
         raise EmptySnapshotError("staging snapshot is empty; refusing to publish it")
     frozen_catalog = dim_case(catalog).checkpoint(eager=True)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     tables = build_tables(snapshot, frozen_catalog, measures)
     writes = []
     for name, df in tables.items():
@@ -96,6 +97,17 @@ def refresh(spark: SparkSession, staging: DataFrame, catalog: DataFrame, databas
         else:
             spec = next(s for s in WAREHOUSE_FACTS if s.name == name)
             writes.append(TableWrite(df, f"{database}.{name}", RECREATE, spec.schema))
+    return writes
+
+
+def refresh(spark: SparkSession, staging: DataFrame, catalog: DataFrame, database: str, allow_empty: bool = False) -> DataFrame:
+    """Publish the eight tables into ``database`` and return the manifest.
+
+    The namespace is created if absent. Dimensions are written in reload mode
+    (their definition is kept), facts in recreate mode (declared schema).
+    """
+    writes = warehouse_writes(spark, staging, catalog, database, allow_empty)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     publish(spark, writes)
     return manifest(spark, database)
 
@@ -113,4 +125,4 @@ def manifest(spark: SparkSession, database: str, tables: Sequence[str] = TABLES)
     return out
 
 
-__all__ = ["CatalogError", "EmptySnapshotError", "build_tables", "manifest", "refresh", "validate_inputs"]
+__all__ = ["CatalogError", "EmptySnapshotError", "build_tables", "manifest", "refresh", "validate_inputs", "warehouse_writes"]

@@ -91,24 +91,44 @@ def _append(spark: SparkSession, w: TableWrite) -> None:
         rows.write.format("parquet").saveAsTable(w.table)
 
 
-def publish(spark: SparkSession, writes: Sequence[TableWrite]) -> None:
-    """Stage every write, then swap them all in; appends run after the swaps."""
+@dataclass
+class Staged:
+    """A write whose rows are materialised and waiting to be swapped in."""
+
+    write: TableWrite
+    staged_table: str | None  # None for appends, which run at swap time
+
+
+def stage_all(spark: SparkSession, writes: Sequence[TableWrite]) -> list[Staged]:
+    """Materialise every non-append write into a new staged table; targets untouched."""
     for w in writes:
         if w.mode not in MODES:
             raise ValueError(f"unknown write mode {w.mode!r}; expected one of {MODES}")
     run = uuid.uuid4().hex[:12]
-    staged: list[tuple[TableWrite, str]] = []
+    staged: list[Staged] = []
     for w in writes:
         if w.mode == APPEND:
+            staged.append(Staged(w, None))
             continue
         name = f"{w.table}__staged_{run}"
         _stage(spark, w, name)
-        staged.append((w, name))
-    for w, name in staged:
-        _swap(spark, w.table, name)
-    for w in writes:
-        if w.mode == APPEND:
-            _append(spark, w)
+        staged.append(Staged(w, name))
+    return staged
+
+
+def swap_all(spark: SparkSession, staged: Sequence[Staged]) -> None:
+    """Swap staged tables in, then run the appends."""
+    for s in staged:
+        if s.staged_table is not None:
+            _swap(spark, s.write.table, s.staged_table)
+    for s in staged:
+        if s.staged_table is None:
+            _append(spark, s.write)
+
+
+def publish(spark: SparkSession, writes: Sequence[TableWrite]) -> None:
+    """Stage every write, then swap them all in; appends run after the swaps."""
+    swap_all(spark, stage_all(spark, writes))
 
 
 def write_table(df: DataFrame, table: str, mode: str, schema: T.StructType | None = None) -> DataFrame:
