@@ -232,3 +232,7 @@ ALL_GRAIN_ROLLUP_SQL = " UNION ALL ".join(
         ("district_yearly", "district_id", "year", DISTRICT_YEARLY_SQL),
     ]
 )
+
+# The streamed facts hold the same totals, without ids.
+STREAM_PROVINCE_DAILY_SQL = f"SELECT province_id, case_id, date, total FROM ({PROVINCE_DAILY_SQL})"
+STREAM_DISTRICT_MONTHLY_SQL = f"SELECT district_id, case_id, month, total FROM ({DISTRICT_MONTHLY_SQL})"

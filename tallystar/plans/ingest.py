@@ -128,15 +128,20 @@ def _measure_names(measures: Sequence[Measure]) -> list[str]:
     return list(seen)
 
 
-def record_texts(records: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    """Every known record key as raw text: ``payload_id, position, <fields>, meta_src, updated_at``."""
-    rec = F.col("rec")
+def record_text_columns(rec: Column, measures: Sequence[Measure]) -> list[Column]:
+    """The known keys of a variant record as raw-text columns, in staging order."""
     cols = [field_text(rec, _json_key(k)).alias(k) for k in TEXT_FIELDS]
     cols += [field_text(rec, _json_key(m)).alias(m) for m in _measure_names(measures)]
     cols += [
         field_text(rec, "$['meta']['src']").alias("meta_src"),
         field_text(rec, _json_key("updated_at")).alias("updated_at"),
     ]
+    return cols
+
+
+def record_texts(records: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """Every known record key as raw text: ``payload_id, position, <fields>, meta_src, updated_at``."""
+    cols = record_text_columns(F.col("rec"), measures)
     return records.select(F.col("payload_id").cast("long"), F.col("position").cast("int"), *cols)
 
 

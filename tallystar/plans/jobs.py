@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.config import DEFAULT_DATABASE, ensure_database
+from tallystar.config import DEFAULT_DATABASE, ensure_database, run_folder
 from tallystar.operators.catalog import check_catalog, resolve_measures
 from tallystar.operators.dimensions import dim_case as _dim_case
 from tallystar.operators.dimensions import dim_district as _dim_district
@@ -18,7 +18,9 @@ from tallystar.operators.dimensions import dim_province as _dim_province
 from tallystar.plans import facts as F_
 from tallystar.plans import feed, ingest, reports, warehouse
 from tallystar.sinks.modes import RECREATE, RELOAD, REPLACE, write_table
-from tallystar.sources.tables import read_catalog, read_payloads, read_staging
+from tallystar.sources.tables import PAYLOADS, STAGING, read_catalog, read_payloads, read_staging, read_table_stream
+from tallystar.streaming import feed as stream_feed
+from tallystar.streaming import rollups
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -226,3 +228,27 @@ def staging_upsert(spark: SparkSession, root: str) -> DataFrame:
 def _feed_measures(catalog: DataFrame):
     details = [r.status_detail for r in catalog.select("status_detail").distinct().limit(10_001).collect()]
     return resolve_measures(catalog, details)
+
+
+def stream_province_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Province daily totals kept up to date by a stream over staging."""
+    staging, _, measures = _inputs(spark, root)
+    stream = read_table_stream(spark, root, STAGING)
+    out = rollups.run_rollup(spark, stream, measures, rollups.province_daily_keys(), run_folder(spark, "streams/province_daily"))
+    return out.select("province_id", "case_id", "date", "total")
+
+
+def stream_district_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """District monthly totals kept up to date by a stream over staging."""
+    staging, _, measures = _inputs(spark, root)
+    stream = read_table_stream(spark, root, STAGING)
+    out = rollups.run_rollup(spark, stream, measures, rollups.district_monthly_keys(), run_folder(spark, "streams/district_monthly"))
+    return out.select("district_id", "case_id", "month", "total")
+
+
+def stream_stage_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Staging kept up to date by a stream over the landed payloads."""
+    measures = _feed_measures(read_catalog(spark, root))
+    stream = read_table_stream(spark, root, PAYLOADS)
+    paths = stream_feed.FeedStreamPaths(run_folder(spark, "streams/stage_feed"))
+    return stream_feed.run_feed_stream(spark, stream, measures, paths)
