@@ -57,13 +57,23 @@ def _json_key(name: str) -> str:
     return f"$['{name}']"
 
 
+def _once(*cols: Column) -> Column:
+    """Evaluate ``cols`` once per row as generator output (an optimizer boundary)."""
+    return F.inline(F.array(F.struct(*cols)))
+
+
 def classify(payloads: DataFrame) -> DataFrame:
     """Payload columns plus ``outcome``, ``content`` (array of variant records) and ``records``."""
-    wrapped = payloads.select(*PAYLOAD_COLUMNS, wrapped_document(F.col("body")).alias("__w"))
+    # Each parsing step is produced by a one-row generator: the optimizer cannot
+    # push a filter or projection below a generator's output, so each body is
+    # parsed once per row instead of once per expression that uses it.
+    wrapped = payloads.select(*PAYLOAD_COLUMNS, _once(wrapped_document(F.col("body")).alias("__w")))
     parsed = wrapped.select(
         *PAYLOAD_COLUMNS,
-        is_complete_json(F.col("__w")).alias("__json"),
-        content_array(document(F.col("__w"))).alias("content"),
+        _once(
+            is_complete_json(F.col("__w")).alias("__json"),
+            content_array(document(F.col("__w"))).alias("content"),
+        ),
     )
     outcome = (
         F.when(F.col("status_code").isNull() | (F.col("status_code") != 200), F.lit(HTTP_STATUS))
@@ -359,3 +369,16 @@ UNION ALL SELECT {cols} FROM new
 
 
 STAGING_UPSERT_SQL = _upsert_sql()
+
+
+def spread(payloads: DataFrame) -> DataFrame:
+    """Spread payload rows over every core when the scan yields fewer tasks.
+
+    Bodies are large and parsing them is the heavy step; a landing table
+    written as one or two row groups would otherwise be parsed by one or two
+    tasks. A table already split into enough scan tasks is left as it is.
+    """
+    cores = payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() >= cores:
+        return payloads
+    return payloads.repartition(cores)

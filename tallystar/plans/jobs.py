@@ -177,29 +177,29 @@ def province_monthly_named(spark: SparkSession, root: str) -> DataFrame:
 def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Payloads that cannot be staged, with the reason; written to the rejects table."""
     db = ensure_database(spark, DEFAULT_DATABASE)
-    return write_table(ingest.payload_rejects(read_payloads(spark, root)), f"{db}.payload_rejects", REPLACE)
+    return write_table(ingest.payload_rejects(_payloads(spark, root)), f"{db}.payload_rejects", REPLACE)
 
 
 def payload_audit(spark: SparkSession, root: str) -> DataFrame:
     """Outcome, record count and use of every fetched payload."""
-    return ingest.payload_audit(read_payloads(spark, root))
+    return ingest.payload_audit(_payloads(spark, root))
 
 
 def json_records(spark: SparkSession, root: str) -> DataFrame:
     """Every record of every accepted payload, all fields as raw text."""
     catalog = read_catalog(spark, root)
-    return ingest.json_records(read_payloads(spark, root), _feed_measures(catalog))
+    return ingest.json_records(_payloads(spark, root), _feed_measures(catalog))
 
 
 def json_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Accepted records flattened under a schema inferred from the data."""
-    return ingest.json_flatten(read_payloads(spark, root))
+    return ingest.json_flatten(_payloads(spark, root))
 
 
 def measure_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Measure values of the used records that are present but not integers; written."""
     catalog = read_catalog(spark, root)
-    bad = ingest.measure_quarantine(read_payloads(spark, root), _feed_measures(catalog))
+    bad = ingest.measure_quarantine(_payloads(spark, root), _feed_measures(catalog))
     db = ensure_database(spark, DEFAULT_DATABASE)
     return write_table(bad, f"{db}.measure_quarantine", REPLACE)
 
@@ -207,20 +207,20 @@ def measure_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def stage_feed(spark: SparkSession, root: str) -> DataFrame:
     """Wide staging from the landed payloads, with rejects, quarantine and catalog tables."""
     db = ensure_database(spark, DEFAULT_DATABASE)
-    return feed.stage_feed(spark, read_payloads(spark, root), read_catalog(spark, root), db)
+    return feed.stage_feed(spark, _payloads(spark, root), read_catalog(spark, root), db)
 
 
 def feed_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Stage the landed feed and publish the star schema built from it; the manifest."""
     db = ensure_database(spark, DEFAULT_DATABASE)
-    return feed.feed_to_warehouse(spark, read_payloads(spark, root), read_catalog(spark, root), db)
+    return feed.feed_to_warehouse(spark, _payloads(spark, root), read_catalog(spark, root), db)
 
 
 def staging_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feed's records into staging, replacing the district-days it carries."""
     catalog = read_catalog(spark, root)
     existing = read_staging(spark, root)
-    new = ingest.stage_records(read_payloads(spark, root), _feed_measures(catalog)).drop("payload_id")
+    new = ingest.stage_records(_payloads(spark, root), _feed_measures(catalog)).drop("payload_id")
     db = ensure_database(spark, DEFAULT_DATABASE)
     return write_table(ingest.upsert_staging(existing, new), f"{db}.case_staging", REPLACE)
 
@@ -252,3 +252,7 @@ def stream_stage_feed(spark: SparkSession, root: str) -> DataFrame:
     stream = read_table_stream(spark, root, PAYLOADS)
     paths = stream_feed.FeedStreamPaths(run_folder(spark, "streams/stage_feed"))
     return stream_feed.run_feed_stream(spark, stream, measures, paths)
+
+
+def _payloads(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.spread(read_payloads(spark, root))
