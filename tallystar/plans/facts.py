@@ -128,10 +128,10 @@ ALL_GRAIN_SCHEMA = T.StructType(
 def all_grain_rollup(staging: DataFrame, measures: Sequence[Measure], specs: Sequence[FactSpec] = WAREHOUSE_FACTS) -> DataFrame:
     """All facts from one pass over staging, tagged by grain, without ids.
 
-    Staging is aggregated once at (province, district, raw date); month and year
-    are derived from the raw date, so every coarser fact re-aggregates that
-    much smaller table instead of rescanning staging. Grouping sets then fold
-    the five grains into a single aggregate.
+    Staging is aggregated once at (province, district, raw date), which folds
+    sub-district rows and repeats map-side. Month and year are derived from
+    the raw date of that much smaller table, and one grouping-sets aggregate
+    (a single Expand and shuffle) produces every grain from it.
     """
     pairs = sorted({(m.id, m.status_detail) for m in measures})
     details = sorted({d for _, d in pairs})
@@ -140,22 +140,35 @@ def all_grain_rollup(staging: DataFrame, measures: Sequence[Measure], specs: Seq
         F.col("kode_prov").alias("p"), F.col("kode_kab").alias("k"), F.col("tanggal").alias("t")
     ).agg(*[F.sum(F.col(f"`{d}`")).alias(alias[d]) for d in details])
     base = base.withColumn("m", period("t", "month")).withColumn("y", period("t", "year"))
+    columns = ["p", "k", "t", "m", "y"]
     geo = {"kode_prov": "p", "kode_kab": "k"}
     per = {"date": "t", "month": "m", "year": "y"}
-    branches = []
-    for spec in specs:
-        g, p = geo[spec.geo_source], per[spec.grain]
-        agg = base.groupBy(F.col(g).alias("geo_id"), F.col(p).alias("period")).agg(
-            *[F.sum(alias[d]).alias(alias[d]) for d in details]
-        )
-        long = agg.unpivot(
-            ["geo_id", "period"], [F.col(alias[d]).cast("double").alias(str(i)) for i, d in pairs], "case_id", "total"
-        )
-        branches.append(long.select(F.lit(spec.name).alias("grain"), "geo_id", "period", "case_id", "total"))
-    out = branches[0]
-    for b in branches[1:]:
-        out = out.unionByName(b)
-    return conform(out, ALL_GRAIN_SCHEMA)
+    sets = [[geo[s.geo_source], per[s.grain]] for s in specs]
+
+    def gid(grouped: list[str]) -> int:
+        return sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in grouped)
+
+    agg = base.groupingSets([[F.col(c) for c in g] for g in sets], *columns).agg(
+        *[F.sum(alias[d]).alias(alias[d]) for d in details], F.grouping_id().alias("__gid")
+    )
+    grain = F.lit(None).cast("string")
+    geo_id = F.lit(None).cast("string")
+    period_text = F.lit(None).cast("string")
+    for spec, g in zip(specs, sets):
+        hit = F.col("__gid") == gid(g)
+        grain = F.when(hit, F.lit(spec.name)).otherwise(grain)
+        geo_id = F.when(hit, F.col(g[0])).otherwise(geo_id)
+        period_text = F.when(hit, F.col(g[1])).otherwise(period_text)
+    tagged = agg.select(
+        grain.alias("grain"), geo_id.alias("geo_id"), period_text.alias("period"), *[alias[d] for d in details]
+    )
+    long = tagged.unpivot(
+        ["grain", "geo_id", "period"],
+        [F.col(alias[d]).cast("double").alias(str(i)) for i, d in pairs],
+        "case_id",
+        "total",
+    )
+    return conform(long, ALL_GRAIN_SCHEMA)
 
 
 # DuckDB statements of the facts over views ``case_staging`` and

@@ -21,6 +21,7 @@ stopped run keep their unique names and are never reused.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -99,20 +100,23 @@ class Staged:
     staged_table: str | None  # None for appends, which run at swap time
 
 
-def stage_all(spark: SparkSession, writes: Sequence[TableWrite]) -> list[Staged]:
+def stage_all(spark: SparkSession, writes: Sequence[TableWrite], max_parallel: int = 4) -> list[Staged]:
     """Materialise every non-append write into a new staged table; targets untouched."""
     for w in writes:
         if w.mode not in MODES:
             raise ValueError(f"unknown write mode {w.mode!r}; expected one of {MODES}")
     run = uuid.uuid4().hex[:12]
-    staged: list[Staged] = []
-    for w in writes:
-        if w.mode == APPEND:
-            staged.append(Staged(w, None))
-            continue
-        name = f"{w.table}__staged_{run}"
-        _stage(spark, w, name)
-        staged.append(Staged(w, name))
+    staged = [Staged(w, None if w.mode == APPEND else f"{w.table}__staged_{run}") for w in writes]
+    todo = [s for s in staged if s.staged_table is not None]
+    if max_parallel > 1 and len(todo) > 1:
+        # Independent tables are written as concurrent Spark jobs, so small
+        # tables do not leave the cluster idle while they run one by one.
+        with ThreadPoolExecutor(max_workers=min(max_parallel, len(todo))) as pool:
+            for f in [pool.submit(_stage, spark, s.write, s.staged_table) for s in todo]:
+                f.result()
+    else:
+        for s in todo:
+            _stage(spark, s.write, s.staged_table)
     return staged
 
 
