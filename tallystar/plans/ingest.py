@@ -19,7 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,19 +101,26 @@ def assert_no_rejects(rejects: DataFrame) -> None:
         raise RejectedPayloadsError(f"payloads cannot be staged, e.g. {[tuple(r) for r in first]}")
 
 
+def latest_fetch_ids(index: DataFrame) -> DataFrame:
+    """``payload_id`` of the latest fetch per URL (tie: highest payload_id).
+
+    An aggregate rather than a window: ``max_by`` combines map-side, so a URL
+    fetched very many times never gathers its rows into one task.
+    """
+    order = F.struct("fetched_at", "payload_id")
+    return index.groupBy("url").agg(F.max_by("payload_id", order).alias("payload_id")).select("payload_id")
+
+
 def _used_ids(classified: DataFrame) -> DataFrame:
     """``payload_id`` of the latest accepted fetch of every URL."""
     accepted = classified.where(F.col("outcome") == ACCEPTED).select("payload_id", "url", "fetched_at")
-    latest = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("payload_id").desc())
-    return accepted.withColumn("__r", F.row_number().over(latest)).where(F.col("__r") == 1).select("payload_id")
+    return latest_fetch_ids(accepted)
 
 
 def payload_audit(payloads: DataFrame) -> DataFrame:
     """One row per payload: outcome, record count and whether staging uses it."""
     c = classify(payloads).drop("content")
-    accepted = c.where(F.col("outcome") == ACCEPTED).select("payload_id", "url", "fetched_at")
-    latest = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("payload_id").desc())
-    used = accepted.withColumn("__r", F.row_number().over(latest)).where(F.col("__r") == 1)
+    used = _used_ids(c)
     flagged = c.join(used.select("payload_id", F.lit(True).alias("__used")), "payload_id", "left")
     return flagged.select(
         *PAYLOAD_COLUMNS, "outcome", "records", F.coalesce(F.col("__used"), F.lit(False)).alias("used")

@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -106,9 +106,7 @@ def staging_view(spark: SparkSession, measures: Sequence[Measure], paths: FeedSt
     """Staging as of everything landed so far: records of each URL's latest accepted fetch."""
     log = spark.read.schema(log_schema(spark, measures)).parquet(paths.log)
     accepted = log.where(F.col("outcome") == ingest.ACCEPTED)
-    fetches = accepted.select("payload_id", "url", "fetched_at").distinct()
-    latest = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("payload_id").desc())
-    used = fetches.withColumn("__r", F.row_number().over(latest)).where(F.col("__r") == 1).select("payload_id")
+    used = ingest.latest_fetch_ids(accepted.select("payload_id", "url", "fetched_at"))
     records = accepted.where(F.col("position").isNotNull()).join(used, "payload_id", "left_semi")
     return ingest.type_records(records, measures)
 

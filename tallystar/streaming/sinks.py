@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -63,5 +63,7 @@ class VersionedBatchSink:
     def read_latest(self, spark: SparkSession, schema, keys: Sequence[str]) -> DataFrame:
         """The latest committed row of each key (NULL keys compare equal)."""
         rows = self.read_all(spark, schema)
-        latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-        return rows.withColumn("__r", F.row_number().over(latest)).where(F.col("__r") == 1).drop("__r", "batch_id")
+        values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+        # max_by combines map-side: a key updated by many batches stays cheap.
+        latest = rows.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in values])
+        return latest.select(*[c for c in rows.columns if c != "batch_id"])
