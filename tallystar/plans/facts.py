@@ -59,13 +59,17 @@ WAREHOUSE_FACTS = (PROVINCE_DAILY, PROVINCE_MONTHLY, PROVINCE_YEARLY, DISTRICT_M
 FACTS = {f.name: f for f in (*WAREHOUSE_FACTS, DISTRICT_DAILY)}
 
 
-def build_fact(staging: DataFrame, measures: Sequence[Measure], spec: FactSpec) -> DataFrame:
-    """One fact in its declared column order and types."""
+def build_fact(staging: DataFrame, measures: Sequence[Measure], spec: FactSpec, materialize: bool = True) -> DataFrame:
+    """One fact in its declared column order and types.
+
+    ``materialize`` checkpoints the grouped sums so staging is scanned once
+    (see :func:`rollup_with_ids`); pass False for an already small input.
+    """
     keys = {
         spec.geo_name: F.col(spec.geo_source).cast("string"),
         spec.period_name: period(F.col("tanggal").cast("string"), spec.grain),
     }
-    long = rollup_with_ids(staging, measures, keys)
+    long = rollup_with_ids(staging, measures, keys, materialize=materialize)
     return conform(long, spec.schema)
 
 

@@ -61,15 +61,21 @@ def snapshot_aggregate(staging: DataFrame, measures: Sequence[Measure]) -> DataF
     return staging.groupBy(*SNAPSHOT_KEYS).agg(*[F.sum(F.col(f"`{d}`")).alias(d) for d in details])
 
 
-def build_tables(staging: DataFrame, catalog: DataFrame, measures: Sequence[Measure]) -> dict[str, DataFrame]:
-    """The eight warehouse tables as lazy DataFrames, keyed by table name."""
+def build_tables(
+    staging: DataFrame, catalog: DataFrame, measures: Sequence[Measure], materialize: bool = True
+) -> dict[str, DataFrame]:
+    """The eight warehouse tables as DataFrames, keyed by table name.
+
+    ``materialize=False`` when ``staging`` is already a small materialised
+    snapshot, so the facts read it directly.
+    """
     tables = {
         "dim_province": dim_province(staging),
         "dim_district": dim_district(staging),
         "dim_case": dim_case(catalog),
     }
     for spec in WAREHOUSE_FACTS:
-        tables[spec.name] = build_fact(staging, measures, spec)
+        tables[spec.name] = build_fact(staging, measures, spec, materialize=materialize)
     return tables
 
 
@@ -89,7 +95,7 @@ def warehouse_writes(
     if not allow_empty and snapshot.isEmpty():
         raise EmptySnapshotError("staging snapshot is empty; refusing to publish it")
     frozen_catalog = dim_case(catalog).checkpoint(eager=True)
-    tables = build_tables(snapshot, frozen_catalog, measures)
+    tables = build_tables(snapshot, frozen_catalog, measures, materialize=False)
     writes = []
     for name, df in tables.items():
         if name in DIMENSIONS:
