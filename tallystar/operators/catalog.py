@@ -109,3 +109,13 @@ def resolve_measures(catalog: DataFrame, staging_columns: list[str]) -> list[Mea
     if any(r.id is None for r in rows):
         raise CatalogError("catalog has a NULL id")
     return sorted(Measure(r.id, r.status_name, r.status_detail) for r in rows)
+
+
+def catalog_measures(catalog: DataFrame) -> list[Measure]:
+    """Validate a catalog on its own (not empty, no id naming two columns).
+
+    Used where the catalog defines the staging columns rather than being
+    checked against an existing staging table, as when typing feed records.
+    """
+    details = [r.status_detail for r in catalog.select("status_detail").distinct().limit(MAX_CATALOG_ROWS + 1).collect()]
+    return resolve_measures(catalog, [d for d in details if d is not None])

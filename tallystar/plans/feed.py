@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.operators.catalog import resolve_measures
+from tallystar.operators.catalog import catalog_measures
 from tallystar.operators.dimensions import dim_case
 from tallystar.plans import ingest
 from tallystar.plans.warehouse import manifest, warehouse_writes
@@ -25,8 +25,7 @@ CATALOG_TABLE = "case_catalog"
 
 
 def _feed_writes(payloads: DataFrame, catalog: DataFrame, database: str, keep_payload_id: bool, fail_on_rejects: bool):
-    details = [r.status_detail for r in catalog.select("status_detail").distinct().limit(10_001).collect()]
-    measures = resolve_measures(catalog, details)
+    measures = catalog_measures(catalog)
     rejects = ingest.payload_rejects(payloads)
     if fail_on_rejects:
         ingest.assert_no_rejects(rejects)

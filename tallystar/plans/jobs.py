@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.config import DEFAULT_DATABASE, ensure_database, run_folder
-from tallystar.operators.catalog import check_catalog, resolve_measures
+from tallystar.operators.catalog import catalog_measures, check_catalog, resolve_measures
 from tallystar.operators.dimensions import dim_case as _dim_case
 from tallystar.operators.dimensions import dim_district as _dim_district
 from tallystar.operators.dimensions import dim_province as _dim_province
@@ -188,7 +188,7 @@ def payload_audit(spark: SparkSession, root: str) -> DataFrame:
 def json_records(spark: SparkSession, root: str) -> DataFrame:
     """Every record of every accepted payload, all fields as raw text."""
     catalog = read_catalog(spark, root)
-    return ingest.json_records(_payloads(spark, root), _feed_measures(catalog))
+    return ingest.json_records(_payloads(spark, root), catalog_measures(catalog))
 
 
 def json_flatten(spark: SparkSession, root: str) -> DataFrame:
@@ -199,7 +199,7 @@ def json_flatten(spark: SparkSession, root: str) -> DataFrame:
 def measure_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Measure values of the used records that are present but not integers; written."""
     catalog = read_catalog(spark, root)
-    bad = ingest.measure_quarantine(_payloads(spark, root), _feed_measures(catalog))
+    bad = ingest.measure_quarantine(_payloads(spark, root), catalog_measures(catalog))
     db = ensure_database(spark, DEFAULT_DATABASE)
     return write_table(bad, f"{db}.measure_quarantine", REPLACE)
 
@@ -220,16 +220,11 @@ def staging_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feed's records into staging, replacing the district-days it carries."""
     catalog = read_catalog(spark, root)
     existing = read_staging(spark, root)
-    new = ingest.stage_records(_payloads(spark, root), _feed_measures(catalog)).drop("payload_id")
+    new = ingest.stage_records(_payloads(spark, root), catalog_measures(catalog)).drop("payload_id")
     db = ensure_database(spark, DEFAULT_DATABASE)
     return write_table(ingest.upsert_staging(existing, new), f"{db}.case_staging", REPLACE)
 
 
-def _feed_measures(catalog: DataFrame):
-    details = [r.status_detail for r in catalog.select("status_detail").distinct().limit(10_001).collect()]
-    return resolve_measures(catalog, details)
-
-
 def stream_province_daily(spark: SparkSession, root: str) -> DataFrame:
     """Province daily totals kept up to date by a stream over staging."""
     staging, _, measures = _inputs(spark, root)
@@ -248,7 +243,7 @@ def stream_district_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_stage_feed(spark: SparkSession, root: str) -> DataFrame:
     """Staging kept up to date by a stream over the landed payloads."""
-    measures = _feed_measures(read_catalog(spark, root))
+    measures = catalog_measures(read_catalog(spark, root))
     stream = read_table_stream(spark, root, PAYLOADS)
     paths = stream_feed.FeedStreamPaths(run_folder(spark, "streams/stage_feed"))
     return stream_feed.run_feed_stream(spark, stream, measures, paths)

@@ -100,7 +100,7 @@ class Staged:
     staged_table: str | None  # None for appends, which run at swap time
 
 
-def stage_all(spark: SparkSession, writes: Sequence[TableWrite], max_parallel: int = 4) -> list[Staged]:
+def stage_all(spark: SparkSession, writes: Sequence[TableWrite], max_parallel: int = 8) -> list[Staged]:
     """Materialise every non-append write into a new staged table; targets untouched."""
     for w in writes:
         if w.mode not in MODES:

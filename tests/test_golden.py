@@ -8,6 +8,7 @@ from tallystar.operators.dimensions import dim_district, dim_province
 from tallystar.plans import facts
 
 M4, M5 = "confirmation_meninggal", "confirmation_sembuh"
+# Made-up staging rows for the test; the other nine measures are 0.
 GOLDEN = [
     ("2020-12-30", "32", "Prov A", "3201", "Kab A", 1, 10),
     ("2020-12-31", "32", "Prov A", "3201", "Kab A", 2, 20),

@@ -113,10 +113,10 @@ def test_feed_to_warehouse_matches_refresh_of_staged_feed(spark, sf001):
 
 
 def test_staging_upsert_matches_sql(spark, odd):
-    from tallystar.plans.jobs import _feed_measures
+    from tallystar.operators.catalog import catalog_measures
 
     catalog = read_catalog(spark, odd)
-    new = ingest.stage_records(read_payloads(spark, odd), _feed_measures(catalog)).drop("payload_id")
+    new = ingest.stage_records(read_payloads(spark, odd), catalog_measures(catalog)).drop("payload_id")
     merged = ingest.upsert_staging(read_staging(spark, odd), new)
     assert merged.schema == read_staging(spark, odd).schema
     assert_same_rows(merged, ingest.STAGING_UPSERT_SQL, odd)
