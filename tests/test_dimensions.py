@@ -1,4 +1,4 @@
-from conftest import assert_same_rows
+from oracle import assert_same_rows
 from tallystar.operators import dimensions
 from tallystar.sources.tables import read_catalog, read_staging
 

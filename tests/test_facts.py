@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows
+from oracle import assert_same_rows
 from tallystar.operators.catalog import resolve_measures
 from tallystar.plans import facts
 from tallystar.sources.tables import read_catalog, read_staging

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from oracle import assert_same_rows
 from tallystar.operators.catalog import resolve_measures, standard_catalog, STANDARD_CATALOG
 from tallystar.plans import ingest
 from tallystar.sources.tables import read_catalog, read_payloads

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from oracle import assert_same_rows
 from tallystar.operators.catalog import CatalogError
 from tallystar.plans import feed, facts, ingest, warehouse
 from tallystar.plans.warehouse import EmptySnapshotError

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from oracle import assert_same_rows, duck
 from tallystar.operators.catalog import CatalogError, check_catalog, resolve_measures, standard_catalog
 from tallystar.plans import reports
 from tallystar.sources.tables import read_catalog, read_staging

@@ -4,7 +4,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows
+from oracle import assert_same_rows
 from tallystar.operators.catalog import resolve_measures
 from tallystar.plans import facts, ingest
 from tallystar.sources.tables import read_catalog, read_staging
