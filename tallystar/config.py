@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_DATABASE = "covid_dw"
 
@@ -50,3 +50,17 @@ def ensure_database(spark: SparkSession, name: str = DEFAULT_DATABASE) -> str:
         location = run_folder(spark, f"warehouse/{name}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder below the scratch root and read it back.
+
+    Cuts lineage like a reliable checkpoint, but the copy is columnar and
+    compressed, so later reads prune columns and skip row groups. The folder
+    lives on the shared storage named by ``spark.checkpoint.dir``; a lost
+    executor never loses it.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, f"snapshots/{purpose}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.config import scratch_root
+from tallystar.config import materialize as materialize_table
 from tallystar.operators.catalog import Measure
 from tallystar.operators.keys import with_dense_rank
 
@@ -70,18 +70,17 @@ def rollup_with_ids(
     aggregate (one row per group) rather than on the K-times-larger long table.
 
     Ranking reads the aggregate twice (group positions and per-geography
-    counts). With ``materialize`` the aggregate is checkpointed first, a
-    reliable copy in the checkpoint folder that is far smaller than the input,
-    so the input is scanned once; this runs a job when called. Pass False when
-    ``df`` is itself a small materialised table.
+    counts). With ``materialize`` the aggregate is first written once to the
+    shared scratch folder (far smaller than the input), so the input is
+    scanned once; this runs a job when called. Pass False when ``df`` is
+    itself a small materialised table.
     """
     pairs, _ = _measure_columns(measures)
     k = len(pairs)
     position = {i: p for p, (i, _) in enumerate(pairs)}
     wide = aggregate_measures(df, measures, keys)
     if materialize:
-        scratch_root(df.sparkSession)
-        wide = wide.checkpoint(eager=True)
+        wide = materialize_table(wide, "rollup")
     ranked = with_dense_rank(wide, list(keys), "__group")
     long = unpivot_measures(ranked, measures, list(keys), ["__group"])
     measure_rank = F.element_at(

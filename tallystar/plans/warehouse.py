@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystar.config import scratch_root
+from tallystar.config import materialize
 from tallystar.operators.catalog import CatalogError, Measure, resolve_measures
 from tallystar.operators.dimensions import dim_case, dim_district, dim_province
 from tallystar.plans.facts import WAREHOUSE_FACTS, build_fact
@@ -88,13 +88,13 @@ def warehouse_writes(
     table is written.
     """
     measures = resolve_measures(catalog, staging.columns)
-    scratch_root(spark)
-    # One reliable checkpoint of the aggregate: all eight tables see the same
-    # snapshot even if staging changes while they are written.
-    snapshot = snapshot_aggregate(staging, measures).checkpoint(eager=True)
+    # The aggregate and the catalog are written once to the shared scratch
+    # folder: all eight tables see the same snapshot even if staging changes
+    # while they are written, and staging is scanned once.
+    snapshot = materialize(snapshot_aggregate(staging, measures), "warehouse_snapshot")
     if not allow_empty and snapshot.isEmpty():
         raise EmptySnapshotError("staging snapshot is empty; refusing to publish it")
-    frozen_catalog = dim_case(catalog).checkpoint(eager=True)
+    frozen_catalog = materialize(dim_case(catalog), "warehouse_catalog")
     tables = build_tables(snapshot, frozen_catalog, measures, materialize=False)
     writes = []
     for name, df in tables.items():
