@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from tallystar.config import materialize
 from tallystar.operators.catalog import catalog_measures
 from tallystar.operators.dimensions import dim_case
 from tallystar.plans import ingest
@@ -26,10 +27,13 @@ CATALOG_TABLE = "case_catalog"
 
 def _feed_writes(payloads: DataFrame, catalog: DataFrame, database: str, keep_payload_id: bool, fail_on_rejects: bool):
     measures = catalog_measures(catalog)
-    rejects = ingest.payload_rejects(payloads)
+    # Every body is parsed once here; the small classification feeds the
+    # rejects and the choice of used payloads, whose bodies are parsed again.
+    index = materialize(ingest.payload_index(payloads), "payload_index")
+    rejects = ingest.payload_rejects(payloads, index)
     if fail_on_rejects:
         ingest.assert_no_rejects(rejects)
-    texts = ingest.used_record_texts(payloads, measures).persist(StorageLevel.MEMORY_AND_DISK)
+    texts = ingest.used_record_texts(payloads, measures, index).persist(StorageLevel.MEMORY_AND_DISK)
     if texts.isEmpty():
         texts.unpersist()
         raise ingest.NoAcceptedRecordsError("no accepted payload carried a record; nothing is published")

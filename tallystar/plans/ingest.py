@@ -32,6 +32,7 @@ from tallystar.functions.json import (
     is_integer_text,
     wrapped_document,
 )
+from tallystar.config import materialize
 from tallystar.operators.catalog import Measure
 
 ACCEPTED = "accepted"
@@ -88,9 +89,19 @@ def classify(payloads: DataFrame) -> DataFrame:
     ).withColumn("records", F.when(F.col("outcome") == ACCEPTED, F.size("content").cast("long")))
 
 
-def payload_rejects(payloads: DataFrame) -> DataFrame:
+def payload_index(payloads: DataFrame) -> DataFrame:
+    """One small row per payload: its columns, ``outcome`` and ``records``, bodies dropped.
+
+    This is the only pass that parses every body; rejects, the audit and the
+    choice of used payloads all derive from it. Materialise it (it is tiny
+    next to the bodies) when more than one of them is needed.
+    """
+    return classify(payloads).drop("content")
+
+
+def payload_rejects(payloads: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Payloads that cannot be staged, with the first failing reason."""
-    c = classify(payloads)
+    c = payload_index(payloads) if index is None else index
     return c.where(F.col("outcome") != ACCEPTED).select(*PAYLOAD_COLUMNS, F.col("outcome").alias("reason"))
 
 
@@ -117,9 +128,13 @@ def _used_ids(classified: DataFrame) -> DataFrame:
     return latest_fetch_ids(accepted)
 
 
-def payload_audit(payloads: DataFrame) -> DataFrame:
-    """One row per payload: outcome, record count and whether staging uses it."""
-    c = classify(payloads).drop("content")
+def payload_audit(payloads: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """One row per payload: outcome, record count and whether staging uses it.
+
+    Without a given ``index`` the classification is written once to the
+    scratch folder, so bodies are parsed once for both uses of it.
+    """
+    c = materialize(payload_index(payloads), "payload_index") if index is None else index
     used = _used_ids(c)
     flagged = c.join(used.select("payload_id", F.lit(True).alias("__used")), "payload_id", "left")
     return flagged.select(
@@ -127,9 +142,10 @@ def payload_audit(payloads: DataFrame) -> DataFrame:
     )
 
 
-def used_payloads(payloads: DataFrame) -> DataFrame:
+def used_payloads(payloads: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """The raw payload rows staging is built from: latest accepted fetch per URL."""
-    return payloads.join(_used_ids(classify(payloads)), "payload_id", "left_semi")
+    c = payload_index(payloads) if index is None else index
+    return payloads.join(_used_ids(c), "payload_id", "left_semi")
 
 
 def explode_records(payloads: DataFrame) -> DataFrame:
@@ -191,9 +207,9 @@ def type_records(texts: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     return texts.select(*cols)
 
 
-def used_record_texts(payloads: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+def used_record_texts(payloads: DataFrame, measures: Sequence[Measure], index: DataFrame | None = None) -> DataFrame:
     """Raw-text records of the payloads staging uses."""
-    return record_texts(explode_records(used_payloads(payloads)), measures)
+    return record_texts(explode_records(used_payloads(payloads, index)), measures)
 
 
 def stage_records(payloads: DataFrame, measures: Sequence[Measure]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystar.config import materialize
+from tallystar.config import materialize as write_snapshot
 from tallystar.operators.catalog import CatalogError, Measure, resolve_measures
 from tallystar.operators.dimensions import dim_case, dim_district, dim_province
 from tallystar.plans.facts import WAREHOUSE_FACTS, build_fact
@@ -41,14 +41,6 @@ class EmptySnapshotError(ValueError):
 SNAPSHOT_KEYS = ("kode_prov", "nama_prov", "kode_kab", "nama_kab", "tanggal")
 
 
-def validate_inputs(staging: DataFrame, catalog: DataFrame, allow_empty: bool = False) -> list[Measure]:
-    """Resolve the catalog and check staging is not empty; raise before any write."""
-    measures = resolve_measures(catalog, staging.columns)
-    if not allow_empty and staging.isEmpty():
-        raise EmptySnapshotError("staging snapshot is empty; refusing to publish it")
-    return measures
-
-
 def snapshot_aggregate(staging: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     """Staging summed at (province, district, names, raw date): the shared snapshot.
 
@@ -91,10 +83,10 @@ def warehouse_writes(
     # The aggregate and the catalog are written once to the shared scratch
     # folder: all eight tables see the same snapshot even if staging changes
     # while they are written, and staging is scanned once.
-    snapshot = materialize(snapshot_aggregate(staging, measures), "warehouse_snapshot")
+    snapshot = write_snapshot(snapshot_aggregate(staging, measures), "warehouse_snapshot")
     if not allow_empty and snapshot.isEmpty():
         raise EmptySnapshotError("staging snapshot is empty; refusing to publish it")
-    frozen_catalog = materialize(dim_case(catalog), "warehouse_catalog")
+    frozen_catalog = write_snapshot(dim_case(catalog), "warehouse_catalog")
     tables = build_tables(snapshot, frozen_catalog, measures, materialize=False)
     writes = []
     for name, df in tables.items():
@@ -131,4 +123,4 @@ def manifest(spark: SparkSession, database: str, tables: Sequence[str] = TABLES)
     return out
 
 
-__all__ = ["CatalogError", "EmptySnapshotError", "build_tables", "manifest", "refresh", "validate_inputs", "warehouse_writes"]
+__all__ = ["CatalogError", "EmptySnapshotError", "build_tables", "manifest", "refresh", "snapshot_aggregate", "warehouse_writes"]
