@@ -16,7 +16,7 @@ from tallystar.operators.dimensions import dim_case as _dim_case
 from tallystar.operators.dimensions import dim_district as _dim_district
 from tallystar.operators.dimensions import dim_province as _dim_province
 from tallystar.plans import facts as F_
-from tallystar.plans import feed, ingest, reports, warehouse
+from tallystar.plans import feed, ingest, reports, staging, warehouse
 from tallystar.sinks.modes import RECREATE, RELOAD, REPLACE, write_table
 from tallystar.sources.tables import PAYLOADS, STAGING, read_catalog, read_payloads, read_staging, read_table_stream
 from tallystar.streaming import feed as stream_feed
@@ -219,10 +219,12 @@ def feed_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
 def staging_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the feed's records into staging, replacing the district-days it carries."""
     catalog = read_catalog(spark, root)
-    existing = read_staging(spark, root)
     new = ingest.stage_records(_payloads(spark, root), catalog_measures(catalog)).drop("payload_id")
     db = ensure_database(spark, DEFAULT_DATABASE)
-    return write_table(ingest.upsert_staging(existing, new), f"{db}.case_staging", REPLACE)
+    table = f"{db}.staging_history"
+    # The folder's staging snapshot is the existing table the feed merges into.
+    staging.create_staging(spark, table, read_staging(spark, root))
+    return staging.merge_into_staging(spark, table, new)
 
 
 def stream_province_daily(spark: SparkSession, root: str) -> DataFrame:

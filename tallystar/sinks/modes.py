@@ -46,6 +46,7 @@ class TableWrite:
     table: str
     mode: str
     schema: T.StructType | None = None
+    partition_by: tuple[str, ...] = ()
 
 
 def quote(name: str) -> str:
@@ -76,12 +77,19 @@ def _stage(spark: SparkSession, w: TableWrite, staged: str) -> None:
         if w.schema is None:
             raise ValueError(f"recreate of {w.table} needs a declared schema")
         rows = conform(rows, w.schema)
-    rows.write.format("parquet").saveAsTable(staged)
+    writer = rows.write.format("parquet")
+    if w.partition_by:
+        writer = writer.partitionBy(*w.partition_by)
+    writer.saveAsTable(staged)
 
 
-def _swap(spark: SparkSession, target: str, staged: str) -> None:
+def _swap(spark: SparkSession, target: str, staged: str, partitioned: bool = False) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {quote(target)}")
     spark.sql(f"ALTER TABLE {quote(staged)} RENAME TO {quote(target)}")
+    if partitioned:
+        # A rename moves the partition folders; resync the catalog's
+        # partition list with the folders now under the new name.
+        spark.sql(f"REPAIR TABLE {quote(target)} SYNC PARTITIONS")
 
 
 def _append(spark: SparkSession, w: TableWrite) -> None:
@@ -124,7 +132,7 @@ def swap_all(spark: SparkSession, staged: Sequence[Staged]) -> None:
     """Swap staged tables in, then run the appends."""
     for s in staged:
         if s.staged_table is not None:
-            _swap(spark, s.write.table, s.staged_table)
+            _swap(spark, s.write.table, s.staged_table, bool(s.write.partition_by))
     for s in staged:
         if s.staged_table is None:
             _append(spark, s.write)
@@ -135,8 +143,10 @@ def publish(spark: SparkSession, writes: Sequence[TableWrite]) -> None:
     swap_all(spark, stage_all(spark, writes))
 
 
-def write_table(df: DataFrame, table: str, mode: str, schema: T.StructType | None = None) -> DataFrame:
+def write_table(
+    df: DataFrame, table: str, mode: str, schema: T.StructType | None = None, partition_by: tuple[str, ...] = ()
+) -> DataFrame:
     """Publish one table and return it read back from the catalog."""
     spark = df.sparkSession
-    publish(spark, [TableWrite(df, table, mode, schema)])
+    publish(spark, [TableWrite(df, table, mode, schema, partition_by)])
     return spark.table(table)

@@ -120,3 +120,26 @@ def test_staging_upsert_matches_sql(spark, odd):
     merged = ingest.upsert_staging(read_staging(spark, odd), new)
     assert merged.schema == read_staging(spark, odd).schema
     assert_same_rows(merged, ingest.STAGING_UPSERT_SQL, odd)
+
+
+def test_partitioned_merge_rewrites_touched_months_only(spark, odd):
+    import os
+
+    from tallystar.operators.catalog import catalog_measures
+    from tallystar.plans import staging as staging_table
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS t_merge")
+    catalog = read_catalog(spark, odd)
+    new = ingest.stage_records(read_payloads(spark, odd), catalog_measures(catalog)).drop("payload_id")
+    staging_table.create_staging(spark, "t_merge.s", read_staging(spark, odd))
+    location = spark.sql("DESCRIBE TABLE EXTENDED t_merge.s").where("col_name = 'Location'").first().data_type
+    root = location.removeprefix("file:")
+    before = {d: os.listdir(os.path.join(root, d)) for d in os.listdir(root) if d.startswith("report_month=")}
+    out = staging_table.merge_into_staging(spark, "t_merge.s", new)
+    assert_same_rows(out, ingest.STAGING_UPSERT_SQL, odd)
+    after = {d: os.listdir(os.path.join(root, d)) for d in os.listdir(root) if d.startswith("report_month=")}
+    touched = {r[0] for r in new.select(F.date_format(F.regexp_extract("tanggal", r"^(\d{4}-\d{1,2}-\d{1,2})", 1).try_cast("date"), "yyyy-MM")).distinct().collect()}
+    untouched = [d for d in before if d.split("=", 1)[1] not in {str(t) for t in touched} and "__HIVE_DEFAULT" not in d]
+    assert untouched and all(before[d] == after[d] for d in untouched)
+    again = staging_table.merge_into_staging(spark, "t_merge.s", new)
+    assert_same_rows(again, ingest.STAGING_UPSERT_SQL, odd)
