@@ -83,3 +83,14 @@ def feed_to_warehouse(
     staged += stage_all(spark, built)
     swap_all(spark, staged)
     return manifest(spark, database)
+
+
+def _feed_manifest_sql() -> str:
+    from tallystar.plans.ingest import STAGE_FEED_SQL
+    from tallystar.plans.warehouse import MANIFEST_SQL
+
+    return f"WITH case_staging AS ({STAGE_FEED_SQL}) {MANIFEST_SQL}"
+
+
+# DuckDB statement of the end-to-end manifest over views ``feed_payloads`` and ``case_catalog``.
+FEED_MANIFEST_SQL = _feed_manifest_sql()

@@ -240,3 +240,29 @@ JOIN case_catalog c ON CAST(f.case_id AS VARCHAR) = CAST(c.id AS VARCHAR)
 
 
 PROVINCE_MONTHLY_NAMED_SQL = _named_sql()
+
+CATALOG_CHECK_SQL = """
+SELECT c.id, c.status_name, c.status_detail,
+  CASE WHEN c.status_detail NOT IN (SELECT column_name FROM information_schema.columns WHERE table_name = 'case_staging')
+            THEN 'unknown_column'
+       WHEN (SELECT count(DISTINCT x.status_detail) FROM case_catalog x WHERE x.id = c.id) > 1 THEN 'id_conflict'
+  END AS problem
+FROM case_catalog c
+"""
+
+
+def _grand_totals_sql() -> str:
+    from tallystar.operators.catalog import STANDARD_CATALOG
+    from tallystar.plans import facts
+
+    arms = " ".join(f"WHEN '{d}' THEN (SELECT CAST(sum({d}) AS DOUBLE) FROM case_staging)" for _, _, d in STANDARD_CATALOG)
+    names = ["province_daily", "province_monthly", "province_yearly", "district_monthly", "district_yearly"]
+    sqls = [facts.PROVINCE_DAILY_SQL, facts.PROVINCE_MONTHLY_SQL, facts.PROVINCE_YEARLY_SQL, facts.DISTRICT_MONTHLY_SQL, facts.DISTRICT_YEARLY_SQL]
+    cols = ", ".join(f"(SELECT sum(total) FROM ({sql}) f WHERE f.case_id = c.id) AS {n}_total" for n, sql in zip(names, sqls))
+    return f"""
+SELECT CAST(c.id AS INTEGER) AS case_id, CASE c.status_detail {arms} END AS staging_total, {cols}
+FROM (SELECT DISTINCT id, status_detail FROM case_catalog) c
+"""
+
+
+FACT_GRAND_TOTALS_SQL = _grand_totals_sql()

@@ -124,3 +124,28 @@ def manifest(spark: SparkSession, database: str, tables: Sequence[str] = TABLES)
 
 
 __all__ = ["CatalogError", "EmptySnapshotError", "build_tables", "manifest", "refresh", "snapshot_aggregate", "warehouse_writes"]
+
+
+def _manifest_sql() -> str:
+    from tallystar.operators.dimensions import DIM_CASE_SQL, DIM_DISTRICT_SQL, DIM_PROVINCE_SQL
+    from tallystar.plans import facts
+
+    parts = [
+        ("dim_province", DIM_PROVINCE_SQL, False),
+        ("dim_district", DIM_DISTRICT_SQL, False),
+        ("dim_case", DIM_CASE_SQL, False),
+        ("province_daily", facts.PROVINCE_DAILY_SQL, True),
+        ("province_monthly", facts.PROVINCE_MONTHLY_SQL, True),
+        ("province_yearly", facts.PROVINCE_YEARLY_SQL, True),
+        ("district_monthly", facts.DISTRICT_MONTHLY_SQL, True),
+        ("district_yearly", facts.DISTRICT_YEARLY_SQL, True),
+    ]
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS rows, "
+        f"{'CAST(sum(total) AS DOUBLE)' if fact else 'CAST(NULL AS DOUBLE)'} AS total_sum FROM ({sql})"
+        for name, sql, fact in parts
+    )
+
+
+# DuckDB statement of the refresh manifest over views ``case_staging`` and ``case_catalog``.
+MANIFEST_SQL = _manifest_sql()

@@ -143,3 +143,10 @@ def test_partitioned_merge_rewrites_touched_months_only(spark, odd):
     assert untouched and all(before[d] == after[d] for d in untouched)
     again = staging_table.merge_into_staging(spark, "t_merge.s", new)
     assert_same_rows(again, ingest.STAGING_UPSERT_SQL, odd)
+
+
+def test_manifests_match_sql(spark, odd):
+    staging, catalog = read_staging(spark, odd), read_catalog(spark, odd)
+    assert_same_rows(warehouse.refresh(spark, staging, catalog, "t_manifest"), warehouse.MANIFEST_SQL, odd)
+    manifest = feed.feed_to_warehouse(spark, read_payloads(spark, odd), catalog, "t_manifest_feed")
+    assert_same_rows(manifest, feed.FEED_MANIFEST_SQL, odd)

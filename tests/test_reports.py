@@ -106,3 +106,13 @@ def test_resolve_measures_rejects_bad_catalogs(spark):
     bad = standard_catalog(spark).withColumn("status_detail", F.lit("missing_column"))
     with pytest.raises(CatalogError):
         resolve_measures(bad, cols)
+
+
+def test_catalog_check_matches_sql(inputs, odd):
+    staging, catalog, _ = inputs
+    assert_same_rows(check_catalog(catalog, staging.columns), reports.CATALOG_CHECK_SQL, odd)
+
+
+def test_fact_grand_totals_match_sql(inputs, odd):
+    staging, _, measures = inputs
+    assert_same_rows(reports.fact_grand_totals(staging, measures), reports.FACT_GRAND_TOTALS_SQL, odd)
