@@ -32,19 +32,15 @@ def read_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``<root>/<name>.parquet`` as a file stream (a folder of files, or one file).
+    """``<root>/<name>.parquet`` as a file stream, whether it is one file or a folder of files.
 
-    A file stream needs a folder or a glob; a single-file table is matched by
-    a glob that names only that file. New files landing in a folder table are
-    picked up by later micro-batches.
+    A file stream cannot start from a single file, so the path is given as a
+    glob that matches exactly this name; a matched folder is listed again on
+    every trigger, so files landing in it later join later micro-batches.
     """
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    source = path if fs.getFileStatus(p).isDirectory() else f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
