@@ -60,9 +60,15 @@ def test_versioned_sink_ignores_unfinished_and_repeated_attempts(spark):
     sink(df, 0)  # a replayed batch writes a second attempt
     sink(spark.createDataFrame([("a", 1, 5.0)], "k string, case_id int, total double"), 1)
     os.makedirs(os.path.join(work, "out", "batch_id=2", "attempt=unfinished"))
-    rows = sink.read_latest(spark, "k string, case_id int, total double", ["k", "case_id"]).collect()
+    schema = "k string, case_id int, total double"
+    rows = sink.read_latest(spark, schema, ["k", "case_id"]).collect()
     assert [tuple(r) for r in rows] == [("a", 1, 5.0)]
-    assert sink.read_all(spark, "k string, case_id int, total double").count() == 2
+    assert sink.read_all(spark, schema).count() == 2
+    assert sink.compact(spark, schema, ["k", "case_id"]) == 1
+    sink(spark.createDataFrame([("b", 1, None)], schema), 2)
+    assert sink.read_all(spark, schema).count() == 2  # the base plus batch 2
+    rows = sorted(tuple(r) for r in sink.read_latest(spark, schema, ["k", "case_id"]).collect())
+    assert rows == [("a", 1, 5.0), ("b", 1, None)]
 
 
 def test_feed_stream_equals_batch_staging_across_restarts(spark, sf001):
