@@ -8,6 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_DATABASE = "covid_dw"
+# Namespace of the feed jobs: landed-payload staging, rejects, quarantine and
+# the warehouse built from the feed, kept apart from the staging-based tables.
+FEED_DATABASE = "covid_feed"
 
 
 def scratch_root(spark: SparkSession) -> str:

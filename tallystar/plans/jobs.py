@@ -2,15 +2,16 @@
 
 Every function here takes ``(spark, root)`` where ``root`` holds
 ``case_staging.parquet``, ``case_catalog.parquet`` and ``feed_payloads.parquet``.
-Jobs that publish write into the ``covid_dw`` namespace (created if absent)
-and return what they published, read back from the catalog.
+Jobs that publish write into the ``covid_dw`` namespace, or ``covid_feed``
+for the jobs that start from landed payloads (created if absent), and return
+what they published, read back from the catalog.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.config import DEFAULT_DATABASE, ensure_database, run_folder
+from tallystar.config import DEFAULT_DATABASE, FEED_DATABASE, ensure_database, run_folder
 from tallystar.operators.catalog import catalog_measures, check_catalog, resolve_measures
 from tallystar.operators.dimensions import dim_case as _dim_case
 from tallystar.operators.dimensions import dim_district as _dim_district
@@ -176,7 +177,7 @@ def province_monthly_named(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Payloads that cannot be staged, with the reason; written to the rejects table."""
-    db = ensure_database(spark, DEFAULT_DATABASE)
+    db = ensure_database(spark, FEED_DATABASE)
     return write_table(ingest.payload_rejects(_payloads(spark, root)), f"{db}.payload_rejects", REPLACE)
 
 
@@ -200,19 +201,19 @@ def measure_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Measure values of the used records that are present but not integers; written."""
     catalog = read_catalog(spark, root)
     bad = ingest.measure_quarantine(_payloads(spark, root), catalog_measures(catalog))
-    db = ensure_database(spark, DEFAULT_DATABASE)
+    db = ensure_database(spark, FEED_DATABASE)
     return write_table(bad, f"{db}.measure_quarantine", REPLACE)
 
 
 def stage_feed(spark: SparkSession, root: str) -> DataFrame:
     """Wide staging from the landed payloads, with rejects, quarantine and catalog tables."""
-    db = ensure_database(spark, DEFAULT_DATABASE)
+    db = ensure_database(spark, FEED_DATABASE)
     return feed.stage_feed(spark, _payloads(spark, root), read_catalog(spark, root), db)
 
 
 def feed_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Stage the landed feed and publish the star schema built from it; the manifest."""
-    db = ensure_database(spark, DEFAULT_DATABASE)
+    db = ensure_database(spark, FEED_DATABASE)
     return feed.feed_to_warehouse(spark, _payloads(spark, root), read_catalog(spark, root), db)
 
 
