@@ -47,7 +47,9 @@ def merge_into_staging(spark: SparkSession, table: str, new_rows: DataFrame) ->
     """
     current = spark.table(table)
     columns = [c for c in current.columns if c != PARTITION]
-    incoming = with_partition(new_rows.select(*[F.col(f"`{c}`").cast(current.schema[c].dataType).alias(c) for c in columns]))
+    typed = new_rows.select(*[F.col(f"`{c}`").cast(current.schema[c].dataType).alias(c) for c in columns])
+    # The new rows are used twice (months touched, then the merge): compute them once.
+    incoming = materialize(with_partition(typed), "staging_incoming")
     months = [r[0] for r in incoming.select(PARTITION).distinct().limit(MAX_PRUNED_MONTHS + 1).collect()]
     if len(months) > MAX_PRUNED_MONTHS:
         touched = current
