@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same_rows
 from tallystar.operators.catalog import resolve_measures, standard_catalog, STANDARD_CATALOG
 from tallystar.plans import ingest
-from tallystar.sources.tables import read_catalog, read_payloads
+from tallystar.sources.tables import read_payloads
 
 COLUMNS = [d for _, _, d in STANDARD_CATALOG]
 

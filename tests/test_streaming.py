@@ -2,7 +2,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
 from oracle import assert_same_rows
 from tallystar.operators.catalog import resolve_measures
