@@ -150,3 +150,13 @@ def test_manifests_match_sql(spark, odd):
     assert_same_rows(warehouse.refresh(spark, staging, catalog, "t_manifest"), warehouse.MANIFEST_SQL, odd)
     manifest = feed.feed_to_warehouse(spark, read_payloads(spark, odd), catalog, "t_manifest_feed")
     assert_same_rows(manifest, feed.FEED_MANIFEST_SQL, odd)
+
+
+def test_refresh_failing_mid_computation_leaves_tables(spark, sf0001):
+    staging, catalog = read_staging(spark, sf0001), read_catalog(spark, sf0001)
+    before = _rows(warehouse.refresh(spark, staging, catalog, "t_midfail"))
+    # A measure column that cannot be summed fails inside the jobs, after validation.
+    broken = staging.withColumn("confirmation_sembuh", F.lit("not a number"))
+    with pytest.raises(Exception):
+        warehouse.refresh(spark, broken, catalog, "t_midfail")
+    assert _rows(warehouse.manifest(spark, "t_midfail")) == before
