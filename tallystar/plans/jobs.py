@@ -254,3 +254,8 @@ def stream_stage_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def _payloads(spark: SparkSession, root: str) -> DataFrame:
     return ingest.spread(read_payloads(spark, root))
+
+
+def revision_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How late each district's rows are revised after their report date."""
+    return reports.revision_lag(read_staging(spark, root))

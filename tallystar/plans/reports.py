@@ -118,6 +118,26 @@ def district_gaps(staging: DataFrame) -> DataFrame:
     return missing
 
 
+def revision_lag(staging: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per district: how long after the report date its rows were last revised.
+
+    Over rows with both a parseable report date and an ``updated_at``:
+    ``rows`` counts them, ``max_lag_days`` is the largest gap in whole days
+    between the report date and the revision date, ``late_rows`` the rows
+    revised more than ``late_after_days`` days late and ``late_share`` their
+    fraction. A daily merge must rewrite at least the window that catches
+    these late revisions.
+    """
+    lag = F.datediff(F.to_date("updated_at"), report_date("tanggal"))
+    rows = staging.select(F.col("kode_kab").alias("district_id"), lag.alias("lag")).where(F.col("lag").isNotNull())
+    agg = rows.groupBy("district_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max("lag").alias("max_lag_days"),
+        F.count(F.when(F.col("lag") > late_after_days, True)).alias("late_rows"),
+    )
+    return agg.withColumn("late_share", F.col("late_rows") / F.col("rows"))
+
+
 def period_buckets(staging: DataFrame) -> DataFrame:
     """Each distinct report-date text with its parsed date, month, year and row count."""
     counted = staging.groupBy("tanggal").agg(F.count(F.lit(1)).alias("rows"))
@@ -266,3 +286,10 @@ FROM (SELECT DISTINCT id, status_detail FROM case_catalog) c
 
 
 FACT_GRAND_TOTALS_SQL = _grand_totals_sql()
+
+REVISION_LAG_SQL = f"""
+SELECT kode_kab AS district_id, count(*) AS rows, max(lag) AS max_lag_days,
+       count(*) FILTER (WHERE lag > 7) AS late_rows, count(*) FILTER (WHERE lag > 7) / count(*) AS late_share
+FROM (SELECT kode_kab, CAST(updated_at AS DATE) - {SQL_DATE} AS lag FROM case_staging)
+WHERE lag IS NOT NULL GROUP BY kode_kab
+"""

@@ -116,3 +116,9 @@ def test_catalog_check_matches_sql(inputs, odd):
 def test_fact_grand_totals_match_sql(inputs, odd):
     staging, _, measures = inputs
     assert_same_rows(reports.fact_grand_totals(staging, measures), reports.FACT_GRAND_TOTALS_SQL, odd)
+
+
+def test_revision_lag_matches_sql(inputs, odd):
+    out = reports.revision_lag(inputs[0])
+    assert out.count() > 0
+    assert_same_rows(out, reports.REVISION_LAG_SQL, odd)
