@@ -115,3 +115,15 @@ def test_upsert_replaces_district_days(spark):
     assert [r.v for r in got] == [3, 5, 10, 11]
     twice = ingest.upsert_staging(once, new)
     assert sorted(r.v for r in twice.collect()) == [3, 5, 10, 11]
+
+
+def test_each_body_is_parsed_once_per_pass(spark, sf0001, measures):
+    p = read_payloads(spark, sf0001)
+
+    def parses(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson")
+
+    assert parses(ingest.explode_records(p)) == 1
+    assert parses(ingest.json_records(p, measures)) == 1
+    # The used payloads are chosen from one classification, then only their bodies are parsed again.
+    assert parses(ingest.stage_records(p, measures)) == 2
