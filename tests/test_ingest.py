@@ -53,12 +53,15 @@ def test_classification_edge_cases(spark):
         (200, "null"),
         (200, '  {"data": {"content": []}}  \n'),
         (200, '{"data": {"content": [{"kode_prov": 32}, 7]}}'),
+        (200, '{"data": {"content": null}}'),
+        (200, '{"data": [{"content": []}]}'),
+        (200, '\t{"data": {"content": [{}]}}\r\n'),
     ]
     out = {r.payload_id: (r.outcome, r.records) for r in ingest.payload_audit(_payloads(spark, bodies)).collect()}
     assert [out[i][0] for i in range(len(bodies))] == [
         "http_status", "not_json", "not_json", "not_json", "not_json", "not_json",
         "no_content", "no_content", "no_content", "no_content", "no_content",
-        "accepted", "accepted",
+        "accepted", "accepted", "no_content", "no_content", "accepted",
     ]
     assert out[11][1] == 0 and out[12][1] == 2
 
