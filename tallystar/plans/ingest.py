@@ -7,11 +7,11 @@ land the same URL several times; staging uses, per URL, only the accepted
 payload with the latest ``fetched_at`` (tie: highest ``payload_id``).
 
 Bodies are parsed in the JVM (VARIANT). Choosing the used payloads needs only
-``(payload_id, url, fetched_at)``, so that window shuffles small rows; the
-bodies of the chosen payloads are then selected with a semi-join on the
-unique ``payload_id``, which adaptive execution broadcasts when the chosen set
-is small and hash-partitions evenly otherwise. A URL with many retries never
-concentrates bodies in one task.
+``(payload_id, url, fetched_at)``: a map-side ``max_by`` aggregate per URL
+over those small rows. The bodies of the chosen payloads are then selected
+with a semi-join on the unique ``payload_id``, which adaptive execution
+broadcasts when the chosen set is small and hash-partitions evenly otherwise.
+A URL with many retries never concentrates bodies in one task.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallystar.config import materialize
 from tallystar.functions.json import (
     content_array,
     document,
@@ -32,7 +33,6 @@ from tallystar.functions.json import (
     is_integer_text,
     wrapped_document,
 )
-from tallystar.config import materialize
 from tallystar.operators.catalog import Measure
 
 ACCEPTED = "accepted"
@@ -55,6 +55,9 @@ class RejectedPayloadsError(ValueError):
 
 
 def _json_key(name: str) -> str:
+    """JSON path of a top-level key, for keys taken from the catalog."""
+    if "'" in name or "\\" in name:
+        raise ValueError(f"record key {name!r} cannot be addressed by a JSON path")
     return f"$['{name}']"
 
 
