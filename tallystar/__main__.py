@@ -1,7 +1,7 @@
 """Run one job from the command line, for example under ``spark-submit``.
 
-    spark-submit -m tallystar warehouse_refresh --root /data/feed
     python -m tallystar province_monthly --root /data/feed --show 20
+    spark-submit --py-files tallystar.zip tallystar/__main__.py warehouse_refresh --root /data/feed
 
 The job reads ``case_staging``, ``case_catalog`` and ``feed_payloads`` below
 ``--root``. Jobs that publish write their tables and print what they
