@@ -275,7 +275,8 @@ def json_flatten(payloads: DataFrame) -> DataFrame:
     for f in flat.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.VariantType):
-            c = F.coalesce(F.try_variant_get(c, "$", "string"), F.to_json(c))
+            text = F.coalesce(F.try_variant_get(c, "$", "string"), F.to_json(c))
+            c = F.when(~F.is_variant_null(c), text)
         out.append(c.alias(f.name))
     return flat.select(*out)
 

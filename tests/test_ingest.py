@@ -130,3 +130,16 @@ def test_each_body_is_parsed_once_per_pass(spark, sf0001, measures):
     assert parses(ingest.json_records(p, measures)) == 1
     # The used payloads are chosen from one classification, then only their bodies are parsed again.
     assert parses(ingest.stage_records(p, measures)) == 2
+
+
+def test_json_flatten_round_trips_the_declared_fields(spark, sf001, measures):
+    p = read_payloads(spark, sf001)
+    flat = ingest.json_flatten(p)
+    texts = ingest.json_records(p, measures)
+    keys = [k for k in texts.columns if k in flat.columns and k not in ("payload_id", "position")]
+    assert {"tanggal", "kode_prov", "confirmation_sembuh"} <= set(keys) and "meta.src" in flat.columns
+    left = flat.select("payload_id", "position", *[F.col(f"`{k}`").cast("string").alias(k) for k in keys],
+                       F.col("`meta.src`").cast("string").alias("meta_src"))
+    right = texts.select("payload_id", "position", *keys, "meta_src")
+    assert left.count() == right.count()
+    assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
