@@ -143,3 +143,30 @@ def test_json_flatten_round_trips_the_declared_fields(spark, sf001, measures):
     right = texts.select("payload_id", "position", *keys, "meta_src")
     assert left.count() == right.count()
     assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
+
+
+def test_staging_to_envelopes_to_staging_round_trip(spark, odd, measures):
+    from tallystar.sources.tables import read_staging
+
+    staging = read_staging(spark, odd).withColumn("updated_at", F.date_trunc("second", "updated_at").cast("timestamp_ntz"))
+    cols = [c for c in staging.columns if c not in ("meta_src", "updated_at")]
+    record = F.struct(
+        *[F.col(c) for c in cols],
+        F.struct(F.col("meta_src").alias("src")).alias("meta"),
+        F.date_format("updated_at", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("updated_at"),
+    )
+    # One envelope per district and report date, built from the staging rows themselves.
+    envelopes = (
+        staging.groupBy(F.concat_ws("/", F.coalesce("kode_kab", F.lit("?")), F.coalesce("tanggal", F.lit("?"))).alias("url"))
+        .agg(F.collect_list(record).alias("content"))
+        .select(
+            F.xxhash64("url").alias("payload_id"),
+            "url",
+            F.lit(200).alias("status_code"),
+            F.lit("2021-02-01 00:00:00").cast("timestamp_ntz").alias("fetched_at"),
+            F.to_json(F.struct(F.struct(F.col("content").alias("content")).alias("data"))).alias("body"),
+        )
+    )
+    back = ingest.stage_records(envelopes, measures).drop("payload_id")
+    assert back.count() == staging.count()
+    assert back.exceptAll(staging).count() == 0 and staging.exceptAll(back).count() == 0
