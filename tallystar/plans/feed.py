@@ -50,14 +50,16 @@ def _feed_writes(payloads: DataFrame, catalog: DataFrame, database: str, keep_pa
 
 
 def stage_feed(
-    spark: SparkSession, payloads: DataFrame, catalog: DataFrame, database: str, fail_on_rejects: bool = False
+    spark: SparkSession, payloads: DataFrame, catalog: DataFrame, database: str, fail_on_rejects: bool = True
 ) -> DataFrame:
     """Publish staging, rejects, quarantine and catalog; return staging read back.
 
     ``payloads`` must be a landed (immutable) table so every output sees one
     snapshot. Raises :class:`ingest.NoAcceptedRecordsError` before writing when
-    no record is accepted, and :class:`ingest.RejectedPayloadsError` when
-    ``fail_on_rejects`` is set and a payload is rejected.
+    no record is accepted. By default a rejected payload also fails the run
+    before any write (:class:`ingest.RejectedPayloadsError`); pass
+    ``fail_on_rejects=False`` to publish the accepted ones and record the
+    rejects.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     writes, texts = _feed_writes(payloads, catalog, database, True, fail_on_rejects)
@@ -69,7 +71,7 @@ def stage_feed(
 
 
 def feed_to_warehouse(
-    spark: SparkSession, payloads: DataFrame, catalog: DataFrame, database: str, fail_on_rejects: bool = False
+    spark: SparkSession, payloads: DataFrame, catalog: DataFrame, database: str, fail_on_rejects: bool = True
 ) -> DataFrame:
     """Stage the feed, build the warehouse from that staging, publish all; return the manifest."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")

@@ -208,13 +208,13 @@ def measure_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def stage_feed(spark: SparkSession, root: str) -> DataFrame:
     """Wide staging from the landed payloads, with rejects, quarantine and catalog tables."""
     db = ensure_database(spark, FEED_DATABASE)
-    return feed.stage_feed(spark, _payloads(spark, root), read_catalog(spark, root), db)
+    return feed.stage_feed(spark, _payloads(spark, root), read_catalog(spark, root), db, fail_on_rejects=False)
 
 
 def feed_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Stage the landed feed and publish the star schema built from it; the manifest."""
     db = ensure_database(spark, FEED_DATABASE)
-    return feed.feed_to_warehouse(spark, _payloads(spark, root), read_catalog(spark, root), db)
+    return feed.feed_to_warehouse(spark, _payloads(spark, root), read_catalog(spark, root), db, fail_on_rejects=False)
 
 
 def staging_upsert(spark: SparkSession, root: str) -> DataFrame:

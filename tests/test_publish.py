@@ -92,24 +92,24 @@ def test_refresh_guard_rejects_bad_snapshots(spark, sf0001):
 
 def test_stage_feed_publishes_staging_and_side_tables(spark, sf001):
     payloads, catalog = read_payloads(spark, sf001), read_catalog(spark, sf001)
-    out = feed.stage_feed(spark, payloads, catalog, "t_feed")
+    out = feed.stage_feed(spark, payloads, catalog, "t_feed", fail_on_rejects=False)
     assert_same_rows(out, ingest.STAGE_FEED_SQL, sf001)
     assert_same_rows(spark.table("t_feed.payload_rejects"), ingest.PAYLOAD_REJECTS_SQL, sf001)
     assert_same_rows(spark.table("t_feed.measure_quarantine"), ingest.MEASURE_QUARANTINE_SQL, sf001)
     with pytest.raises(ingest.RejectedPayloadsError):
-        feed.stage_feed(spark, payloads, catalog, "t_feed", fail_on_rejects=True)
+        feed.stage_feed(spark, payloads, catalog, "t_feed")
     with pytest.raises(ingest.NoAcceptedRecordsError):
-        feed.stage_feed(spark, payloads.where(F.col("status_code") != 200), catalog, "t_feed")
+        feed.stage_feed(spark, payloads.where(F.col("status_code") != 200), catalog, "t_feed", fail_on_rejects=False)
     assert_same_rows(spark.table("t_feed.case_staging"), ingest.STAGE_FEED_SQL, sf001)
 
 
 def test_feed_to_warehouse_matches_refresh_of_staged_feed(spark, sf001):
     payloads, catalog = read_payloads(spark, sf001), read_catalog(spark, sf001)
-    m1 = _rows(feed.feed_to_warehouse(spark, payloads, catalog, "t_f2w"))
+    m1 = _rows(feed.feed_to_warehouse(spark, payloads, catalog, "t_f2w", fail_on_rejects=False))
     staged = ingest.stage_records(payloads, warehouse.resolve_measures(catalog, [r.status_detail for r in catalog.collect()]))
     m2 = _rows(warehouse.refresh(spark, staged.drop("payload_id"), catalog, "t_f2w_ref"))
     assert m1 == m2
-    assert _rows(feed.feed_to_warehouse(spark, payloads, catalog, "t_f2w")) == m1
+    assert _rows(feed.feed_to_warehouse(spark, payloads, catalog, "t_f2w", fail_on_rejects=False)) == m1
 
 
 def test_staging_upsert_matches_sql(spark, odd):
@@ -148,7 +148,7 @@ def test_partitioned_merge_rewrites_touched_months_only(spark, odd):
 def test_manifests_match_sql(spark, odd):
     staging, catalog = read_staging(spark, odd), read_catalog(spark, odd)
     assert_same_rows(warehouse.refresh(spark, staging, catalog, "t_manifest"), warehouse.MANIFEST_SQL, odd)
-    manifest = feed.feed_to_warehouse(spark, read_payloads(spark, odd), catalog, "t_manifest_feed")
+    manifest = feed.feed_to_warehouse(spark, read_payloads(spark, odd), catalog, "t_manifest_feed", fail_on_rejects=False)
     assert_same_rows(manifest, feed.FEED_MANIFEST_SQL, odd)
 
 
