@@ -72,10 +72,18 @@ def run_rollup(
     measures: Sequence[Measure],
     keys: Mapping[str, Column],
     folder: str,
+    compact_every: int = 50,
 ) -> DataFrame:
-    """Process everything available, stop, and return the current totals."""
+    """Process everything available, stop, and return the current totals.
+
+    When more than ``compact_every`` batches have accumulated since the last
+    base snapshot, the totals are compacted into a new base first.
+    """
     q = start_rollup(stream, measures, keys, f"{folder}/totals", f"{folder}/checkpoint")
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    sink = VersionedBatchSink(f"{folder}/totals")
+    if sink.batches_since_base(spark) > compact_every:
+        sink.compact(spark, rollup_schema(list(keys)), [*keys, "case_id"])
     return current_totals(spark, f"{folder}/totals", list(keys))

@@ -92,6 +92,12 @@ class VersionedBatchSink:
         latest = rows.groupBy(*keys).agg(*[F.max_by(c, BATCH).alias(c) for c in values])
         return latest.select(*[c for c in rows.columns if c != BATCH])
 
+    def batches_since_base(self, spark: SparkSession) -> int:
+        """Finished batches a reader must add to the newest base."""
+        bases = _finished(spark, self.path, BASE)
+        upto = max(bases) if bases else -1
+        return sum(1 for n in _finished(spark, self.path, BATCH) if n > upto)
+
     def compact(self, spark: SparkSession, schema, keys: Sequence[str]) -> int | None:
         """Write the current rows as a base snapshot; returns the batch it covers."""
         batches = _finished(spark, self.path, BATCH)

@@ -46,7 +46,8 @@ def test_stream_rollup_survives_restart_and_matches_batch(spark, odd):
     for f in files[2:]:
         os.link(f, os.path.join(src, os.path.basename(f)))
     stream = spark.readStream.schema(staging.schema).option("maxFilesPerTrigger", 1).parquet(src)
-    out = rollups.run_rollup(spark, stream, measures, rollups.province_daily_keys(), folder)
+    out = rollups.run_rollup(spark, stream, measures, rollups.province_daily_keys(), folder, compact_every=1)
+    assert VersionedBatchSink(os.path.join(folder, "totals")).batches_since_base(spark) == 0
     expected = f"SELECT province_id, case_id, date, total FROM ({facts.PROVINCE_DAILY_SQL})"
     assert_same_rows(out.select("province_id", "case_id", "date", "total"), expected, odd)
 
