@@ -176,13 +176,22 @@ def all_grain_rollup(staging: DataFrame, measures: Sequence[Measure], specs: Seq
 
 
 # DuckDB statements of the facts over views ``case_staging`` and
-# ``case_catalog``, used as independent checks of the rollup: each catalog
-# row picks its column by a CASE over the measure columns, then plain GROUP BY.
-def _measure_case(alias: str = "c") -> str:
+# ``case_catalog``, used as independent checks of the rollup: one branch per
+# measure column, joined by UNION ALL and then to the catalog on the column
+# name, then plain GROUP BY.
+def _measure_rows(keys: str, where: str = "") -> str:
     from tallystar.operators.catalog import STANDARD_CATALOG
 
-    arms = " ".join(f"WHEN '{d}' THEN s.{d}" for _, _, d in STANDARD_CATALOG)
-    return f"CASE {alias}.status_detail {arms} END"
+    return " UNION ALL ".join(
+        f"SELECT {keys}, '{d}' AS status_detail, s.{d} AS v FROM case_staging s {where}" for _, _, d in STANDARD_CATALOG
+    )
+
+
+def _long(keys: str, where: str = "", catalog_columns: str = "id, status_detail") -> str:
+    return (
+        f"SELECT m.*, c.* EXCLUDE (status_detail) FROM ({_measure_rows(keys, where)}) m "
+        f"JOIN (SELECT DISTINCT {catalog_columns} FROM case_catalog) c ON m.status_detail = c.status_detail"
+    )
 
 
 SQL_PARSED_DATE = r"TRY_CAST(regexp_extract(s.tanggal, '^(\d{4}-\d{1,2}-\d{1,2})', 1) AS DATE)"
@@ -195,14 +204,11 @@ SQL_PERIOD = {
 
 def _fact_sql(geo_source: str, geo_name: str, grain: str) -> str:
     return f"""
-WITH long AS (
-  SELECT s.{geo_source} AS geo, {SQL_PERIOD[grain]} AS bucket, c.id AS case_id, {_measure_case()} AS v
-  FROM case_staging s CROSS JOIN (SELECT DISTINCT id, status_detail FROM case_catalog) c
-)
-SELECT CAST(row_number() OVER (ORDER BY geo NULLS FIRST, bucket NULLS FIRST, case_id) AS BIGINT) AS id,
-       geo AS {geo_name}, CAST(case_id AS INTEGER) AS case_id, bucket AS "{grain}",
+WITH long AS ({_long(f"s.{geo_source} AS geo, {SQL_PERIOD[grain]} AS bucket")})
+SELECT CAST(row_number() OVER (ORDER BY geo NULLS FIRST, bucket NULLS FIRST, id) AS BIGINT) AS id,
+       geo AS {geo_name}, CAST(id AS INTEGER) AS case_id, bucket AS "{grain}",
        CAST(SUM(v) AS DOUBLE) AS total
-FROM long GROUP BY geo, bucket, case_id
+FROM long GROUP BY geo, bucket, long.id
 """
 
 
@@ -214,29 +220,23 @@ DISTRICT_YEARLY_SQL = _fact_sql("kode_kab", "district_id", "year")
 DISTRICT_DAILY_SQL = _fact_sql("kode_kab", "district_id", "date")
 
 SUB_DISTRICT_MONTHLY_SQL = f"""
-WITH long AS (
-  SELECT s.kode_kab AS d, s.kode_kec AS k, {SQL_PERIOD['month']} AS bucket, c.id AS case_id, {_measure_case()} AS v
-  FROM case_staging s CROSS JOIN (SELECT DISTINCT id, status_detail FROM case_catalog) c
-  WHERE s.kode_kec IS NOT NULL
-)
-SELECT CAST(row_number() OVER (ORDER BY d NULLS FIRST, k NULLS FIRST, bucket NULLS FIRST, case_id) AS BIGINT) AS id,
-       d AS district_id, k AS sub_district_id, CAST(case_id AS INTEGER) AS case_id, bucket AS month,
+WITH long AS ({_long(f"s.kode_kab AS d, s.kode_kec AS k, {SQL_PERIOD['month']} AS bucket", "WHERE s.kode_kec IS NOT NULL")})
+SELECT CAST(row_number() OVER (ORDER BY d NULLS FIRST, k NULLS FIRST, bucket NULLS FIRST, id) AS BIGINT) AS id,
+       d AS district_id, k AS sub_district_id, CAST(id AS INTEGER) AS case_id, bucket AS month,
        CAST(SUM(v) AS DOUBLE) AS total
-FROM long GROUP BY d, k, bucket, case_id
+FROM long GROUP BY d, k, bucket, long.id
 """
 
 PROVINCE_DAILY_PARSED_SQL = f"""
-SELECT s.kode_prov AS province_id, {SQL_PARSED_DATE} AS date, CAST(c.id AS INTEGER) AS case_id,
-       CAST(SUM({_measure_case()}) AS DOUBLE) AS total
-FROM case_staging s CROSS JOIN (SELECT DISTINCT id, status_detail FROM case_catalog) c
-GROUP BY 1, 2, 3
+SELECT province_id, date, CAST(id AS INTEGER) AS case_id, CAST(SUM(v) AS DOUBLE) AS total
+FROM ({_long(f"s.kode_prov AS province_id, {SQL_PARSED_DATE} AS date")})
+GROUP BY province_id, date, id
 """
 
 STATUS_GROUP_MONTHLY_SQL = f"""
-SELECT s.kode_prov AS province_id, {SQL_PERIOD['month']} AS month, c.status_name,
-       CAST(SUM({_measure_case()}) AS DOUBLE) AS total
-FROM case_staging s CROSS JOIN (SELECT DISTINCT id, status_name, status_detail FROM case_catalog) c
-GROUP BY 1, 2, 3
+SELECT province_id, month, status_name, CAST(SUM(v) AS DOUBLE) AS total
+FROM ({_long(f"s.kode_prov AS province_id, {SQL_PERIOD['month']} AS month", catalog_columns="id, status_name, status_detail")})
+GROUP BY province_id, month, status_name
 """
 
 ALL_GRAIN_ROLLUP_SQL = " UNION ALL ".join(
