@@ -62,3 +62,18 @@ def integer_value(text: Column) -> Column:
 
 def is_integer_text(text: Column) -> Column:
     return text.rlike(INTEGER_TEXT)
+
+
+def is_fractional_number(rec: Column, path: str) -> Column:
+    """True when the value is a JSON number written with a fraction or an exponent.
+
+    ``3.0`` and ``1e3`` print as integers but are not JSON integers. The
+    VARIANT type keeps the difference: integer tokens become BIGINT (or, past
+    the long range, a DECIMAL of 19 or more digits with scale 0), other
+    numbers DOUBLE or a narrower DECIMAL.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(rec, path, "variant"))
+    precision = F.regexp_extract(kind, r"^DECIMAL\((\d+),(\d+)\)$", 1)
+    scale = F.regexp_extract(kind, r"^DECIMAL\((\d+),(\d+)\)$", 2)
+    wide_integer = (scale == "0") & (precision.try_cast("int") >= 19)
+    return F.coalesce(kind.isin("DOUBLE", "FLOAT") | (kind.startswith("DECIMAL(") & ~wide_integer), F.lit(False))

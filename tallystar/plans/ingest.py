@@ -30,6 +30,7 @@ from tallystar.functions.json import (
     field_text,
     integer_value,
     is_complete_json,
+    is_fractional_number,
     is_integer_text,
     wrapped_document,
 )
@@ -164,20 +165,31 @@ def _measure_names(measures: Sequence[Measure]) -> list[str]:
     return list(seen)
 
 
-def record_text_columns(rec: Column, measures: Sequence[Measure]) -> list[Column]:
-    """The known keys of a variant record as raw-text columns, in staging order."""
+def record_text_columns(rec: Column, measures: Sequence[Measure], flags: bool = False) -> list[Column]:
+    """The known keys of a variant record as raw-text columns, in staging order.
+
+    With ``flags``, a boolean ``__fraction_<measure>`` per measure marks JSON
+    numbers that are not integer tokens (``3.0``, ``1e3``), whose text alone
+    looks integral; typing and quarantine need it, raw-text output does not.
+    """
     cols = [field_text(rec, _json_key(k)).alias(k) for k in TEXT_FIELDS]
     cols += [field_text(rec, _json_key(m)).alias(m) for m in _measure_names(measures)]
     cols += [
         field_text(rec, "$['meta']['src']").alias("meta_src"),
         field_text(rec, _json_key("updated_at")).alias("updated_at"),
     ]
+    if flags:
+        cols += [is_fractional_number(rec, _json_key(m)).alias(_fraction(m)) for m in _measure_names(measures)]
     return cols
 
 
-def record_texts(records: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+def _fraction(measure: str) -> str:
+    return f"__fraction_{measure}"
+
+
+def record_texts(records: DataFrame, measures: Sequence[Measure], flags: bool = False) -> DataFrame:
     """Every known record key as raw text: ``payload_id, position, <fields>, meta_src, updated_at``."""
-    cols = record_text_columns(F.col("rec"), measures)
+    cols = record_text_columns(F.col("rec"), measures, flags)
     return records.select(F.col("payload_id").cast("long"), F.col("position").cast("int"), *cols)
 
 
@@ -202,17 +214,24 @@ def staging_schema(measures: Sequence[Measure]) -> T.StructType:
     return T.StructType(fields)
 
 
+def _measure_value(texts: DataFrame, m: str) -> Column:
+    value = integer_value(F.col(m))
+    if _fraction(m) in texts.columns:
+        value = F.when(~F.col(_fraction(m)), value)
+    return value.alias(m)
+
+
 def type_records(texts: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     """Raw-text records to typed staging rows; bad measure values become NULL."""
     cols = [F.col(k) for k in TEXT_FIELDS]
-    cols += [integer_value(F.col(m)).alias(m) for m in _measure_names(measures)]
+    cols += [_measure_value(texts, m) for m in _measure_names(measures)]
     cols += [F.col("meta_src"), updated_at_value(F.col("updated_at")).alias("updated_at"), F.col("payload_id")]
     return texts.select(*cols)
 
 
 def used_record_texts(payloads: DataFrame, measures: Sequence[Measure], index: DataFrame | None = None) -> DataFrame:
-    """Raw-text records of the payloads staging uses."""
-    return record_texts(explode_records(used_payloads(payloads, index)), measures)
+    """Raw-text records of the payloads staging uses, with the fraction flags."""
+    return record_texts(explode_records(used_payloads(payloads, index)), measures, flags=True)
 
 
 def stage_records(payloads: DataFrame, measures: Sequence[Measure]) -> DataFrame:
@@ -222,11 +241,13 @@ def stage_records(payloads: DataFrame, measures: Sequence[Measure]) -> DataFrame
 
 def quarantine_from_texts(texts: DataFrame, measures: Sequence[Measure]) -> DataFrame:
     """Measure values present but not integers, one row per record and measure."""
-    entries = F.array(
-        *[F.struct(F.lit(m).alias("measure"), F.col(m).alias("raw_value")) for m in _measure_names(measures)]
-    )
-    bad = F.filter(entries, lambda e: e["raw_value"].isNotNull() & ~is_integer_text(e["raw_value"]))
-    return texts.select("payload_id", "position", F.inline(bad))
+    def entry(m: str) -> Column:
+        fraction = F.col(_fraction(m)) if _fraction(m) in texts.columns else F.lit(False)
+        return F.struct(F.lit(m).alias("measure"), F.col(m).alias("raw_value"), fraction.alias("fraction"))
+
+    entries = F.array(*[entry(m) for m in _measure_names(measures)])
+    bad = F.filter(entries, lambda e: e["raw_value"].isNotNull() & (e["fraction"] | ~is_integer_text(e["raw_value"])))
+    return texts.select("payload_id", "position", F.inline(bad)).drop("fraction")
 
 
 def measure_quarantine(payloads: DataFrame, measures: Sequence[Measure]) -> DataFrame:

@@ -46,7 +46,7 @@ def landed_log(payloads: DataFrame, measures: Sequence[Measure]) -> DataFrame:
         *ingest.PAYLOAD_COLUMNS,
         "outcome",
         F.col("position").cast("int").alias("position"),
-        *ingest.record_text_columns(F.col("rec"), measures),
+        *ingest.record_text_columns(F.col("rec"), measures, flags=True),
     )
 
 

@@ -72,6 +72,7 @@ def test_record_typing_rules(spark, measures):
         '{"data": {"content": [{"tanggal": "2021-01-05", "kode_prov": 32, "kode_kab": "0032 ", '
         '"confirmation_sembuh": " 7 ", "confirmation_meninggal": "-", "probable_diisolasi": "3.5", '
         '"suspect_diisolasi": -4, "suspect_discarded": "+2", "probable_meninggal": true, "meta": {"src": "x"}, '
+        '"closecontact_dikarantina": 3.0, "closecontact_discarded": 1e3, "closecontact_meninggal": 12, '
         '"updated_at": "2021-01-06T10:00:00Z"}, 5]}}'
     )
     p = _payloads(spark, [(200, body)])
@@ -83,7 +84,11 @@ def test_record_typing_rules(spark, measures):
     assert r.meta_src == "x" and str(r.updated_at) == "2021-01-06 10:00:00"
     assert all(v is None for k, v in rows[1].asDict().items() if k != "payload_id")
     bad = sorted((q.measure, q.raw_value) for q in ingest.measure_quarantine(p, measures).collect())
-    assert bad == [("confirmation_meninggal", "-"), ("probable_diisolasi", "3.5"), ("probable_meninggal", "true")]
+    assert (r.closecontact_dikarantina, r.closecontact_discarded, r.closecontact_meninggal) == (None, None, 12)
+    assert bad == [
+        ("closecontact_dikarantina", "3"), ("closecontact_discarded", "1000"),
+        ("confirmation_meninggal", "-"), ("probable_diisolasi", "3.5"), ("probable_meninggal", "true"),
+    ]
 
 
 def test_latest_accepted_fetch_wins(spark, measures):
