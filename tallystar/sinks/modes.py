@@ -20,6 +20,7 @@ stopped run keep their unique names and are never reused.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
@@ -128,11 +129,17 @@ def stage_all(spark: SparkSession, writes: Sequence[TableWrite], max_parallel: i
     return staged
 
 
+# Swaps are short catalog operations; serialising them keeps two publishes
+# from threads of one application from interleaving a drop and a rename.
+_SWAP_LOCK = threading.Lock()
+
+
 def swap_all(spark: SparkSession, staged: Sequence[Staged]) -> None:
     """Swap staged tables in, then run the appends."""
-    for s in staged:
-        if s.staged_table is not None:
-            _swap(spark, s.write.table, s.staged_table, bool(s.write.partition_by))
+    with _SWAP_LOCK:
+        for s in staged:
+            if s.staged_table is not None:
+                _swap(spark, s.write.table, s.staged_table, bool(s.write.partition_by))
     for s in staged:
         if s.staged_table is None:
             _append(spark, s.write)
