@@ -43,8 +43,11 @@ def merge_into_staging(spark: SparkSession, table: str, new_rows: DataFrame) ->
     """Replace every (district, raw date) pair ``new_rows`` carries; keep all others.
 
     Only partitions of months present in ``new_rows`` are read and rewritten.
-    Returns the whole staging table read back, without the partition column.
+    A table that does not exist yet is created from ``new_rows``. Returns the
+    whole staging table read back, without the partition column.
     """
+    if not spark.catalog.tableExists(table):
+        return create_staging(spark, table, new_rows)
     current = spark.table(table)
     columns = [c for c in current.columns if c != PARTITION]
     typed = new_rows.select(*[F.col(f"`{c}`").cast(current.schema[c].dataType).alias(c) for c in columns])

@@ -160,3 +160,12 @@ def test_refresh_failing_mid_computation_leaves_tables(spark, sf0001):
     with pytest.raises(Exception):
         warehouse.refresh(spark, broken, catalog, "t_midfail")
     assert _rows(warehouse.manifest(spark, "t_midfail")) == before
+
+
+def test_merge_into_absent_staging_creates_it(spark, sf0001):
+    from tallystar.plans import staging as staging_table
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS t_merge_new")
+    rows = read_staging(spark, sf0001)
+    out = staging_table.merge_into_staging(spark, "t_merge_new.s", rows)
+    assert out.columns == rows.columns and out.count() == rows.count()
