@@ -24,7 +24,7 @@ from tallystar.operators.catalog import Measure
 from tallystar.operators.keys import with_dense_rank
 
 
-def _measure_columns(measures: Sequence[Measure]) -> tuple[list[tuple[int, str]], dict[str, str]]:
+def measure_columns(measures: Sequence[Measure]) -> tuple[list[tuple[int, str]], dict[str, str]]:
     """Distinct (id, column) pairs sorted by id, and one sum alias per column."""
     pairs = sorted({(m.id, m.status_detail) for m in measures})
     aliases: dict[str, str] = {}
@@ -39,7 +39,7 @@ def aggregate_measures(df: DataFrame, measures: Sequence[Measure], keys: Mapping
     Returns the key columns plus ``__sum<i>`` columns; :func:`unpivot_measures`
     turns it into the long form.
     """
-    _, aliases = _measure_columns(measures)
+    _, aliases = measure_columns(measures)
     projected = df.select(*[expr.alias(name) for name, expr in keys.items()], *[F.col(f"`{d}`") for d in aliases])
     sums = [F.sum(F.col(f"`{d}`")).alias(alias) for d, alias in aliases.items()]
     return projected.groupBy(*keys.keys()).agg(*sums)
@@ -47,7 +47,7 @@ def aggregate_measures(df: DataFrame, measures: Sequence[Measure], keys: Mapping
 
 def unpivot_measures(wide: DataFrame, measures: Sequence[Measure], key_names: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
     """Wide sums to long ``(key_names..., extra..., case_id, total)`` rows."""
-    pairs, aliases = _measure_columns(measures)
+    pairs, aliases = measure_columns(measures)
     values = [F.col(aliases[d]).cast("double").alias(str(i)) for i, d in pairs]
     ids = [*key_names, *extra]
     long = wide.unpivot(ids, values, "case_id", "total")
@@ -75,7 +75,7 @@ def rollup_with_ids(
     scanned once; this runs a job when called. Pass False when ``df`` is
     itself a small materialised table.
     """
-    pairs, _ = _measure_columns(measures)
+    pairs, _ = measure_columns(measures)
     k = len(pairs)
     position = {i: p for p, (i, _) in enumerate(pairs)}
     wide = aggregate_measures(df, measures, keys)

@@ -11,14 +11,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallystar.functions.dates import period, report_date
 from tallystar.operators.catalog import Measure
 from tallystar.operators.conform import conform
-from tallystar.operators.rollup import rollup_measures, rollup_with_ids
+from tallystar.operators.rollup import measure_columns, aggregate_measures, rollup_measures, rollup_with_ids
 
 
 @dataclass(frozen=True)
@@ -107,15 +107,24 @@ def status_group_monthly(staging: DataFrame, measures: Sequence[Measure]) -> Dat
     """Monthly province totals per measure group (status_name), summing its measures.
 
     A column listed under two ids of one group counts twice, like the facts
-    it summarises. NULL only when every summed value is NULL.
+    it summarises. NULL only when every summed value is NULL. Each group's
+    total is an expression over the one wide aggregate, so the plan has a
+    single shuffle and an Expand over the group names, no join.
     """
     keys = {"province_id": F.col("kode_prov"), "month": period("tanggal", "month")}
-    long = rollup_measures(staging, measures, keys)
-    groups = long.sparkSession.createDataFrame(
-        sorted({(m.id, m.status_name) for m in measures}), "case_id int, status_name string"
-    )
-    named = long.join(F.broadcast(groups), "case_id")
-    return named.groupBy("province_id", "month", "status_name").agg(F.sum("total").alias("total"))
+    wide = aggregate_measures(staging, measures, keys)
+    _, aliases = measure_columns(measures)
+    members: dict[str, list[str]] = {}
+    for m in sorted({(m.id, m.status_name, m.status_detail) for m in measures}):
+        members.setdefault(m[1], []).append(aliases[m[2]])
+
+    def group_total(columns: list[str]) -> Column:
+        present = F.greatest(*[F.col(c).isNotNull() for c in columns]) if len(columns) > 1 else F.col(columns[0]).isNotNull()
+        added = sum((F.coalesce(F.col(c), F.lit(0)) for c in columns[1:]), F.coalesce(F.col(columns[0]), F.lit(0)))
+        return F.when(present, added).cast("double")
+
+    values = [group_total(cols).alias(name) for name, cols in sorted(members.items())]
+    return wide.unpivot(["province_id", "month"], values, "status_name", "total")
 
 
 ALL_GRAIN_SCHEMA = T.StructType(
