@@ -174,6 +174,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     return hashed.join(named.select("print", "component_id"), "print").select("doc_id", "print", "component_id")
 
 
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs``, with all columns, of the smallest ``doc_id`` of each group; a null ``doc_id`` stays."""
+    copies = near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document, with its fingerprint in hexadecimal."""
     groups = near_duplicates(read_texts(spark, root))
