@@ -51,25 +51,25 @@ class Packer:
         while len(ids):
             if len(ids) >= self.capacity:
                 window = self._open()
-                taken = self.capacity
-            else:
-                fitting = [w for w in self.windows if w[0] >= len(ids)]
-                if fitting:
-                    window = min(fitting, key=lambda w: w[0])
-                elif len(self.windows) < self.open_windows:
-                    window = self._open()
-                    self.windows.append(window)
-                else:  # the fullest leaves, after a cut has filled it
-                    window = min(self.windows, key=lambda w: w[0])
-                taken = min(window[0], len(ids))
-                if not fitting and taken < LEAST_CUT:
-                    taken = 0
-            if taken:
-                self._place(window, doc_id, start, ids[:taken], doc_tokens)
-                start, ids = start + taken, ids[taken:]
-            if window[0] == 0 or not taken:
-                self.closed += window[1]
-                self.windows = [w for w in self.windows if w is not window]
+            elif fitting := [w for w in self.windows if w[0] >= len(ids)]:
+                window = min(fitting, key=lambda w: w[0])
+            elif len(self.windows) < self.open_windows:
+                window = self._open()
+                self.windows.append(window)
+            else:  # the fullest leaves, after a cut has filled it
+                window = min(self.windows, key=lambda w: w[0])
+                if window[0] < LEAST_CUT:
+                    self._close(window)
+                    continue
+            taken = min(window[0], len(ids))
+            self._place(window, doc_id, start, ids[:taken], doc_tokens)
+            start, ids = start + taken, ids[taken:]
+            if window[0] == 0:
+                self._close(window)
+
+    def _close(self, window: list) -> None:
+        self.closed += window[1]
+        self.windows = [w for w in self.windows if w is not window]
 
     def take_closed(self) -> list[tuple]:
         rows, self.closed = self.closed, []
