@@ -92,7 +92,7 @@ def revealing_terms(texts: DataFrame, near: DataFrame) -> DataFrame:
     beside = keep(beside.where(F.col("contexts") >= LEAST_CONTEXTS), "terms-beside-entities")
     entities = near.groupBy("entity").agg(F.count_distinct("doc_id", "version").alias("with_entity"))
     words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    terms = words.join(beside.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    terms = words.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     documents = F.lit(texts.count())
     information = F.log(documents / F.col("with_entity"))
     mutual = F.log(documents * F.col("both") / (F.col("with_entity") * F.col("with_term")))
