@@ -43,12 +43,15 @@ def group_equal_texts(docs: DataFrame) -> DataFrame:
     salt = F.when(F.col("hot").isNull(), 0).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
     salted = normal.join(F.broadcast(hot), F.xxhash64("normal") == F.col("hot"), "left").withColumn("salt", salt)
 
-    # A range of (text, salt) holds each such pair whole, so the window needs no other shuffle.
-    same = Window.partitionBy("normal", "salt").orderBy("doc_id")
+    # The splitters hold how a text begins and its hash, so that long texts are not sampled whole.
+    # A range holds all of a text with one salt, and the window needs no other shuffle.
+    begins = ("begin", "hash", "salt")
+    ranged = salted.withColumns({"begin": F.substring("normal", 1, 32), "hash": F.xxhash64("normal")}).repartitionByRange(*begins)
+    same = Window.partitionBy(*begins, "normal").orderBy("doc_id")
     whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_of_hot = F.col("hot").isNotNull() & (F.row_number().over(same) == 1)
     compared = keep(
-        salted.repartitionByRange("normal", "salt").select(
+        ranged.select(
             "doc_id",
             "hot",
             F.first("doc_id").over(whole).alias("part_keep"),
