@@ -135,16 +135,29 @@ def _certainty(seen: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _logistic_regression(matrix: np.ndarray, labels: np.ndarray, odds: float) -> np.ndarray:
-    """Newton's method with an L2 penalty on all weights but the last, the intercept."""
+    """Newton's method with an L2 penalty on all weights but the last, the intercept.
+
+    A step is halved until it lowers the loss, without which separable classes diverge.
+    """
     weights, penalty = np.zeros(matrix.shape[1]), np.full(matrix.shape[1], PENALTY)
     weights[-1], penalty[-1] = odds, 1e-6
-    for _ in range(25):
+
+    def loss(tried: np.ndarray) -> float:
+        sums = matrix @ tried
+        return float((np.logaddexp(0, sums) - labels * sums).sum() + (penalty * tried * tried).sum() / 2)
+
+    now = loss(weights)
+    for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(matrix @ weights, -30, 30)))
         slope = matrix.T @ (chance - labels) + penalty * weights
         curve = (matrix * (chance * (1 - chance)).astype(np.float32)[:, None]).T @ matrix + np.diag(penalty)
         step = np.linalg.solve(curve, slope)
-        weights -= step
-        if np.abs(step).max() < 1e-4:
+        while (after := loss(weights - step)) > now and np.abs(step).max() > 1e-6:
+            step /= 2
+        if after >= now:
+            break
+        weights, gained, now = weights - step, now - after, after
+        if gained < 1e-6 * now:
             break
     return weights
 
