@@ -15,14 +15,14 @@ from tallystar.sinks.modes import APPEND, RECREATE, RELOAD, REPLACE
 _JDBC_TYPES = {
     T.LongType(): "BIGINT",
     T.IntegerType(): "INTEGER",
-    T.StringType(): "VARCHAR(1024)",
-    T.DoubleType(): "DOUBLE PRECISION",
+    T.DoubleType(): "DOUBLE",
 }
 
 
 def column_types(schema: T.StructType) -> str:
-    """``createTableColumnTypes`` text for a declared schema."""
-    return ", ".join(f"{f.name} {_JDBC_TYPES.get(f.dataType, f.dataType.simpleString().upper())}" for f in schema.fields)
+    """``createTableColumnTypes`` text for a declared schema; the dialect chooses the type of text columns."""
+    typed = [f for f in schema.fields if f.dataType != T.StringType()]
+    return ", ".join(f"{f.name} {_JDBC_TYPES.get(f.dataType, f.dataType.simpleString().upper())}" for f in typed)
 
 
 def write_jdbc(

@@ -11,7 +11,7 @@ Modes:
 Every non-append write is first materialised into a new table named
 ``<target>__staged_<run>`` in the target's namespace. Only when every staged
 write of a :func:`publish` call has succeeded are the targets swapped in, by
-dropping each old table and renaming its staged table, which are catalog
+renaming each old table aside and its staged table in, which are catalog
 operations. A failure while computing or staging leaves all targets as they
 were. A stop during the swap phase can leave some targets new and some old;
 rerunning the same publish converges to the same tables. Staged tables of a
@@ -85,8 +85,18 @@ def _stage(spark: SparkSession, w: TableWrite, staged: str) -> None:
 
 
 def _swap(spark: SparkSession, target: str, staged: str, partitioned: bool = False) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {quote(target)}")
-    spark.sql(f"ALTER TABLE {quote(staged)} RENAME TO {quote(target)}")
+    """Move the old table aside, the staged one in, and drop the old one; put it back if the move fails."""
+    old = f"{target}__old_{uuid.uuid4().hex[:12]}" if spark.catalog.tableExists(target) else None
+    if old:
+        spark.sql(f"ALTER TABLE {quote(target)} RENAME TO {quote(old)}")
+    try:
+        spark.sql(f"ALTER TABLE {quote(staged)} RENAME TO {quote(target)}")
+    except Exception:
+        if old:
+            spark.sql(f"ALTER TABLE {quote(old)} RENAME TO {quote(target)}")
+        raise
+    if old:
+        spark.sql(f"DROP TABLE {quote(old)}")
     if partitioned:
         # A rename moves the partition folders; resync the catalog's
         # partition list with the folders now under the new name.

@@ -10,6 +10,8 @@ that landed table.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -24,21 +26,39 @@ RESPONSE_SCHEMA = "url string, status_code int, body string, fetched_at timestam
 BatchFetcher = Callable[[pd.DataFrame], pd.DataFrame]
 
 
-def http_get(url: str, timeout: float = 30.0) -> tuple[int | None, str | None]:
-    """GET one URL; HTTP errors keep their status and body, network errors give (None, None)."""
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as err:
-        body = err.read().decode("utf-8", errors="replace") if err.fp is not None else None
-        return err.code, body
-    except (urllib.error.URLError, TimeoutError, OSError):
-        return None, None
+# Status of a request that never got a response.
+NO_RESPONSE = 0
 
 
-def http_batch_fetcher(timeout: float = 30.0) -> BatchFetcher:
+def http_get(
+    url: str, timeout: float = 30.0, retries: int = 2, wait: float = 5.0, opener: Callable = urllib.request.urlopen
+) -> tuple[int, str | None]:
+    """GET one URL, again after ``wait`` seconds when the network or the server fails.
+
+    HTTP errors keep their status and body; a malformed URL, or one that never
+    answers, gives ``NO_RESPONSE`` and no body.
+    """
+    status, body = NO_RESPONSE, None
+    for attempt in range(retries + 1):
+        if attempt:
+            time.sleep(wait)
+        try:
+            with opener(url, timeout=timeout) as resp:
+                return resp.status, resp.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as err:
+            status, body = err.code, err.read().decode("utf-8", errors="replace") if err.fp is not None else None
+            if status < 500:
+                break
+        except (http.client.HTTPException, OSError):
+            status, body = NO_RESPONSE, None
+        except ValueError:
+            break
+    return status, body
+
+
+def http_batch_fetcher(timeout: float = 30.0, retries: int = 2, wait: float = 5.0) -> BatchFetcher:
     def fetch(requests: pd.DataFrame) -> pd.DataFrame:
-        results = [http_get(u, timeout) for u in requests["url"]]
+        results = [http_get(u, timeout, retries, wait) for u in requests["url"]]
         return pd.DataFrame({"status_code": [r[0] for r in results], "body": [r[1] for r in results]})
 
     return fetch
@@ -48,16 +68,14 @@ def fetch_payloads(requests: DataFrame, fetcher: BatchFetcher | None = None, num
     """One response row per request row: ``url, status_code, body, fetched_at``.
 
     ``requests`` needs a ``url`` column; other columns are passed to the
-    fetcher. ``fetched_at`` is the UTC time the task received the batch's
-    responses.
+    fetcher. Each request is fetched and handed on by itself, so ``fetched_at``
+    is the UTC time of its own response and few bodies are held at once.
     """
     fetch = fetcher or http_batch_fetcher()
     spread = requests.repartition(num_partitions) if num_partitions else requests
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if batch.empty:
-                continue
+        for batch in (whole.iloc[at : at + 1] for whole in batches for at in range(len(whole))):
             got = fetch(batch.reset_index(drop=True))
             now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             yield pd.DataFrame(
@@ -80,7 +98,8 @@ def land_payloads(spark: SparkSession, responses: DataFrame, table: str) -> Data
     """
     start = 0
     if spark.catalog.tableExists(table):
-        start = (spark.table(table).agg(F.max("payload_id")).first()[0] or -1) + 1
+        last = spark.table(table).agg(F.max("payload_id")).first()[0]
+        start = 0 if last is None else last + 1
     landed = responses.select(
         (F.lit(start) + F.monotonically_increasing_id()).alias("payload_id"), "url", "status_code", "fetched_at", "body"
     )

@@ -1,9 +1,13 @@
+import io
+from urllib.error import HTTPError
+
 import pandas as pd
 import pytest
+from pyspark.sql.types import DoubleType, StructType
 
 from tallystar.plans import facts
 from tallystar.sinks.jdbc import column_types
-from tallystar.sources.http import fetch_payloads, land_payloads
+from tallystar.sources.http import NO_RESPONSE, fetch_payloads, http_get, land_payloads
 from tallystar.sources.jdbc import read_province_daily_measure
 from tallystar.sources.tables import read_staging, read_table_stream
 
@@ -37,8 +41,36 @@ def test_table_stream_reads_single_file_tables(spark, sf0001):
 
 
 def test_jdbc_helpers_validate_names():
-    assert column_types(facts.PROVINCE_DAILY.schema) == (
-        "id BIGINT, province_id VARCHAR(1024), case_id INTEGER, date VARCHAR(1024), total DOUBLE PRECISION"
-    )
+    declared = column_types(facts.PROVINCE_DAILY.schema)
+    assert declared == "id BIGINT, case_id INTEGER, total DOUBLE"
+    assert StructType.fromDDL(declared)["total"].dataType == DoubleType()
     with pytest.raises(ValueError):
         read_province_daily_measure(None, "jdbc:none", "case_staging", "x; DROP TABLE y")
+
+
+def test_landing_one_url_again_returns_only_its_new_row(spark):
+    request = spark.createDataFrame([("http://feed.test/daily",)], "url string")
+    spark.sql("CREATE DATABASE IF NOT EXISTS t_again")
+    answer = lambda requests: pd.DataFrame({"status_code": [200], "body": ["{}"]})
+    landed = [land_payloads(spark, fetch_payloads(request, answer), "t_again.landed").collect() for _ in range(3)]
+    assert [len(rows) for rows in landed] == [1, 1, 1] and len({rows[0].payload_id for rows in landed}) == 3
+
+
+def test_requests_are_repeated_and_bad_urls_land_as_failures():
+    tries = []
+
+    def opener(url, timeout):
+        tries.append(url)
+        if url == "bad":
+            raise ValueError("unknown url type")
+        if url == "missing":
+            raise HTTPError(url, 404, "missing", None, io.BytesIO(b"gone"))
+        if len(tries) < 3:
+            raise HTTPError(url, 503, "busy", None, io.BytesIO(b"busy")) if len(tries) == 1 else ConnectionResetError()
+        answer = io.BytesIO(b"ok")
+        answer.status = 200
+        return answer
+
+    assert http_get("http://feed.test", wait=0, opener=opener) == (200, "ok") and len(tries) == 3
+    assert http_get("bad", wait=0, opener=opener) == (NO_RESPONSE, None) and len(tries) == 4
+    assert http_get("missing", wait=0, opener=opener) == (404, "gone") and len(tries) == 5
