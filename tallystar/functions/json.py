@@ -52,7 +52,16 @@ def field_text(rec: Column, path: str) -> Column:
     integral_double = text.rlike(r"^-?\d+\.0$") & (
         F.schema_of_variant(F.try_variant_get(rec, path, "variant")) != F.lit("STRING")
     )
-    return F.when(integral_double, F.regexp_replace(text, r"\.0$", "")).otherwise(text)
+    # Large doubles print with an exponent, such as 1.0E7.
+    number = text.try_cast("decimal(38,6)")
+    integral_exponent = text.rlike(r"^-?\d+\.\d+E\d+$") & (number == F.floor(number)) & (
+        F.schema_of_variant(F.try_variant_get(rec, path, "variant")) != F.lit("STRING")
+    )
+    return (
+        F.when(integral_double, F.regexp_replace(text, r"\.0$", ""))
+        .when(integral_exponent, number.cast("decimal(38,0)").cast("string"))
+        .otherwise(text)
+    )
 
 
 def integer_value(text: Column) -> Column:

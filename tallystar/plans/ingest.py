@@ -68,7 +68,12 @@ def _once(*cols: Column) -> Column:
 
 
 def classify(payloads: DataFrame) -> DataFrame:
-    """Payload columns plus ``outcome``, ``content`` (array of variant records) and ``records``."""
+    """Payload columns plus ``outcome``, ``content`` (array of variant records) and ``records``.
+
+    Sets ``spark.sql.variant.allowDuplicateKeys`` for the session: a record that
+    repeats a key is still JSON, and its last value counts.
+    """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Each parsing step is produced by a one-row generator: the optimizer cannot
     # push a filter or projection below a generator's output, so each body is
     # parsed once per row instead of once per expression that uses it.

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
+from tallystar.functions.json import field_text
 from tallystar.operators.catalog import resolve_measures, standard_catalog, STANDARD_CATALOG
 from tallystar.plans import ingest
 from tallystar.sources.tables import read_payloads
@@ -175,3 +176,16 @@ def test_staging_to_envelopes_to_staging_round_trip(spark, odd, measures):
     back = ingest.stage_records(envelopes, measures).drop("payload_id")
     assert back.count() == staging.count()
     assert back.exceptAll(staging).count() == 0 and staging.exceptAll(back).count() == 0
+
+
+def test_repeated_keys_and_exponents_are_ordinary_json(spark):
+    # A made-up record that repeats a key and writes whole numbers with exponents.
+    body = '{"data": {"content": [{"tanggal": "x", "tanggal": "2020-03-01", "kode_prov": 1e7, "kode_kab": 1e20, "nama_kab": "1.0E7"}]}}'
+    payloads = spark.createDataFrame([(1, "u", 200, body)], "payload_id long, url string, status_code int, body string").selectExpr(
+        "payload_id", "url", "status_code", "timestamp_ntz'2020-03-02 00:00:00' AS fetched_at", "body"
+    )
+    parsed = ingest.classify(payloads).first()
+    assert parsed.outcome == "accepted"
+    text = lambda name: field_text(F.col("content")[0], f"$.{name}")
+    row = ingest.classify(payloads).select(text("kode_prov").alias("a"), text("kode_kab").alias("b"), text("nama_kab").alias("c")).first()
+    assert tuple(row) == ("10000000", "100000000000000000000", "1.0E7")
