@@ -37,9 +37,6 @@ STANDARD_CATALOG = [
     (11, "suspect", "suspect_meninggal"),
 ]
 
-# Each measure becomes a column expression, so a catalog past this size is an error.
-MAX_CATALOG_ROWS = 10_000
-
 
 class CatalogError(ValueError):
     """The catalog cannot drive a rollup: empty, unknown column or id conflict."""
@@ -86,14 +83,7 @@ def resolve_measures(catalog: DataFrame, staging_columns: list[str]) -> list[Mea
     Raises :class:`CatalogError` when the catalog is empty, names a column the
     staging table lacks, or gives one id two different columns.
     """
-    rows = (
-        catalog.select("id", "status_name", "status_detail")
-        .distinct()
-        .limit(MAX_CATALOG_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise CatalogError(f"catalog has more than {MAX_CATALOG_ROWS} distinct rows")
+    rows = catalog.select("id", "status_name", "status_detail").distinct().collect()
     if not rows:
         raise CatalogError("the measure catalog is empty")
     known = set(staging_columns)
@@ -117,5 +107,5 @@ def catalog_measures(catalog: DataFrame) -> list[Measure]:
     Used where the catalog defines the staging columns rather than being
     checked against an existing staging table, as when typing feed records.
     """
-    details = [r.status_detail for r in catalog.select("status_detail").distinct().limit(MAX_CATALOG_ROWS + 1).collect()]
+    details = [r.status_detail for r in catalog.select("status_detail").distinct().collect()]
     return resolve_measures(catalog, [d for d in details if d is not None])

@@ -150,14 +150,14 @@ def period_buckets(staging: DataFrame) -> DataFrame:
     )
 
 
-def approx_reporting_districts(staging: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reporting districts per province and month.
+def approx_reporting_districts(staging: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct reporting districts per province and month.
 
     Sketches merge map-side, so the cost stays one small shuffle whatever the
-    number of rows per district.
+    number of rows per district. Small groups are counted nearly exactly.
     """
     return staging.groupBy(F.col("kode_prov").alias("province_id"), month_bucket("tanggal").alias("month")).agg(
-        F.approx_count_distinct("kode_kab", rsd).cast("double").alias("districts")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("kode_kab", log2_buckets)), F.lit(0)).cast("double").alias("districts")
     )
 
 
@@ -187,11 +187,10 @@ def province_monthly_named(staging: DataFrame, catalog: DataFrame, measures: Seq
     fact = build_fact(staging, measures, PROVINCE_MONTHLY)
     provinces = dim_province(staging)
     named = null_safe_join(fact, provinces, ["province_id"])
-    # dim_case is a copy of the catalog, whose size resolve_measures bounds.
     cases = dim_case(catalog).select(
         F.col("id").cast("string").alias("__cid"), "status_name", "status_detail"
     )
-    out = named.join(F.broadcast(cases), F.col("case_id").cast("string").eqNullSafe(F.col("__cid")))
+    out = named.join(cases, F.col("case_id").cast("string").eqNullSafe(F.col("__cid")))
     return out.select(
         "id", "province_id", "province_name", "case_id", "status_name", "status_detail", "month", "total"
     )

@@ -24,10 +24,6 @@ from tallystar.sinks.modes import REPLACE, quote, write_table
 
 PARTITION = "report_month"
 
-# Distinct months a feed touches are collected to prune partitions; a feed
-# spanning more than this many months is merged by a full rewrite instead.
-MAX_PRUNED_MONTHS = 10_000
-
 
 def with_partition(rows: DataFrame) -> DataFrame:
     return rows.withColumn(PARTITION, month_bucket("tanggal"))
@@ -53,15 +49,13 @@ def merge_into_staging(spark: SparkSession, table: str, new_rows: DataFrame) ->
     typed = new_rows.select(*[F.col(f"`{c}`").cast(current.schema[c].dataType).alias(c) for c in columns])
     # The new rows are used twice (months touched, then the merge): compute them once.
     incoming = materialize(with_partition(typed), "staging_incoming")
-    months = [r[0] for r in incoming.select(PARTITION).distinct().limit(MAX_PRUNED_MONTHS + 1).collect()]
-    if len(months) > MAX_PRUNED_MONTHS:
-        touched = current
-    else:
-        known = [m for m in months if m is not None]
-        cond = F.col(PARTITION).isin(known) if known else F.lit(False)
-        if any(m is None for m in months):
-            cond = cond | F.col(PARTITION).isNull()
-        touched = current.where(cond)
+    # Month buckets have four-digit years, so the calendar bounds this list.
+    months = [r[0] for r in incoming.select(PARTITION).distinct().collect()]
+    known = [m for m in months if m is not None]
+    cond = F.col(PARTITION).isin(known) if known else F.lit(False)
+    if any(m is None for m in months):
+        cond = cond | F.col(PARTITION).isNull()
+    touched = current.where(cond)
     merged = upsert_staging(touched.drop(PARTITION), incoming.drop(PARTITION))
     rewritten = materialize(with_partition(merged), "staging_merge")
     key = "spark.sql.sources.partitionOverwriteMode"
