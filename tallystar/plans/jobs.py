@@ -217,14 +217,17 @@ def feed_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_to_warehouse(spark, _payloads(spark, root), read_catalog(spark, root), db, fail_on_rejects=False)
 
 
-def staging_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the feed's records into staging, replacing the district-days it carries."""
+def staging_upsert(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Merge the feed's records into ``staging_history``, replacing the district-days it carries.
+
+    The folder's staging snapshot seeds the table when it is absent; later runs
+    keep what earlier ones merged.
+    """
     catalog = read_catalog(spark, root)
     new = ingest.stage_records(_payloads(spark, root), catalog_measures(catalog)).drop("payload_id")
-    db = ensure_database(spark, DEFAULT_DATABASE)
-    table = f"{db}.staging_history"
-    # The folder's staging snapshot is the existing table the feed merges into.
-    staging.create_staging(spark, table, read_staging(spark, root))
+    table = f"{ensure_database(spark, database)}.staging_history"
+    if not spark.catalog.tableExists(table):
+        staging.create_staging(spark, table, read_staging(spark, root))
     return staging.merge_into_staging(spark, table, new)
 
 

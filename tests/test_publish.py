@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
 from tallystar.operators.catalog import CatalogError
-from tallystar.plans import feed, facts, ingest, warehouse
+from tallystar.plans import feed, facts, ingest, jobs, staging, warehouse
 from tallystar.plans.warehouse import EmptySnapshotError
 from tallystar.sinks.modes import APPEND, RECREATE, RELOAD, REPLACE, write_table
 from tallystar.sources.tables import read_catalog, read_payloads, read_staging
@@ -169,3 +169,10 @@ def test_merge_into_absent_staging_creates_it(spark, sf0001):
     rows = read_staging(spark, sf0001)
     out = staging_table.merge_into_staging(spark, "t_merge_new.s", rows)
     assert out.columns == rows.columns and out.count() == rows.count()
+
+
+def test_merged_rows_survive_the_next_run(spark, odd):
+    jobs.staging_upsert(spark, odd, "t_history")
+    extra = spark.table("t_history.staging_history").limit(1).drop("report_month").withColumns({"tanggal": F.lit("2019-12-31"), "kode_kab": F.lit("000001")})
+    staging.merge_into_staging(spark, "t_history.staging_history", extra)
+    assert jobs.staging_upsert(spark, odd, "t_history").where("kode_kab = '000001'").count() == 1
