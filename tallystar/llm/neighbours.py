@@ -127,6 +127,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = NEAREST)
     forest = fit_forest(sample, total)
     visits = leaves_to_search(forest, sample, nearest)
     blocks = total // (BLOCK_ROWS << forest.depth) + 1
+    homes = forest.leaves(sample)
     query_blocks = total_asked * visits // (BLOCK_ROWS * TREES << forest.depth) + 1
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,19 +139,23 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = NEAREST)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, 100) for b in batches for at in range(0, len(b), 100)):
-            buckets, own = [], []
+            buckets, own, floors = [], [], []
             for n, vector in enumerate(unit(matrix(batch["embedding"]))):
                 found = [leaf * TREES + tree for (tree, leaf), _ in zip(forest.search(vector), range(visits))]
                 buckets += found
                 own += [n] * len(found)
-            yield pa.record_batch([pa.array(buckets, pa.int64()), batch["asked_as"].take(pa.array(own, pa.int64())), batch["embedding"].take(pa.array(own, pa.int64()))], names=["bucket", "asked_as", "embedding"])
+                # Vectors of the sample that the query will meet: what is further than enough of them is no result.
+                met = np.isin(homes * TREES + np.arange(TREES), found).any(axis=1)
+                nearness = sample[met] @ vector
+                floors += [np.partition(nearness, -nearest - 1)[-nearest - 1] - 1e-9 if len(nearness) > nearest else -2.0] * len(found)
+            yield pa.record_batch([pa.array(buckets, pa.int64()), batch["asked_as"].take(pa.array(own, pa.int64())), batch["embedding"].take(pa.array(own, pa.int64())), pa.array(floors, pa.float64())], names=["bucket", "asked_as", "embedding", "floor"])
 
     def compare(leaf: pa.Table, visitors: pa.Table) -> pa.Table:
         if not len(leaf) or not len(visitors):
             return pa.table({"asked_as": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int64())), "score": pa.array([], pa.float64())})
         inside, outside = unit(matrix(leaf["embedding"])), unit(matrix(visitors["embedding"]))
         first_ids = np.array([ids[0] for ids in leaf["ids"].to_pylist()])
-        found, own, scores = [], [], []
+        floors, found, own, scores = visitors["floor"].to_numpy(), [], [], []
         for n, vector in enumerate(outside):
             nearness = inside @ vector
             close = np.arange(len(inside))
@@ -158,6 +163,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = NEAREST)
                 close = np.flatnonzero(nearness >= np.partition(nearness, -nearest - 1)[-nearest - 1] - 1e-9)
             exact = (inside[close] * vector).sum(axis=1)
             best = np.lexsort((first_ids[close], -exact))[: nearest + 1]
+            best = best[exact[best] >= floors[n]]
             found += close[best].tolist()
             own += [n] * len(best)
             scores += exact[best].tolist()
@@ -167,7 +173,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, nearest: int = NEAREST)
     one_block = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
     leaves = distinct.mapInArrow(place, "bucket long, ids array<long>, embedding array<double>")
     leaves = leaves.withColumn("block", one_block("embedding", blocks)).withColumn("query_block", any_block(query_blocks))
-    visitors = searched.mapInArrow(visit, "bucket long, asked_as long, embedding array<double>")
+    visitors = searched.mapInArrow(visit, "bucket long, asked_as long, embedding array<double>, floor double")
     visitors = visitors.withColumn("query_block", one_block("asked_as", query_blocks)).withColumn("block", any_block(blocks))
     together = ("bucket", "block", "query_block")
     met = leaves.groupBy(*together).cogroup(visitors.groupBy(*together)).applyInArrow(compare, "asked_as long, ids array<long>, score double")
