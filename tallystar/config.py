@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -14,10 +15,10 @@ FEED_DATABASE = "covid_feed"
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """Shared folder for run outputs, derived from the session's checkpoint dir.
+    """Shared folder for what one run needs only while it lasts, derived from the session's checkpoint dir.
 
     On a cluster ``spark.checkpoint.dir`` must name shared storage; jobs write
-    their published tables, stream checkpoints and lineage cuts below it. A
+    their snapshots and lineage cuts below it. A
     local session without the setting gets a fresh temporary folder, since
     every executor of a local session shares the one machine.
     """
@@ -46,16 +47,27 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 def ensure_database(spark: SparkSession, name: str = DEFAULT_DATABASE) -> str:
     """Create the target namespace if absent and return its name.
 
-    A namespace created here gets a fresh location below the scratch root, so a
-    new session never collides with table folders left by an earlier one.
+    Its tables lie in a new folder below ``spark.sql.warehouse.dir``, apart from
+    the scratch folders, which may expire. A session whose catalog forgets its
+    tables so never meets the folders of an earlier one.
     """
     if not spark.catalog.databaseExists(name):
-        location = run_folder(spark, f"warehouse/{name}")
+        location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name}-{uuid.uuid4().hex}.db"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def state_folder(spark: SparkSession, database: str, job: str, root: str) -> str:
+    """Where a streaming job over the inputs below ``root`` keeps its state: the same folder on every run.
+
+    It lies beside the tables of ``database`` and lasts as long as they do.
+    """
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    location = spark.catalog.getDatabase(ensure_database(spark, database)).locationUri.rstrip("/")
+    return f"{location}/_streams/{job}/{source}"
+
+
+def materialize(df: DataFrame, purpose: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` once as Parquet in a new folder below the scratch root and read it back.
 
     Cuts lineage like a reliable checkpoint, but the copy is columnar and
@@ -65,5 +77,5 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, f"snapshots/{purpose}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    return spark.read.schema(df.schema).parquet(path)

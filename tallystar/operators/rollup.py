@@ -75,17 +75,44 @@ def rollup_with_ids(
     scanned once; this runs a job when called. Pass False when ``df`` is
     itself a small materialised table.
     """
-    pairs, _ = measure_columns(measures)
-    k = len(pairs)
-    position = {i: p for p, (i, _) in enumerate(pairs)}
     wide = aggregate_measures(df, measures, keys)
     if materialize:
         wide = materialize_table(wide, "rollup")
-    ranked = with_dense_rank(wide, list(keys), "__group")
-    long = unpivot_measures(ranked, measures, list(keys), ["__group"])
+    return number_groups(wide, measures, list(keys), id_name)
+
+
+def number_groups(wide: DataFrame, measures: Sequence[Measure], keys: Sequence[str], id_name: str = "id") -> DataFrame:
+    """The long rows of a wide aggregate, with the ids that :func:`rollup_with_ids` describes."""
+    pairs, _ = measure_columns(measures)
+    k = len(pairs)
+    position = {i: p for p, (i, _) in enumerate(pairs)}
+    ranked = with_dense_rank(wide, keys, "__group")
+    long = unpivot_measures(ranked, measures, keys, ["__group"])
     measure_rank = F.element_at(
         F.create_map(*[x for i, p in position.items() for x in (F.lit(i), F.lit(p))]),
         F.col("case_id"),
     )
     with_id = long.withColumn(id_name, F.col("__group") * F.lit(k) + measure_rank + F.lit(1))
     return with_id.drop("__group")
+
+
+def aggregate_groupings(
+    df: DataFrame, measures: Sequence[Measure], keys: Mapping[str, Column], groupings: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Several wide aggregates from one scan and one shuffle.
+
+    ``groupings`` names each aggregate and lists its keys. Every row carries
+    that name in ``grouping``, NULL in the keys that are not its own, and the
+    ``__sum<i>`` columns. Rows combine map-side within each grouping.
+    """
+    _, aliases = measure_columns(measures)
+    projected = df.select(*[expr.alias(name) for name, expr in keys.items()], *[F.col(f"`{d}`").alias(a) for d, a in aliases.items()])
+    sets = [[F.col(k) for k in grouped] for grouped in groupings.values()]
+    sums = [F.sum(a).alias(a) for a in aliases.values()]
+    wide = projected.groupingSets(sets, *[F.col(k) for k in keys]).agg(F.grouping_id().alias("__set"), *sums)
+    # The grouping id has a bit for each key, the last key's lowest, set where the key is left out.
+    name = F.lit(None).cast("string")
+    for grouping, grouped in groupings.items():
+        left_out = sum(1 << place for place, k in enumerate(reversed(list(keys))) if k not in grouped)
+        name = F.when(F.col("__set") == left_out, grouping).otherwise(name)
+    return wide.select(name.alias("grouping"), *keys, *aliases.values())

@@ -15,10 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystar.functions.dates import period, report_date
+from tallystar.functions.dates import GRAINS, period, report_date
 from tallystar.operators.catalog import Measure
 from tallystar.operators.conform import conform
-from tallystar.operators.rollup import measure_columns, aggregate_measures, rollup_measures, rollup_with_ids
+from tallystar.operators.rollup import (
+    aggregate_groupings,
+    aggregate_measures,
+    measure_columns,
+    number_groups,
+    rollup_measures,
+    rollup_with_ids,
+    unpivot_measures,
+)
 
 
 @dataclass(frozen=True)
@@ -59,17 +67,13 @@ WAREHOUSE_FACTS = (PROVINCE_DAILY, PROVINCE_MONTHLY, PROVINCE_YEARLY, DISTRICT_M
 FACTS = {f.name: f for f in (*WAREHOUSE_FACTS, DISTRICT_DAILY)}
 
 
-def build_fact(staging: DataFrame, measures: Sequence[Measure], spec: FactSpec, materialize: bool = True) -> DataFrame:
-    """One fact in its declared column order and types.
-
-    ``materialize`` checkpoints the grouped sums so staging is scanned once
-    (see :func:`rollup_with_ids`); pass False for an already small input.
-    """
+def build_fact(staging: DataFrame, measures: Sequence[Measure], spec: FactSpec) -> DataFrame:
+    """One fact in its declared column order and types."""
     keys = {
         spec.geo_name: F.col(spec.geo_source).cast("string"),
         spec.period_name: period(F.col("tanggal").cast("string"), spec.grain),
     }
-    long = rollup_with_ids(staging, measures, keys, materialize=materialize)
+    long = rollup_with_ids(staging, measures, keys)
     return conform(long, spec.schema)
 
 
@@ -138,50 +142,36 @@ ALL_GRAIN_SCHEMA = T.StructType(
 )
 
 
+def grouping_keys() -> dict[str, Column]:
+    """Every key of the warehouse tables: codes and names of staging, and the period at each grain."""
+    codes = {name: F.col(name).cast("string") for name in ("kode_prov", "nama_prov", "kode_kab", "nama_kab")}
+    return codes | {grain: period(F.col("tanggal").cast("string"), grain) for grain in GRAINS}
+
+
 def all_grain_rollup(staging: DataFrame, measures: Sequence[Measure], specs: Sequence[FactSpec] = WAREHOUSE_FACTS) -> DataFrame:
-    """All facts from one pass over staging, tagged by grain, without ids.
+    """All facts from one pass over staging, tagged by grain, without ids."""
+    groupings = {spec.name: (spec.geo_source, spec.grain) for spec in specs}
+    used = {name: key for name, key in grouping_keys().items() if any(name in keys for keys in groupings.values())}
+    wide = aggregate_groupings(staging, measures, used, groupings)
+    # A row has one geography and one period; its other keys are NULL.
+    first = lambda names: F.coalesce(F.lit(None).cast("string"), *names)
+    keys = {
+        "grain": F.col("grouping"),
+        "geo_id": first([name for name in used if name not in GRAINS]),
+        "period": first([name for name in used if name in GRAINS]),
+    }
+    sums = measure_columns(measures)[1].values()
+    tagged = wide.select(*[key.alias(name) for name, key in keys.items()], *sums)
+    return conform(unpivot_measures(tagged, measures, list(keys)), ALL_GRAIN_SCHEMA)
 
-    Staging is aggregated once at (province, district, raw date), which folds
-    sub-district rows and repeats map-side. Month and year are derived from
-    the raw date of that much smaller table, and one grouping-sets aggregate
-    (a single Expand and shuffle) produces every grain from it.
-    """
-    pairs = sorted({(m.id, m.status_detail) for m in measures})
-    details = sorted({d for _, d in pairs})
-    alias = {d: f"__s{i}" for i, d in enumerate(details)}
-    base = staging.groupBy(
-        F.col("kode_prov").alias("p"), F.col("kode_kab").alias("k"), F.col("tanggal").alias("t")
-    ).agg(*[F.sum(F.col(f"`{d}`")).alias(alias[d]) for d in details])
-    base = base.withColumn("m", period("t", "month")).withColumn("y", period("t", "year"))
-    columns = ["p", "k", "t", "m", "y"]
-    geo = {"kode_prov": "p", "kode_kab": "k"}
-    per = {"date": "t", "month": "m", "year": "y"}
-    sets = [[geo[s.geo_source], per[s.grain]] for s in specs]
-
-    def gid(grouped: list[str]) -> int:
-        return sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in grouped)
-
-    agg = base.groupingSets([[F.col(c) for c in g] for g in sets], *columns).agg(
-        *[F.sum(alias[d]).alias(alias[d]) for d in details], F.grouping_id().alias("__gid")
-    )
-    grain = F.lit(None).cast("string")
-    geo_id = F.lit(None).cast("string")
-    period_text = F.lit(None).cast("string")
-    for spec, g in zip(specs, sets):
-        hit = F.col("__gid") == gid(g)
-        grain = F.when(hit, F.lit(spec.name)).otherwise(grain)
-        geo_id = F.when(hit, F.col(g[0])).otherwise(geo_id)
-        period_text = F.when(hit, F.col(g[1])).otherwise(period_text)
-    tagged = agg.select(
-        grain.alias("grain"), geo_id.alias("geo_id"), period_text.alias("period"), *[alias[d] for d in details]
-    )
-    long = tagged.unpivot(
-        ["grain", "geo_id", "period"],
-        [F.col(alias[d]).cast("double").alias(str(i)) for i, d in pairs],
-        "case_id",
-        "total",
+
+def fact_from_groupings(groupings: DataFrame, measures: Sequence[Measure], spec: FactSpec) -> DataFrame:
+    """One fact from an aggregate that holds it under its name."""
+    sums = measure_columns(measures)[1].values()
+    wide = groupings.where(F.col("grouping") == spec.name).select(
+        F.col(spec.geo_source).alias(spec.geo_name), F.col(spec.grain).alias(spec.period_name), *sums
     )
-    return conform(long, ALL_GRAIN_SCHEMA)
+    return conform(number_groups(wide, measures, [spec.geo_name, spec.period_name]), spec.schema)
 
 
 # DuckDB statements of the facts over views ``case_staging`` and

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.config import DEFAULT_DATABASE, FEED_DATABASE, ensure_database, run_folder
+from tallystar.config import DEFAULT_DATABASE, FEED_DATABASE, ensure_database, state_folder
 from tallystar.operators.catalog import catalog_measures, check_catalog, resolve_measures
 from tallystar.operators.dimensions import dim_case as _dim_case
 from tallystar.operators.dimensions import dim_district as _dim_district
@@ -235,7 +235,7 @@ def stream_province_daily(spark: SparkSession, root: str) -> DataFrame:
     """Province daily totals kept up to date by a stream over staging."""
     staging, _, measures = _inputs(spark, root)
     stream = read_table_stream(spark, root, STAGING)
-    out = rollups.run_rollup(spark, stream, measures, rollups.province_daily_keys(), run_folder(spark, "streams/province_daily"))
+    out = rollups.run_rollup(spark, stream, measures, rollups.province_daily_keys(), state_folder(spark, DEFAULT_DATABASE, "province_daily", root))
     return out.select("province_id", "case_id", "date", "total")
 
 
@@ -243,7 +243,7 @@ def stream_district_monthly(spark: SparkSession, root: str) -> DataFrame:
     """District monthly totals kept up to date by a stream over staging."""
     staging, _, measures = _inputs(spark, root)
     stream = read_table_stream(spark, root, STAGING)
-    out = rollups.run_rollup(spark, stream, measures, rollups.district_monthly_keys(), run_folder(spark, "streams/district_monthly"))
+    out = rollups.run_rollup(spark, stream, measures, rollups.district_monthly_keys(), state_folder(spark, DEFAULT_DATABASE, "district_monthly", root))
     return out.select("district_id", "case_id", "month", "total")
 
 
@@ -251,7 +251,7 @@ def stream_stage_feed(spark: SparkSession, root: str) -> DataFrame:
     """Staging kept up to date by a stream over the landed payloads."""
     measures = catalog_measures(read_catalog(spark, root))
     stream = read_table_stream(spark, root, PAYLOADS)
-    paths = stream_feed.FeedStreamPaths(run_folder(spark, "streams/stage_feed"))
+    paths = stream_feed.FeedStreamPaths(state_folder(spark, FEED_DATABASE, "stage_feed", root))
     return stream_feed.run_feed_stream(spark, stream, measures, paths)
 
 

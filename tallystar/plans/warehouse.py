@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 
 from tallystar.config import materialize as write_snapshot
 from tallystar.operators.catalog import CatalogError, Measure, resolve_measures
-from tallystar.operators.dimensions import dim_case, dim_district, dim_province
-from tallystar.plans.facts import WAREHOUSE_FACTS, build_fact
+from tallystar.operators.dimensions import DISTRICT_MAPPING, PROVINCE_MAPPING, dim_case, dim_district, dim_province
+from tallystar.operators.rollup import aggregate_groupings
+from tallystar.plans.facts import WAREHOUSE_FACTS, fact_from_groupings, grouping_keys
 from tallystar.sinks.modes import RECREATE, RELOAD, TableWrite, publish
 
 DIMENSIONS = ("dim_province", "dim_district", "dim_case")
@@ -37,38 +38,11 @@ class EmptySnapshotError(ValueError):
     """Staging holds no rows; publishing it would empty the warehouse."""
 
 
-# Staging columns every warehouse table is derived from, besides the measures.
-SNAPSHOT_KEYS = ("kode_prov", "nama_prov", "kode_kab", "nama_kab", "tanggal")
-
-
-def snapshot_aggregate(staging: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    """Staging summed at (province, district, names, raw date): the shared snapshot.
-
-    Every warehouse table is a function of this aggregate: dimensions are its
-    distinct key tuples and each fact re-aggregates its sums (a sum of partial
-    sums is the sum; NULL stays NULL only when every value is NULL). It is
-    far smaller than staging, since sub-district rows and repeats collapse.
-    """
-    details = sorted({m.status_detail for m in measures})
-    return staging.groupBy(*SNAPSHOT_KEYS).agg(*[F.sum(F.col(f"`{d}`")).alias(d) for d in details])
-
-
-def build_tables(
-    staging: DataFrame, catalog: DataFrame, measures: Sequence[Measure], materialize: bool = True
-) -> dict[str, DataFrame]:
-    """The eight warehouse tables as DataFrames, keyed by table name.
-
-    ``materialize=False`` when ``staging`` is already a small materialised
-    snapshot, so the facts read it directly.
-    """
-    tables = {
-        "dim_province": dim_province(staging),
-        "dim_district": dim_district(staging),
-        "dim_case": dim_case(catalog),
-    }
-    for spec in WAREHOUSE_FACTS:
-        tables[spec.name] = build_fact(staging, measures, spec, materialize=materialize)
-    return tables
+def warehouse_groupings(staging: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """The sums of all five facts and the key tuples of two dimensions, from one aggregate of staging."""
+    groupings = {spec.name: (spec.geo_source, spec.grain) for spec in WAREHOUSE_FACTS}
+    groupings |= {"dim_province": tuple(PROVINCE_MAPPING), "dim_district": tuple(DISTRICT_MAPPING)}
+    return aggregate_groupings(staging, measures, grouping_keys(), groupings)
 
 
 def warehouse_writes(
@@ -82,19 +56,19 @@ def warehouse_writes(
     measures = resolve_measures(catalog, staging.columns)
     # The aggregate and the catalog are written once to the shared scratch
     # folder: all eight tables see the same snapshot even if staging changes
-    # while they are written, and staging is scanned once.
-    snapshot = write_snapshot(snapshot_aggregate(staging, measures), "warehouse_snapshot")
+    # while they are written. Each table reads only its own part of it.
+    snapshot = write_snapshot(warehouse_groupings(staging, measures), "warehouse_snapshot", partition_by=("grouping",))
     if not allow_empty and snapshot.isEmpty():
         raise EmptySnapshotError("staging snapshot is empty; refusing to publish it")
-    frozen_catalog = write_snapshot(dim_case(catalog), "warehouse_catalog")
-    tables = build_tables(snapshot, frozen_catalog, measures, materialize=False)
-    writes = []
-    for name, df in tables.items():
-        if name in DIMENSIONS:
-            writes.append(TableWrite(df, f"{database}.{name}", RELOAD))
-        else:
-            spec = next(s for s in WAREHOUSE_FACTS if s.name == name)
-            writes.append(TableWrite(df, f"{database}.{name}", RECREATE, spec.schema))
+    part = lambda name: snapshot.where(F.col("grouping") == name)
+    dimensions = {
+        "dim_province": dim_province(part("dim_province")),
+        "dim_district": dim_district(part("dim_district")),
+        "dim_case": write_snapshot(dim_case(catalog), "warehouse_catalog"),
+    }
+    writes = [TableWrite(df, f"{database}.{name}", RELOAD) for name, df in dimensions.items()]
+    for spec in WAREHOUSE_FACTS:
+        writes.append(TableWrite(fact_from_groupings(snapshot, measures, spec), f"{database}.{spec.name}", RECREATE, spec.schema))
     return writes
 
 
@@ -123,7 +97,7 @@ def manifest(spark: SparkSession, database: str, tables: Sequence[str] = TABLES)
     return out
 
 
-__all__ = ["CatalogError", "EmptySnapshotError", "build_tables", "manifest", "refresh", "snapshot_aggregate", "warehouse_writes"]
+__all__ = ["CatalogError", "EmptySnapshotError", "manifest", "refresh", "warehouse_groupings", "warehouse_writes"]
 
 
 def _manifest_sql() -> str:

@@ -10,10 +10,11 @@ def test_scratch_root_follows_the_session_checkpoint_dir(spark):
     assert a != b and a.startswith(root)
 
 
-def test_ensure_database_creates_once_below_scratch(spark):
+def test_ensure_database_creates_once_in_the_warehouse(spark):
     name = ensure_database(spark, "t_config_db")
     location = spark.sql(f"DESCRIBE DATABASE {name}").where("info_name = 'Location'").first().info_value
-    assert scratch_root(spark).removeprefix("file:") in location
+    assert location.removeprefix("file:").startswith(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:"))
+    assert scratch_root(spark).removeprefix("file:") not in location
     assert ensure_database(spark, "t_config_db") == name
 
 
