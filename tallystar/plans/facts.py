@@ -11,11 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystar.functions.dates import GRAINS, period, report_date
+from tallystar.functions.dates import DATE_FORMATS, GRAINS, period, report_date
 from tallystar.operators.catalog import Measure
 from tallystar.operators.conform import conform
 from tallystar.operators.rollup import (
@@ -142,27 +142,46 @@ ALL_GRAIN_SCHEMA = T.StructType(
 )
 
 
-def grouping_keys() -> dict[str, Column]:
+def grouping_keys(formats: Sequence[str] = ()) -> dict[str, Column]:
     """Every key of the warehouse tables: codes and names of staging, and the period at each grain."""
     codes = {name: F.col(name).cast("string") for name in ("kode_prov", "nama_prov", "kode_kab", "nama_kab")}
-    return codes | {grain: period(F.col("tanggal").cast("string"), grain) for grain in GRAINS}
+    return codes | {grain: period(F.col("tanggal").cast("string"), grain, formats) for grain in GRAINS}
 
 
-def all_grain_rollup(staging: DataFrame, measures: Sequence[Measure], specs: Sequence[FactSpec] = WAREHOUSE_FACTS) -> DataFrame:
-    """All facts from one pass over staging, tagged by grain, without ids."""
+def _all_grains(staging: DataFrame, measures: Sequence[Measure], specs: Sequence[FactSpec], formats: Sequence[str] = ()) -> DataFrame:
+    """The sums of all facts from one pass over staging, keyed by ``ALL_GRAIN_KEYS``."""
     groupings = {spec.name: (spec.geo_source, spec.grain) for spec in specs}
-    used = {name: key for name, key in grouping_keys().items() if any(name in keys for keys in groupings.values())}
+    used = {name: key for name, key in grouping_keys(formats).items() if any(name in keys for keys in groupings.values())}
     wide = aggregate_groupings(staging, measures, used, groupings)
     # A row has one geography and one period; its other keys are NULL.
     first = lambda names: F.coalesce(F.lit(None).cast("string"), *names)
-    keys = {
-        "grain": F.col("grouping"),
-        "geo_id": first([name for name in used if name not in GRAINS]),
-        "period": first([name for name in used if name in GRAINS]),
-    }
-    sums = measure_columns(measures)[1].values()
-    tagged = wide.select(*[key.alias(name) for name, key in keys.items()], *sums)
-    return conform(unpivot_measures(tagged, measures, list(keys)), ALL_GRAIN_SCHEMA)
+    geo_id, when = first([name for name in used if name not in GRAINS]), first([name for name in used if name in GRAINS])
+    return wide.select(F.col("grouping").alias("grain"), geo_id.alias("geo_id"), when.alias("period"), *measure_columns(measures)[1].values())
+
+
+ALL_GRAIN_KEYS = ("grain", "geo_id", "period")
+
+
+def all_grain_rollup(staging: DataFrame, measures: Sequence[Measure], specs: Sequence[FactSpec] = WAREHOUSE_FACTS) -> DataFrame:
+    """All facts from one pass over staging, tagged by grain, without ids."""
+    return conform(unpivot_measures(_all_grains(staging, measures, specs), measures, ALL_GRAIN_KEYS), ALL_GRAIN_SCHEMA)
+
+
+# Codes are one when they differ only in case, accents or trailing spaces.
+LOOSE_CODES = "UNICODE_CI_AI_RTRIM"
+
+
+def facts_any_spelling(staging: DataFrame, measures: Sequence[Measure], specs: Sequence[FactSpec] = WAREHOUSE_FACTS) -> DataFrame:
+    """All facts with one group per real geography and period, however codes and dates are spelled.
+
+    ``geo_id`` is the spelling of a code that comes first by code point. Exact
+    spellings are summed first, so only their totals are merged.
+    """
+    exact = _all_grains(staging, measures, specs, tuple(DATE_FORMATS))
+    sums = [F.sum(name).alias(name) for name in measure_columns(measures)[1].values()]
+    merged = exact.groupBy("grain", F.collate("geo_id", LOOSE_CODES).alias("code"), "period").agg(F.min("geo_id").alias("geo_id"), *sums)
+    named = merged.withColumn("geo_id", F.min("geo_id").over(Window.partitionBy("grain", "code"))).drop("code")
+    return conform(unpivot_measures(named, measures, ALL_GRAIN_KEYS), ALL_GRAIN_SCHEMA)
 
 
 def fact_from_groupings(groupings: DataFrame, measures: Sequence[Measure], spec: FactSpec) -> DataFrame:
@@ -252,3 +271,32 @@ ALL_GRAIN_ROLLUP_SQL = " UNION ALL ".join(
 # The streamed facts hold the same totals, without ids.
 STREAM_PROVINCE_DAILY_SQL = f"SELECT province_id, case_id, date, total FROM ({PROVINCE_DAILY_SQL})"
 STREAM_DISTRICT_MONTHLY_SQL = f"SELECT district_id, case_id, month, total FROM ({DISTRICT_MONTHLY_SQL})"
+
+# The same five facts with codes and dates of any spelling merged.
+FACTS_ANY_SPELLING_SQL = r"""
+WITH spelled AS (
+  SELECT *,
+         rtrim(lower(strip_accents(kode_prov)), ' ') AS prov,
+         rtrim(lower(strip_accents(kode_kab)), ' ') AS kab,
+         coalesce(
+           try_cast(regexp_extract(tanggal, '^(\d{4}-\d{1,2}-\d{1,2})(\D|$)', 1) AS DATE),
+           try_cast(replace(regexp_extract(tanggal, '^(\d{4}/\d{1,2}/\d{1,2})(\D|$)', 1), '/', '-') AS DATE),
+           try_cast(regexp_replace(regexp_extract(tanggal, '^(\d{8})(\D|$)', 1), '(....)(..)(..)', '\1-\2-\3') AS DATE),
+           try_cast(regexp_replace(regexp_extract(tanggal, '^(\d{1,2}-\d{1,2}-\d{4})(\D|$)', 1), '(\d+)-(\d+)-(\d+)', '\3-\2-\1') AS DATE)
+         ) AS day
+  FROM case_staging
+), named AS (
+  SELECT *, min(kode_prov) OVER (PARTITION BY prov) AS prov_id, min(kode_kab) OVER (PARTITION BY kab) AS kab_id FROM spelled
+), long AS (
+  FROM named UNPIVOT INCLUDE NULLS (n FOR detail IN (COLUMNS('^(closecontact|confirmation|probable|suspect)_')))
+), grouped AS (
+  SELECT 'province_daily' AS grain, prov_id AS geo_id, strftime(day, '%Y-%m-%d') AS period, detail, n FROM long
+  UNION ALL SELECT 'province_monthly', prov_id, strftime(day, '%Y-%m'), detail, n FROM long
+  UNION ALL SELECT 'province_yearly', prov_id, strftime(day, '%Y'), detail, n FROM long
+  UNION ALL SELECT 'district_monthly', kab_id, strftime(day, '%Y-%m'), detail, n FROM long
+  UNION ALL SELECT 'district_yearly', kab_id, strftime(day, '%Y'), detail, n FROM long
+)
+SELECT grain, geo_id, period, id AS case_id, CAST(sum(n) AS DOUBLE) AS total
+FROM grouped JOIN case_catalog ON detail = status_detail
+GROUP BY ALL
+"""

@@ -17,7 +17,8 @@ A URL with many retries never concentrates bodies in one task.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -260,51 +261,54 @@ def measure_quarantine(payloads: DataFrame, measures: Sequence[Measure]) -> Data
     return quarantine_from_texts(used_record_texts(payloads, measures), measures)
 
 
-def flatten(df: DataFrame, sep: str = ".") -> DataFrame:
-    """Struct leaves as top-level columns named ``parent<sep>child``; arrays are kept whole."""
+def variant_schema_ddl(schema: str) -> str:
+    """A ``schema_of_variant`` string as Spark DDL: objects become structs, keys are quoted, always-null fields are text."""
+    types = {"OBJECT<": "STRUCT<", "VOID": "STRING"}
+    token = r"(`(?:[^`]|``)*`)|([^\s<>,:`]+)(?=: )|(OBJECT<|\bVOID\b)"
+    return re.sub(token, lambda m: m[1] or (f"`{m[2]}`" if m[2] else types[m[3]]), schema)
 
-    def leaves(dtype: T.DataType, path: list[str]):
-        if isinstance(dtype, T.StructType):
-            for f in dtype.fields:
-                yield from leaves(f.dataType, [*path, f.name])
-        else:
-            yield path
 
-    cols = []
-    for path in leaves(df.schema, []):
-        ref = F.col(".".join(f"`{p}`" for p in path))
-        cols.append(ref.alias(sep.join(path)))
-    return df.select(*cols)
+def _numbered(dtype: T.DataType) -> T.DataType:
+    """The same structure with fields named by their place, which any field can be reached by."""
+    if not isinstance(dtype, T.StructType):
+        return dtype
+    return T.StructType([T.StructField(f"f{n}", _numbered(f.dataType)) for n, f in enumerate(dtype.fields)])
 
 
-def variant_schema_ddl(schema: str) -> str:
-    """A ``schema_of_variant`` string as Spark DDL: OBJECT becomes STRUCT, keys quoted."""
-    quoted = re.sub(r"([<,]\s*)([^:<>,`]+?):\s", lambda m: f"{m.group(1)}`{m.group(2)}`: ", schema)
-    return quoted.replace("OBJECT<", "STRUCT<")
+def _leaves(dtype: T.DataType, value: Column, path: tuple[str, ...] = ()) -> Iterator[tuple[str, T.DataType, Column]]:
+    """Name (``parent.child``), type and value of every field that is not itself a struct."""
+    if isinstance(dtype, T.StructType):
+        for n, field in enumerate(dtype.fields):
+            yield from _leaves(field.dataType, value[f"f{n}"], (*path, field.name))
+    else:
+        yield ".".join(path), dtype, value
 
 
 def json_flatten(payloads: DataFrame) -> DataFrame:
-    """Accepted records flattened under a schema inferred from all of them.
+    """Accepted records flattened under a schema inferred from all of them, one column per leaf.
 
     The schema is merged with ``schema_of_variant_agg`` (partial per task,
     then merged: one small string reaches the driver). A key whose type
-    varies between records infers as VARIANT and is kept as JSON text.
+    varies between records infers as VARIANT and is kept as JSON text, one
+    that is always null as text. A name that is taken, upper and lower case
+    being equal, gets the next free number: ``position_2``.
     """
     records = explode_records(payloads)
     objects = records.where(F.schema_of_variant("rec").startswith("OBJECT"))
     schema = objects.agg(F.schema_of_variant_agg("rec")).first()[0]
     if schema is None or not schema.startswith("OBJECT"):
         return records.select("payload_id", "position")
-    typed = records.select("payload_id", "position", F.try_variant_get("rec", "$", variant_schema_ddl(schema)).alias("r"))
-    flat = flatten(typed.select("payload_id", "position", "r.*"))
-    out = []
-    for f in flat.schema.fields:
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, T.VariantType):
-            text = F.coalesce(F.try_variant_get(c, "$", "string"), F.to_json(c))
-            c = F.when(~F.is_variant_null(c), text)
-        out.append(c.alias(f.name))
-    return flat.select(*out)
+    ddl = variant_schema_ddl(schema)
+    dtype = T.DataType.fromDDL(ddl)
+    typed = records.select("payload_id", "position", F.try_variant_get("rec", "$", ddl).cast(_numbered(dtype)).alias("r"))
+    columns, taken = [], {"payload_id", "position"}
+    for name, leaf, value in _leaves(dtype, F.col("r")):
+        free = next(n for n in chain([name], (f"{name}_{k}" for k in count(2))) if n.lower() not in taken)
+        taken.add(free.lower())
+        if isinstance(leaf, T.VariantType):
+            value = F.when(~F.is_variant_null(value), F.coalesce(F.try_variant_get(value, "$", "string"), F.to_json(value)))
+        columns.append(value.alias(free))
+    return typed.select("payload_id", "position", *columns)
 
 
 def upsert_staging(existing: DataFrame, new: DataFrame) -> DataFrame:

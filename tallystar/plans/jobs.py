@@ -262,3 +262,15 @@ def _payloads(spark: SparkSession, root: str) -> DataFrame:
 def revision_lag(spark: SparkSession, root: str) -> DataFrame:
     """How late each district's rows are revised after their report date."""
     return reports.revision_lag(read_staging(spark, root))
+
+
+def facts_any_spelling(spark: SparkSession, root: str) -> DataFrame:
+    """The five facts with codes and dates of any spelling merged into one group each."""
+    staging, _, measures = _inputs(spark, root)
+    return F_.facts_any_spelling(staging, measures)
+
+
+def province_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Epidemic curve per province and measure, with its weekly average and running total."""
+    staging, _, measures = _inputs(spark, root)
+    return reports.province_trend(staging, measures)

@@ -13,11 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar.config import materialize
 from tallystar.functions.dates import month_bucket, report_date, year_bucket
 from tallystar.operators.catalog import Measure
 from tallystar.operators.keys import null_safe_join
-from tallystar.operators.rollup import rollup_measures
-from tallystar.plans.facts import WAREHOUSE_FACTS, all_grain_rollup, build_fact
+from tallystar.operators.rollup import aggregate_measures, rollup_measures, unpivot_measures
+from tallystar.plans.facts import PROVINCE_DAILY_PARSED_SQL, WAREHOUSE_FACTS, all_grain_rollup, build_fact
 
 
 def _catalog_frame(spark, measures: Sequence[Measure]) -> DataFrame:
@@ -292,3 +293,38 @@ SELECT kode_kab AS district_id, count(*) AS rows, max(lag) AS max_lag_days,
 FROM (SELECT kode_kab, CAST(updated_at AS DATE) - {SQL_DATE} AS lag FROM case_staging)
 WHERE lag IS NOT NULL GROUP BY kode_kab
 """
+
+
+def province_trend(staging: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """Daily total, seven-day average and running total per province, measure and calendar day.
+
+    Every day from a province's first to its last report has a row; a day
+    without a report has no total and does not count in the average.
+    """
+    dated = staging.withColumn("date", report_date("tanggal")).where("date is not null")
+    wide = materialize(aggregate_measures(dated, measures, {"province_id": F.col("kode_prov"), "date": F.col("date")}), "province_days")
+    span = wide.groupBy("province_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    days = span.select("province_id", F.explode(F.sequence("first", "last")).alias("date"))
+    totals = unpivot_measures(null_safe_join(days, wide, ["province_id", "date"], "left"), measures, ["province_id", "date"])
+    so_far = Window.partitionBy("province_id", "case_id").orderBy("date")
+    return totals.select(
+        "province_id",
+        "case_id",
+        "date",
+        "total",
+        F.avg("total").over(so_far.rowsBetween(-6, 0)).alias("avg_7d"),
+        F.sum("total").over(so_far.rowsBetween(Window.unboundedPreceding, 0)).alias("running_total"),
+    )
+
+
+# DuckDB statement of the trend over views ``case_staging`` and ``case_catalog``.
+PROVINCE_TREND_SQL = f"""
+WITH daily AS (SELECT * FROM ({PROVINCE_DAILY_PARSED_SQL}) WHERE date IS NOT NULL),
+span AS (SELECT province_id, case_id, min(date) AS first, max(date) AS last FROM daily GROUP BY ALL),
+days AS (SELECT province_id, case_id, CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS date FROM span)
+SELECT d.province_id, d.case_id, d.date, t.total,
+       avg(t.total) OVER (so_far ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg_7d,
+       sum(t.total) OVER (so_far ROWS UNBOUNDED PRECEDING) AS running_total
+FROM days d LEFT JOIN daily t ON d.province_id IS NOT DISTINCT FROM t.province_id AND d.case_id = t.case_id AND d.date = t.date
+WINDOW so_far AS (PARTITION BY d.province_id, d.case_id ORDER BY d.date)
+"""

@@ -1,19 +1,20 @@
 """A long-lived staging table that daily feeds merge into.
 
 Staging is stored partitioned by ``report_month``, the month bucket of the
-report date (NULL for dates that do not parse). Every row of one
-(district, raw date) pair has the same raw date and so lies in one
-partition. A merge therefore rewrites only the months the new records touch:
-the affected partitions are recomputed (old rows of those months minus the
-pairs the feed replaces, plus the new rows), written once to the scratch
-folder, and swapped in with a dynamic partition overwrite. A feed that
-carries the last sixty days rewrites two or three months, not the whole
-history. Computing and staging happen before the table is touched, so a
-failure leaves it as it was.
+report date (``unparsed`` for dates that give none). Every row of one
+(district, raw date) pair has the same raw date and so lies in one partition.
+A merge therefore rewrites only the months the new records touch: old rows of
+those months minus the pairs the feed replaces, plus the new rows. They are
+written to new folders, and then each month's partition is pointed at its new
+folder. The old folders stay, so a merge that stops half-way loses no row and
+can be run again. A feed that carries the last sixty days rewrites two or
+three months, not the whole history.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +24,11 @@ from tallystar.plans.ingest import upsert_staging
 from tallystar.sinks.modes import REPLACE, quote, write_table
 
 PARTITION = "report_month"
+UNPARSED = "unparsed"
 
 
 def with_partition(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(PARTITION, month_bucket("tanggal"))
+    return rows.withColumn(PARTITION, F.coalesce(month_bucket("tanggal"), F.lit(UNPARSED)))
 
 
 def create_staging(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
@@ -51,18 +53,14 @@ def merge_into_staging(spark: SparkSession, table: str, new_rows: DataFrame) ->
     incoming = materialize(with_partition(typed), "staging_incoming")
     # Month buckets have four-digit years, so the calendar bounds this list.
     months = [r[0] for r in incoming.select(PARTITION).distinct().collect()]
-    known = [m for m in months if m is not None]
-    cond = F.col(PARTITION).isin(known) if known else F.lit(False)
-    if any(m is None for m in months):
-        cond = cond | F.col(PARTITION).isNull()
-    touched = current.where(cond)
-    merged = upsert_staging(touched.drop(PARTITION), incoming.drop(PARTITION))
-    rewritten = materialize(with_partition(merged), "staging_merge")
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        rewritten.select(*current.columns).write.insertInto(quote(table), overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+    touched = current.where(F.col(PARTITION).isin(months))
+    merged = with_partition(upsert_staging(touched.drop(PARTITION), incoming.drop(PARTITION)))
+    database = spark.catalog.getTable(table).namespace[-1]
+    folder = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/_merged/{uuid.uuid4().hex}"
+    # One task a month would be slow and one file a task too many: adaptive execution sizes the parts.
+    merged.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(folder)
+    for month in months:
+        partition = f"PARTITION ({PARTITION} = '{month}')"
+        spark.sql(f"ALTER TABLE {quote(table)} ADD IF NOT EXISTS {partition}")
+        spark.sql(f"ALTER TABLE {quote(table)} {partition} SET LOCATION '{folder}/{PARTITION}={month}'")
     return spark.table(table).drop(PARTITION)

@@ -3,8 +3,9 @@
 Modes:
 
 * ``replace``  – rows and schema of any existing target are replaced.
-* ``reload``   – the target keeps its definition (column order, types, format)
-  and only its rows are replaced; created from the rows when absent.
+* ``reload``   – the target keeps its definition (column order, types, format,
+  comment, properties, location) and only its rows are replaced; created from
+  the rows when absent.
 * ``recreate`` – the target is dropped and created from a declared schema.
 * ``append``   – rows are added, columns matched by name; created when absent.
 
@@ -12,8 +13,9 @@ Every non-append write is first materialised into a new table named
 ``<target>__staged_<run>`` in the target's namespace. Only when every staged
 write of a :func:`publish` call has succeeded are the targets swapped in, by
 renaming each old table aside and its staged table in, which are catalog
-operations. A failure while computing or staging leaves all targets as they
-were. A stop during the swap phase can leave some targets new and some old;
+operations. A reload copies the staged rows into its target instead, and drops
+them when they have arrived. A failure while computing or staging leaves all
+targets as they were. A stop during the swap phase can leave some targets new and some old;
 rerunning the same publish converges to the same tables. Staged tables of a
 stopped run keep their unique names and are never reused.
 """
@@ -70,8 +72,7 @@ def _select_like(df: DataFrame, target: T.StructType) -> DataFrame:
 def _stage(spark: SparkSession, w: TableWrite, staged: str) -> None:
     exists = spark.catalog.tableExists(w.table)
     if w.mode == RELOAD and exists:
-        spark.sql(f"CREATE TABLE {quote(staged)} LIKE {quote(w.table)}")
-        _select_like(w.df, spark.table(w.table).schema).write.insertInto(staged)
+        _select_like(w.df, spark.table(w.table).schema).write.format("parquet").saveAsTable(staged)
         return
     rows = w.df
     if w.mode == RECREATE:
@@ -103,6 +104,12 @@ def _swap(spark: SparkSession, target: str, staged: str, partitioned: bool = Fal
         spark.sql(f"REPAIR TABLE {quote(target)} SYNC PARTITIONS")
 
 
+def _refill(spark: SparkSession, target: str, staged: str) -> None:
+    """Replace the rows of an existing table, and nothing else of it, with the staged ones."""
+    _select_like(spark.table(staged), spark.table(target).schema).write.insertInto(target, overwrite=True)
+    spark.sql(f"DROP TABLE {quote(staged)}")
+
+
 def _append(spark: SparkSession, w: TableWrite) -> None:
     if spark.catalog.tableExists(w.table):
         _select_like(w.df, spark.table(w.table).schema).write.insertInto(w.table)
@@ -148,7 +155,11 @@ def swap_all(spark: SparkSession, staged: Sequence[Staged]) -> None:
     """Swap staged tables in, then run the appends."""
     with _SWAP_LOCK:
         for s in staged:
-            if s.staged_table is not None:
+            if s.staged_table is None:
+                continue
+            if s.write.mode == RELOAD and spark.catalog.tableExists(s.write.table):
+                _refill(spark, s.write.table, s.staged_table)
+            else:
                 _swap(spark, s.write.table, s.staged_table, bool(s.write.partition_by))
     for s in staged:
         if s.staged_table is None:

@@ -21,6 +21,8 @@ from tallystar.operators.catalog import Measure
 from tallystar.operators.rollup import aggregate_measures, unpivot_measures
 from tallystar.streaming.sinks import VersionedBatchSink
 
+COMPACT_EVERY = 50
+
 
 def start_rollup(
     stream: DataFrame,
@@ -29,14 +31,20 @@ def start_rollup(
     output_path: str,
     checkpoint: str,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Start the running rollup; each batch writes the long rows of its changed groups."""
+    """Start the running rollup; each batch writes the long rows of its changed groups.
+
+    Every ``compact_every`` batches the totals are folded into a new base snapshot.
+    """
     wide = aggregate_measures(stream, measures, keys)
     names = list(keys)
     sink = VersionedBatchSink(output_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sink(unpivot_measures(batch, measures, names), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            sink.compact(batch.sparkSession, rollup_schema(names), [*names, "case_id"])
 
     writer = wide.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -72,18 +80,11 @@ def run_rollup(
     measures: Sequence[Measure],
     keys: Mapping[str, Column],
     folder: str,
-    compact_every: int = 50,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Process everything available, stop, and return the current totals.
-
-    When more than ``compact_every`` batches have accumulated since the last
-    base snapshot, the totals are compacted into a new base first.
-    """
-    q = start_rollup(stream, measures, keys, f"{folder}/totals", f"{folder}/checkpoint")
+    """Process everything available, stop, and return the current totals."""
+    q = start_rollup(stream, measures, keys, f"{folder}/totals", f"{folder}/checkpoint", compact_every=compact_every)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    sink = VersionedBatchSink(f"{folder}/totals")
-    if sink.batches_since_base(spark) > compact_every:
-        sink.compact(spark, rollup_schema(list(keys)), [*keys, "case_id"])
     return current_totals(spark, f"{folder}/totals", list(keys))

@@ -27,8 +27,8 @@ BATCH = "batch_id"
 BASE = "base_upto"
 
 
-def _finished(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
-    """``{n: folder}`` of the first finished attempt below each ``<prefix>=<n>`` folder.
+def _finished(spark: SparkSession, path: str, prefix: str, after: int = -1) -> dict[int, str]:
+    """``{n: folder}`` of the first finished attempt below each ``<prefix>=<n>`` folder with n past ``after``.
 
     Listing goes through the Hadoop FileSystem of the session, so it works on
     any storage Spark can write to; only folder names reach the driver.
@@ -41,7 +41,7 @@ def _finished(spark: SparkSession, path: str, prefix: str) -> dict[int, str]:
     found: dict[int, str] = {}
     for entry in fs.listStatus(root):
         name = entry.getPath().getName()
-        if not entry.isDirectory() or not name.startswith(f"{prefix}="):
+        if not entry.isDirectory() or not name.startswith(f"{prefix}=") or int(name.split("=", 1)[1]) <= after:
             continue
         attempts = sorted(
             a.getPath().toString()
@@ -72,7 +72,7 @@ class VersionedBatchSink:
         parts = []
         if bases:
             parts.append(self._read(spark, schema, [bases[upto]]).withColumn(BATCH, F.lit(upto).cast("long")))
-        folders = [f for n, f in sorted(_finished(spark, self.path, BATCH).items()) if n > upto]
+        folders = list(_finished(spark, self.path, BATCH, upto).values())
         if folders:
             # One scan of all recent batch folders; batch_id comes from the folder names.
             batches = spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
@@ -96,11 +96,11 @@ class VersionedBatchSink:
         """Finished batches a reader must add to the newest base."""
         bases = _finished(spark, self.path, BASE)
         upto = max(bases) if bases else -1
-        return sum(1 for n in _finished(spark, self.path, BATCH) if n > upto)
+        return len(_finished(spark, self.path, BATCH, upto))
 
     def compact(self, spark: SparkSession, schema, keys: Sequence[str]) -> int | None:
         """Write the current rows as a base snapshot; returns the batch it covers."""
-        batches = _finished(spark, self.path, BATCH)
+        batches = _finished(spark, self.path, BATCH, max(_finished(spark, self.path, BASE), default=-1))
         if not batches:
             return None
         upto = max(batches)

@@ -1,7 +1,7 @@
 import pytest
 
 from oracle import assert_same_rows
-from tallystar.operators.catalog import resolve_measures
+from tallystar.operators.catalog import Measure, resolve_measures
 from tallystar.plans import facts
 from tallystar.sources.tables import read_catalog, read_staging
 
@@ -38,3 +38,14 @@ def test_derived_rollups_match_sql(spark, odd, fn, sql):
     staging, catalog = read_staging(spark, odd), read_catalog(spark, odd)
     measures = resolve_measures(catalog, staging.columns)
     assert_same_rows(fn(staging, measures), sql, odd)
+
+
+def test_facts_merge_spellings_of_codes_and_dates(spark, odd):
+    source, catalog = read_staging(spark, odd), read_catalog(spark, odd)
+    measures = resolve_measures(catalog, source.columns)
+    assert_same_rows(facts.facts_any_spelling(source, measures), facts.FACTS_ANY_SPELLING_SQL, odd)
+    # Made-up spellings of one district and one day.
+    spelled = [("Ab", "2020-3-5"), ("ab ", "2020/03/05"), ("\u00e1B", "20200305"), ("AB", "05-03-2020"), ("AB", "2020-03-051"), ("AB", "31-02-2020")]
+    rows = spark.createDataFrame([(k, k, d, 1) for k, d in spelled], "kode_prov string, kode_kab string, tanggal string, n long")
+    one = facts.facts_any_spelling(rows, [Measure(1, "group", "n")], [facts.DISTRICT_MONTHLY])
+    assert sorted(map(tuple, one.collect()), key=str) == [("district_monthly", "AB", "2020-03", 1, 4.0), ("district_monthly", "AB", None, 1, 2.0)]

@@ -1,3 +1,5 @@
+import json
+import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,3 +191,15 @@ def test_repeated_keys_and_exponents_are_ordinary_json(spark):
     text = lambda name: field_text(F.col("content")[0], f"$.{name}")
     row = ingest.classify(payloads).select(text("kode_prov").alias("a"), text("kode_kab").alias("b"), text("nama_kab").alias("c")).first()
     assert tuple(row) == ("10000000", "100000000000000000000", "1.0E7")
+
+
+def test_flatten_takes_any_new_field(spark):
+    # Made-up records with names that clash or need quoting.
+    record = {"position": 7, "Note": "a", "note": "b", "gone": None, "a`b": 1, "a:b c": 2, "VOID": 3, "meta": {"src": "x"}, "meta.src": "y"}
+    body = json.dumps({"data": {"content": [record]}})
+    at = dt.datetime(2021, 1, 1)
+    p = spark.createDataFrame([(1, "u", 200, at, body)], "payload_id long, url string, status_code int, fetched_at timestamp_ntz, body string")
+    (row,) = ingest.json_flatten(p).collect()
+    got = row.asDict()
+    assert got.pop("payload_id") == 1 and got.pop("position") == 0
+    assert got == {"position_2": 7, "Note": "a", "note_2": "b", "gone": None, "a`b": 1, "a:b c": 2, "VOID": 3, "meta.src": "x", "meta.src_2": "y"}

@@ -1,8 +1,10 @@
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
-from tallystar.operators.catalog import CatalogError
+from tallystar.operators.catalog import CatalogError, resolve_measures
 from tallystar.plans import feed, facts, ingest, jobs, staging, warehouse
 from tallystar.plans.warehouse import EmptySnapshotError
 from tallystar.sinks.modes import APPEND, RECREATE, RELOAD, REPLACE, write_table
@@ -36,6 +38,49 @@ def test_reload_keeps_definition_and_column_order(spark):
     assert fresh.columns == ["district_id", "province_id", "district_name"]
 
 
+def test_reload_keeps_comment_properties_and_location(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS t_keep")
+    outside = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.sql(f"CREATE TABLE t_keep.d (v string, k int) USING parquet LOCATION '{outside}/d' COMMENT 'districts' TBLPROPERTIES ('team' = 'health')")
+    described = lambda: {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED t_keep.d").collect()}
+    before = described()
+    for n in (1, 2):
+        assert _rows(write_table(spark.createDataFrame([(n, "a")], "k int, v string"), "t_keep.d", RELOAD)) == [("a", n)]
+    kept = ("Comment", "Table Properties", "Location", "Type", "v", "k")
+    assert "districts" in before["Comment"] and [described()[name] for name in kept] == [before[name] for name in kept]
+    assert [t.name for t in spark.catalog.listTables("t_keep")] == ["d"]
+
+
+def test_merge_that_stops_keeps_all_rows(spark, sf0001, monkeypatch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS t_stopped")
+    rows = read_staging(spark, sf0001)
+    staging.create_staging(spark, "t_stopped.s", rows)
+    before = spark.table("t_stopped.s").count()
+    real = type(spark).sql
+
+    def stop(self, statement, *args, **kwargs):
+        if "SET LOCATION" in statement:
+            raise RuntimeError("stopped before the switch")
+        return real(self, statement, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", stop)
+    with pytest.raises(RuntimeError):
+        staging.merge_into_staging(spark, "t_stopped.s", rows.limit(50))
+    monkeypatch.undo()
+    assert spark.table("t_stopped.s").count() == before
+    staging.merge_into_staging(spark, "t_stopped.s", rows.limit(0))
+    assert spark.table("t_stopped.s").count() == before
+
+
+def test_refresh_reads_staging_once(spark, odd):
+    source, catalog = read_staging(spark, odd), read_catalog(spark, odd)
+    measures = resolve_measures(catalog, source.columns)
+    plan = warehouse.warehouse_groupings(source, measures)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
+    for write in warehouse.warehouse_writes(spark, source, catalog, "t_plans"):
+        assert not any("case_staging" in f for f in write.df.inputFiles())
+
+
 def test_recreate_declares_types_and_leaves_others(spark):
     spark.sql("CREATE DATABASE IF NOT EXISTS t_recreate")
     spark.createDataFrame([("stale",)], "x string").write.saveAsTable("t_recreate.district_yearly")

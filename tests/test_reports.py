@@ -127,3 +127,8 @@ def test_revision_lag_matches_sql(inputs, odd):
 def test_small_groups_of_districts_are_counted_closely(spark):
     rows = spark.range(2000 * 15).selectExpr("CAST(id % 2000 AS STRING) AS kode_prov", "CAST(id AS STRING) AS kode_kab", "'2020-03-01' AS tanggal")
     assert reports.approx_reporting_districts(rows).where("abs(districts - 15) > 0.05 * 15").count() == 0
+
+
+def test_province_trend(inputs, odd):
+    staging, _, measures = inputs
+    assert_same_rows(reports.province_trend(staging, measures), reports.PROVINCE_TREND_SQL, odd)

@@ -4,11 +4,12 @@ import tempfile
 import pyarrow.parquet as pq
 
 from oracle import assert_same_rows
-from tallystar.operators.catalog import resolve_measures
-from tallystar.plans import facts, ingest
-from tallystar.sources.tables import read_catalog, read_staging
+from tallystar.config import DEFAULT_DATABASE, state_folder
+from tallystar.operators.catalog import catalog_measures, resolve_measures
+from tallystar.plans import facts, ingest, jobs
+from tallystar.sources.tables import PAYLOADS, read_catalog, read_staging, read_table_stream
 from tallystar.streaming import rollups
-from tallystar.streaming.feed import PAYLOAD_SCHEMA, FeedStreamPaths, run_feed_stream
+from tallystar.streaming.feed import PAYLOAD_SCHEMA, FeedStreamPaths, quarantine_view, run_feed_stream
 from tallystar.streaming.sinks import VersionedBatchSink
 
 
@@ -89,3 +90,18 @@ def test_feed_stream_equals_batch_staging_across_restarts(spark, sf001):
     assert_same_rows(out, ingest.STAGE_FEED_SQL, sf001)
     rejects = spark.read.parquet(paths.rejects)
     assert_same_rows(rejects, ingest.PAYLOAD_REJECTS_SQL, sf001)
+
+
+def test_jobs_resume_where_they_stopped(spark, sf0001):
+    for job, sql in ((jobs.stream_district_monthly, facts.STREAM_DISTRICT_MONTHLY_SQL), (jobs.stream_province_daily, facts.STREAM_PROVINCE_DAILY_SQL)):
+        assert_same_rows(job(spark, sf0001), sql, sf0001)
+        assert_same_rows(job(spark, sf0001), sql, sf0001)
+    folder = state_folder(spark, DEFAULT_DATABASE, "district_monthly", sf0001).removeprefix("file:")
+    assert [name for name in os.listdir(os.path.join(folder, "totals")) if name.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_streamed_quarantine_matches_batch(spark, odd):
+    measures = catalog_measures(read_catalog(spark, odd))
+    paths = FeedStreamPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    run_feed_stream(spark, read_table_stream(spark, odd, PAYLOADS), measures, paths)
+    assert_same_rows(quarantine_view(spark, measures, paths), ingest.MEASURE_QUARANTINE_SQL, odd)
