@@ -9,8 +9,11 @@ anywhere before the swap leaves every published table as it was.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar.config import materialize
 from tallystar.operators.catalog import catalog_measures
@@ -18,11 +21,13 @@ from tallystar.operators.dimensions import dim_case
 from tallystar.plans import ingest
 from tallystar.plans.warehouse import manifest, warehouse_writes
 from tallystar.sinks.modes import RELOAD, REPLACE, TableWrite, stage_all, swap_all
+from tallystar.sources.http import BatchFetcher, fetch_payloads, http_batch_fetcher, land_payloads
 
 STAGING_TABLE = "case_staging"
 REJECTS_TABLE = "payload_rejects"
 QUARANTINE_TABLE = "measure_quarantine"
 CATALOG_TABLE = "case_catalog"
+LANDING_TABLE = "feed_payloads"
 
 
 def _feed_writes(payloads: DataFrame, catalog: DataFrame, database: str, keep_payload_id: bool, fail_on_rejects: bool):
@@ -87,6 +92,40 @@ def feed_to_warehouse(
     return manifest(spark, database)
 
 
+def fetch_accepted(urls: DataFrame, fetcher: BatchFetcher | None = None, retries: int = 2) -> DataFrame:
+    """The final response to every distinct ``url``: requests whose answer cannot be staged are repeated.
+
+    ``fetcher`` also gets the number of earlier tries in the column ``attempt``.
+    Each round of requests is fetched once and kept on shared storage.
+    """
+    fetcher = fetcher or http_batch_fetcher(retries=0)
+    urls = urls.dropDuplicates(["url"])
+    pending, final = urls, []
+    for attempt in range(retries + 1):
+        answers = materialize(fetch_payloads(pending.withColumn("attempt", F.lit(attempt)), fetcher), "responses")
+        outcomes = ingest.classify(answers.withColumn("payload_id", F.monotonically_increasing_id()))
+        outcomes = materialize(outcomes.select("url", "outcome"), "response_outcomes")
+        failed = outcomes.where(F.col("outcome") != ingest.ACCEPTED).select("url")
+        if attempt == retries or failed.isEmpty():
+            return reduce(DataFrame.unionByName, [*final, answers])
+        final.append(answers.join(failed, "url", "left_anti").select(answers.columns))
+        pending = urls.join(failed, "url", "left_semi")
+
+
+def urls_to_warehouse(
+    spark: SparkSession, urls: DataFrame, catalog: DataFrame, database: str, fetcher: BatchFetcher | None = None, retries: int = 2
+) -> DataFrame:
+    """The daily run from a table of feed URLs to the published warehouse; returns the manifest.
+
+    The final response to every URL is landed in ``feed_payloads``, failures
+    included. URLs without an accepted answer do not stop the run; when none has
+    a record, nothing is published.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    landed = land_payloads(spark, fetch_accepted(urls, fetcher, retries), f"{database}.{LANDING_TABLE}")
+    return feed_to_warehouse(spark, landed, catalog, database, fail_on_rejects=False)
+
+
 def _feed_manifest_sql() -> str:
     from tallystar.plans.ingest import STAGE_FEED_SQL
     from tallystar.plans.warehouse import MANIFEST_SQL
