@@ -1,5 +1,6 @@
-import json
 import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 

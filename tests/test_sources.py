@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.types import DoubleType, StructType
 
 from tallystar.plans import facts
+from tallystar.plans.feed import fetch_accepted
 from tallystar.sinks.jdbc import column_types
 from tallystar.sources.http import NO_RESPONSE, fetch_payloads, http_get, land_payloads
 from tallystar.sources.jdbc import read_province_daily_measure
@@ -74,3 +75,16 @@ def test_requests_are_repeated_and_bad_urls_land_as_failures():
     assert http_get("http://feed.test", wait=0, opener=opener) == (200, "ok") and len(tries) == 3
     assert http_get("bad", wait=0, opener=opener) == (NO_RESPONSE, None) and len(tries) == 4
     assert http_get("missing", wait=0, opener=opener) == (404, "gone") and len(tries) == 5
+
+
+def test_unusable_answers_are_asked_for_again(spark):
+    # Made-up answers: one url recovers on its second try, one never does.
+    def fetcher(requests):
+        good = (requests["url"] == "a") & (requests["attempt"] == 1)
+        body = good.map({True: '{"data": {"content": []}}', False: "<html>busy</html>"})
+        return pd.DataFrame({"status_code": 200, "body": body})
+
+    urls = spark.createDataFrame([("a",), ("b",), ("a",)], "url string")
+    answers = {r.url: r.body for r in fetch_accepted(urls, fetcher).collect()}
+    assert answers == {"a": '{"data": {"content": []}}', "b": "<html>busy</html>"}
+    assert fetch_accepted(urls, fetcher).count() == 2
