@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.config import DEFAULT_DATABASE, FEED_DATABASE, ensure_database, state_folder
+from tallystar.config import DEFAULT_DATABASE, FEED_DATABASE, ensure_database, materialize, state_folder
 from tallystar.operators.catalog import catalog_measures, check_catalog, resolve_measures
 from tallystar.operators.dimensions import dim_case as _dim_case
 from tallystar.operators.dimensions import dim_district as _dim_district
 from tallystar.operators.dimensions import dim_province as _dim_province
 from tallystar.plans import facts as F_
-from tallystar.plans import feed, ingest, reports, staging, warehouse
+from tallystar.plans import feed, history, ingest, reports, staging, warehouse
 from tallystar.sinks.modes import RECREATE, RELOAD, REPLACE, write_table
 from tallystar.sources.tables import PAYLOADS, STAGING, read_catalog, read_payloads, read_staging, read_table_stream
 from tallystar.streaming import feed as stream_feed
@@ -274,3 +274,23 @@ def province_trend(spark: SparkSession, root: str) -> DataFrame:
     """Epidemic curve per province and measure, with its weekly average and running total."""
     staging, _, measures = _inputs(spark, root)
     return reports.province_trend(staging, measures)
+
+
+def dim_district_history(spark: SparkSession, root: str) -> DataFrame:
+    """The name each district bore from which day to which."""
+    return history.dim_district_history(read_staging(spark, root))
+
+
+def staging_current(spark: SparkSession, root: str) -> DataFrame:
+    """History and the landed feed reduced to one current record per district-day; replaces ``staging_current`` once complete."""
+    new = ingest.stage_records(_payloads(spark, root), catalog_measures(read_catalog(spark, root)))
+    db = ensure_database(spark, DEFAULT_DATABASE)
+    return write_table(history.current_records(read_staging(spark, root), new), f"{db}.staging_current", REPLACE)
+
+
+def fact_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly district totals that the landed feed changes, with the old and the new value."""
+    staging, _, measures = _inputs(spark, root)
+    # The merge reads the new records twice; their bodies are parsed once.
+    new = materialize(ingest.stage_records(_payloads(spark, root), measures), "fact_changes_records")
+    return history.fact_changes(staging, new, measures)
