@@ -13,8 +13,8 @@ RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com
 # A host is blocked when its rate of bad pages lies above this share with this many standard deviations to spare.
 BAD_SHARE = 0.5
 DEVIATIONS = 1.645
-# Weight, in pages, of a prior whose children do not differ more than chance makes them.
-MOST_PRIOR_PAGES = 1000.0
+# Most pages that a prior is worth, however alike the other hosts are: many ordinary hosts do not excuse a bad one.
+MOST_PRIOR_PAGES = 20.0
 
 
 def url_host(url: Column) -> Column:
@@ -52,7 +52,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     A beta prior is handed down from all pages to the suffix, from there to the
     registered domain and on to the host. At each step the spread of the
     children's rates around their parents' sets how many pages the parent's
-    rate is worth, so a host with few labelled pages stays close to its domain,
+    rate is worth, up to ``MOST_PRIOR_PAGES``, so a host with few labelled pages stays close to its domain,
     and one with none takes over the domain's rate.
 
     Returns ``host``, ``labelled``, ``bad_rate`` (posterior mean) and

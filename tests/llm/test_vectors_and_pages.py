@@ -48,3 +48,11 @@ def test_rules_come_before_reputation(spark):
         9: ("", "", None, "allow"),
         10: ("mynet", "/x", None, "allow"),
     }
+
+
+def test_a_bad_host_is_blocked_among_few_and_many_ordinary_hosts(spark):
+    for others in (20, 200):
+        outcomes = [("bad.example.org", 1)] * 30 + [(f"h{n}.example.org", int(page % 4 == 0)) for n in range(others) for page in range(50)]
+        hosts = spark.createDataFrame([(0, "http://bad.example.org/"), (1, "http://h1.example.org/")], "page_id long, url string")
+        verdicts = {r.page_id: r.verdict for r in reputation.judge_urls(hosts, spark.createDataFrame(outcomes, "host string, bad int")).collect()}
+        assert verdicts == {0: "block", 1: "allow"}
