@@ -16,6 +16,12 @@ DEVIATIONS = 1.645
 # Most pages that a prior is worth, however alike the other hosts are: many ordinary hosts do not excuse a bad one.
 MOST_PRIOR_PAGES = 20.0
 
+# Suffixes of several labels below which names are registered.
+SUFFIXES = (
+    "ac.jp", "ac.uk", "co.id", "co.il", "co.in", "co.jp", "co.kr", "co.nz", "co.th", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn", "com.co", "com.hk", "com.mx", "com.my",
+    "com.pl", "com.sg", "com.tr", "com.tw", "com.ua", "com.vn", "edu.au", "gov.au", "gov.uk", "ne.jp", "net.au", "or.jp", "or.kr", "org.au", "org.br", "org.nz", "org.uk", "org.za",
+)
+
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased; else empty."""
@@ -41,12 +47,17 @@ def longest_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
     return fitting
 
 
-def registered_domain(host: Column) -> Column:
-    """The last two labels of a host name, without a port."""
-    return F.substring_index(F.regexp_replace(host, r":[0-9]*$", ""), ".", -2)
+def registered_domain(host: Column, suffixes: tuple[str, ...] = SUFFIXES) -> Column:
+    """The longest of ``suffixes`` that ends a host name, or else its last label, with the label before it; without a port."""
+    name = F.regexp_replace(host, r":[0-9]*$", "")
+    last = lambda labels: F.substring_index(name, ".", -labels)
+    domain = last(2)
+    for labels in sorted({suffix.count(".") + 1 for suffix in suffixes}):
+        domain = F.when(last(labels).isin([s for s in suffixes if s.count(".") + 1 == labels]), last(labels + 1)).otherwise(domain)
+    return domain
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """Posterior rate of bad pages per host from page outcomes (``host``, ``bad`` 0, 1 or null where unlabelled).
 
     A beta prior is handed down from all pages to the suffix, from there to the
@@ -61,7 +72,7 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     """
     n_bad = (F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).cast("double").alias("bad"))
     hosts = keep(outcomes.where("host is not null").groupBy("host").agg(*n_bad), "hosts")
-    hosts = hosts.withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", F.substring_index("domain", ".", -1))
+    hosts = hosts.withColumn("domain", registered_domain(F.col("host"), suffixes)).withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.", ""))
     totals = (F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     domains = hosts.groupBy("suffix", "domain").agg(*totals)
     # One more page of each outcome keeps the overall rate between 0 and 1.
@@ -85,17 +96,17 @@ def _posterior(children: DataFrame) -> DataFrame:
     return children.withColumn("prior_pages", F.lit(weight)).withColumn("rate", (m * weight + bad) / (weight + n))
 
 
-def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
     """Allow or block every page: by the longest rule that fits its url, else by its host's reputation.
 
-    ``pages`` has ``page_id`` and ``url``; ``outcomes`` is what ``host_reputation``
-    takes. A null url, or one without ``://``, has an empty host and path and is
+    ``pages`` has ``page_id`` and ``url``; ``outcomes`` and ``suffixes`` are what
+    ``host_reputation`` takes. A null url, or one without ``://``, has an empty host and path and is
     allowed, as is a host of which nothing is known. Repeated rows are judged
     each for themselves; other columns are left out.
     """
     verdict_of = F.create_map(*(F.lit(x) for verdict, rule in rules for x in (rule, verdict))) if rules else F.lit(None)
     parts = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    known = host_reputation(outcomes).withColumnRenamed("host", "known_host")
+    known = host_reputation(outcomes, suffixes).withColumnRenamed("host", "known_host")
     judged = parts.join(known, (F.col("host") == F.col("known_host")) & (F.col("host") != ""), "left")
     by_host = F.when(F.col("bad_at_least") > BAD_SHARE, "block").otherwise("allow")
     return judged.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules)).select(

@@ -56,3 +56,10 @@ def test_a_bad_host_is_blocked_among_few_and_many_ordinary_hosts(spark):
         hosts = spark.createDataFrame([(0, "http://bad.example.org/"), (1, "http://h1.example.org/")], "page_id long, url string")
         verdicts = {r.page_id: r.verdict for r in reputation.judge_urls(hosts, spark.createDataFrame(outcomes, "host string, bad int")).collect()}
         assert verdicts == {0: "block", 1: "allow"}
+
+
+def test_names_are_registered_below_suffixes_of_several_labels(spark):
+    hosts = {"a.site.co.uk:80": "site.co.uk", "co.uk": "co.uk", "x.y.example.com": "example.com", "w.shop.city.test": "shop.city.test", "mynet": "mynet"}
+    rows = spark.createDataFrame([(host,) for host in hosts], "host string")
+    found = rows.select("host", reputation.registered_domain(F.col("host"), ("co.uk", "city.test")).alias("domain")).collect()
+    assert {row.host: row.domain for row in found} == hosts
