@@ -16,12 +16,10 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = "term"
-WORD = r"\p{L}{3,}+"
-# Words on either side of an entity that can give it away.
+LEAST_LETTERS = 3
+# Words on either side of an entity that count as beside it.
 NEAR_WORDS = 8
 NEAR_CHARS = 160
-# Different surroundings in which a term must stand beside an entity before it counts as revealing it.
-LEAST_CONTEXTS = 3
 # Share of an entity's information content that a term discloses when it is generalised, and when it is removed.
 GENERALISE_AT, REMOVE_AT = 0.8, 0.95
 
@@ -32,10 +30,10 @@ SPAN = "array<struct<start:int,end:int,value:string,before:string,after:string>>
 HINTS = PATTERNS | {"card": r"[0-9](?:[\x20-]?[0-9]){15,}+"}
 
 
-def located(text: Column, pattern: str, hint: str) -> Column:
+def located(text: Column, pattern: str | Column, hint: str | Column) -> Column:
     """Matches with their positions (code points, end exclusive) and the words next to them."""
     # The text between the matches gives their positions.
-    gaps, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps, matches = F.split(text, F.lit(pattern), -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     n = F.size(matches)
     steps = F.arrays_zip(matches.alias("value"), F.slice(gaps, 1, n).alias("before"), F.slice(gaps, 2, n).alias("after"))
     add = lambda done, step: F.struct(
@@ -53,7 +51,7 @@ def located(text: Column, pattern: str, hint: str) -> Column:
     )
     start = F.struct(F.array().cast(SPAN).alias("spans"), F.lit(0).alias("at"))
     found = F.aggregate(steps, start, add, lambda done: done["spans"])
-    return F.when(text.rlike(hint), found).otherwise(F.array().cast(SPAN))
+    return F.when(F.rlike(text, F.lit(hint)), found).otherwise(F.array().cast(SPAN))
 
 
 def is_valid(kind: str, value: Column) -> Column:
@@ -72,31 +70,65 @@ def is_valid(kind: str, value: Column) -> Column:
 
 
 def find_spans(texts: DataFrame) -> DataFrame:
-    """Personal data in every text: ``doc_id``, ``version`` (a hash of the text) and ``spans`` by kind, then position."""
+    """Personal data in every text: ``doc_id``, ``version`` (a hash of the text), ``spans`` by kind, then position, and ``words`` if there are any."""
 
     def spans_of(kind: str) -> Column:
         valid = F.filter(located(F.col("text"), PATTERNS[kind], HINTS[kind]), lambda span: is_valid(kind, span["value"]))
         return F.transform(valid, lambda span: F.struct(F.lit(kind).alias("kind"), *(span[name].alias(name) for name in ("start", "end", "value", "before", "after"))))
 
-    return texts.select("doc_id", F.xxhash64("text").alias("version"), F.concat(*map(spans_of, PATTERNS)).alias("spans"))
+    words = F.when(F.rlike("text", F.lit("[@+0-9]")), text_terms(F.col("text")))
+    return texts.select("doc_id", F.xxhash64("text").alias("version"), F.concat(*map(spans_of, PATTERNS)).alias("spans"), words.alias("words"))
 
 
-def revealing_terms(texts: DataFrame, near: DataFrame) -> DataFrame:
-    """Terms that disclose an entity they stand beside: ``entity``, ``term`` and ``disclosure``.
+def text_terms(text: Column) -> Column:
+    """The different words of a text outside e-mail addresses, lower-cased."""
+    outside = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.filter(F.array_distinct(F.split(F.lower(outside), r"[^\p{L}]+")), lambda word: F.length(word) >= LEAST_LETTERS)
 
-    The pointwise mutual information of the two over all documents, as a share
-    of the entity's own information content: 1 when the term occurs beside the
-    entity only. ``near`` lists each term beside an entity with its document.
+
+def same_text(a: str, b: str) -> Column:
+    return F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & (F.col(f"{a}.version") == F.col(f"{b}.version"))
+
+
+def revealing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """Terms that disclose an entity in whose documents they occur: ``term`` and the highest ``disclosure``.
+
+    That is the pointwise mutual information of the two over all documents, as
+    a share of the entity's own information content: 1 when every document with
+    the term has the entity. How many do is estimated from all but one of them,
+    as copies of a text count once, and from one more at the rate of all terms
+    beside, or further from, entities of the kind. So a pair seen once is judged
+    by how well such pairs hold elsewhere.
     """
-    beside = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id", "version").alias("both"))
-    beside = keep(beside.where(F.col("contexts") >= LEAST_CONTEXTS), "terms-beside-entities")
-    entities = near.groupBy("entity").agg(F.count_distinct("doc_id", "version").alias("with_entity"))
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    terms = words.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    documents = F.lit(texts.count())
-    information = F.log(documents / F.col("with_entity"))
-    mutual = F.log(documents * F.col("both") / (F.col("with_entity") * F.col("with_term")))
-    return beside.join(terms, "term").join(entities, "entity").where(information > 0).select("entity", "term", (mutual / information).alias("disclosure"))
+    documents = max(1, texts.count())
+    words_of = lambda column: F.split(F.lower(column), r"[^\p{L}]+")
+    span = found.select("doc_id", "version", F.explode("spans").alias("span")).select("doc_id", "version", "span.*")
+    entities = span.groupBy("doc_id", "version", "kind", "value").agg(
+        F.min(F.xxhash64("before")).alias("before"), F.min(F.xxhash64("after")).alias("after"), F.array_distinct(F.flatten(F.collect_list(words_of(F.concat_ws(" ", "before", "after"))))).alias("beside")
+    )
+    entities = keep(entities, "entities")
+    sizes = entities.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("with_entity")).where(F.col("with_entity") < documents)
+    # A term in more documents than this cannot disclose enough, so its pairs need not be made.
+    most = F.col("with_entity") * (1 + F.pow(documents / F.col("with_entity"), F.lit(1 - GENERALISE_AT)))
+    entities = entities.join(sizes, ["kind", "value"]).withColumn("most", most)
+    terms = texts.select(F.explode(text_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    held = found.where(F.size("spans") > 0).dropDuplicates(["doc_id", "version"]).select("doc_id", "version", F.explode("words").alias("term")).join(terms, "term")
+    pairs = held.alias("t").join(entities.alias("e"), same_text("t", "e") & (F.col("with_term") <= F.col("most")))
+    pairs = keep(
+        pairs.groupBy("kind", "value", "term", "with_term", "with_entity").agg(
+            F.count(F.lit(1)).alias("both"),
+            # An edited copy differs on one side of the entity at most.
+            (F.least(F.count_distinct("before"), F.count_distinct("after")) - 1).alias("again"),
+            F.max(F.array_contains("beside", F.col("term"))).alias("near"),
+        ),
+        "terms-with-entities",
+    )
+    without = F.col("with_term") - F.col("both")
+    usual = pairs.groupBy("kind", "near").agg((F.sum("again") / (F.sum(F.col("again") + without) + 1)).alias("usual"))
+    rate = (F.col("again") + F.col("usual")) / (F.col("again") + without + 1)
+    disclosure = 1 + F.log(rate) / F.log(documents / F.col("with_entity"))
+    judged = pairs.join(F.broadcast(usual), ["kind", "near"]).select("term", disclosure.alias("disclosure"))
+    return judged.where(F.col("disclosure") >= GENERALISE_AT).groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -104,27 +136,22 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``version`` (a hash of the text), ``spans`` (emails,
     internet addresses, card and phone numbers) and ``terms``, each with
-    ``start`` and ``end`` in code points. A term is a word near such a span that
-    the corpus shows almost nowhere else, in at least ``LEAST_CONTEXTS``
-    different surroundings. A null text counts as empty and has no spans.
+    ``start`` and ``end`` in code points. A term is a word that the corpus shows
+    almost only in documents with such a span; it is found wherever it occurs,
+    also in other documents. A null text counts as empty and has no spans.
     """
     texts = texts_of(docs)
     found = keep(find_spans(texts), "personal-data")
-    span = found.select("doc_id", "version", F.explode("spans").alias("span"))
-    words = lambda text, at: F.transform(
-        located(text, WORD, WORD), lambda w: F.struct(F.lower(w["value"]).alias("term"), (at + w["start"]).alias("start"), (at + w["end"]).alias("end"))
-    )
-    beside = F.concat(words(F.col("span.before"), F.col("span.start") - F.length("span.before")), words(F.col("span.after"), F.col("span.end")))
-    near = keep(
-        span.select(
-            "doc_id", "version", F.concat_ws(":", "span.kind", "span.value").alias("entity"), F.xxhash64("span.before", "span.after").alias("context"), F.explode(beside).alias("word")
-        ).select("doc_id", "version", "entity", "context", "word.*"),
-        "words-near-entities",
+    revealing = keep(revealing_terms(texts, found), "revealing-terms")
+    versions = texts.withColumn("version", F.xxhash64("text"))
+    holding = versions.select("doc_id", "version", F.explode(text_terms(F.col("text"))).alias("term")).join(revealing, "term")
+    holding = keep(holding.groupBy("doc_id", "version").agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("revealing")), "texts-with-terms")
+    any_term = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.map_keys("revealing"), "|"), F.lit(r")(?!\p{L})"))
+    places = F.transform(
+        located(F.col("text"), any_term, any_term), lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"), F.element_at("revealing", F.lower(w["value"])).alias("disclosure"))
     )
-    revealing = revealing_terms(texts, near).where(F.col("disclosure") >= GENERALISE_AT)
-    marked = near.join(revealing, ["entity", "term"]).groupBy("doc_id", "version", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-    terms = marked.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct("start", "end", "disclosure"))).alias("found_terms"))
-    joined = found.alias("f").join(terms.alias("t"), F.col("f.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("f.version") == F.col("t.version")), "left")
+    terms = versions.alias("v").join(holding.alias("h"), same_text("v", "h")).select("v.doc_id", "v.version", places.alias("found_terms")).dropDuplicates(["doc_id", "version"])
+    joined = found.alias("f").join(terms.alias("t"), same_text("f", "t"), "left")
     apart = lambda term: ~F.exists("spans", lambda span: (span["start"] < term["end"]) & (term["start"] < span["end"]))
     none = F.array().cast("array<struct<start:int,end:int,disclosure:double>>")
     return joined.select("f.doc_id", "f.version", "spans", F.filter(F.coalesce("found_terms", none), apart).alias("terms"))
@@ -136,7 +163,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
     Terms that give it away become ``[TERM]``, or go if they disclose nearly
     all. Overlapping spans are replaced as one. A null text stays null.
     """
-    found = personal_data(docs).where("size(spans) > 0").dropDuplicates(["doc_id", "version"]).alias("found")
+    found = personal_data(docs).where("size(spans) > 0 or size(terms) > 0").dropDuplicates(["doc_id", "version"]).alias("found")
     rows = docs.alias("docs")
     joined = rows.join(found, F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")) & (F.xxhash64("docs.text") == F.col("found.version")), "left")
     token = lambda start, end, put: F.struct(start.alias("start"), end.alias("end"), put.alias("put"))

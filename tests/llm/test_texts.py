@@ -145,6 +145,16 @@ def test_terms_that_reveal_an_entity_are_removed(spark):
     assert all(clean[n] == text for n, text in rows[6:])
 
 
+def test_revealing_terms_are_removed_wherever_they_occur(spark):
+    # Made-up names and addresses; each address occurs in two texts, its owner's name far from it and once without it.
+    names = [f"Quen{a}{b}" for a in "bdfg" for b in "aeiou"]
+    far = lambda n: f"{names[n % 20]} {prose(n, 30)} {names[n % 20].lower()}x@example.org {prose(n + 100, 30)} {names[n % 20]} for all"
+    rows = [(n, far(n)) for n in range(40)] + [(40, f"{prose(40, 30)} {names[0]} for all")] + [(n, prose(n, 30) + " for all") for n in range(41, 900)]
+    clean = {row.doc_id: row.text for row in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(names[n % 20] not in clean[n] and "[EMAIL]" in clean[n] and clean[n].endswith("for all") for n in range(40))
+    assert names[0] not in clean[40] and all(clean[n] == text for n, text in rows[41:])
+
+
 def test_model_probabilities_add_up_and_words_are_counted(spark, docs, empty):
     grams, _, real = ppm.byte_grams([b"abracadabra", b"banana", b""])
     trie = ppm.Trie(*np.unique(grams[real], return_counts=True))
