@@ -70,20 +70,24 @@ def is_valid(kind: str, value: Column) -> Column:
 
 
 def find_spans(texts: DataFrame) -> DataFrame:
-    """Personal data in every text: ``doc_id``, ``version`` (a hash of the text), ``spans`` by kind, then position, and ``words`` if there are any."""
+    """Personal data in every text: ``doc_id``, ``version`` (a hash of the text), ``spans`` by kind, then position, and the ``words`` of texts that may have any."""
 
     def spans_of(kind: str) -> Column:
         valid = F.filter(located(F.col("text"), PATTERNS[kind], HINTS[kind]), lambda span: is_valid(kind, span["value"]))
         return F.transform(valid, lambda span: F.struct(F.lit(kind).alias("kind"), *(span[name].alias(name) for name in ("start", "end", "value", "before", "after"))))
 
-    words = F.when(F.rlike("text", F.lit("[@+0-9]")), text_terms(F.col("text")))
+    words = F.when(F.rlike("text", F.lit("[@+0-9]")), F.split(outside_addresses(F.col("text")), r"[^\p{L}\p{N}]+"))
     return texts.select("doc_id", F.xxhash64("text").alias("version"), F.concat(*map(spans_of, PATTERNS)).alias("spans"), words.alias("words"))
 
 
+def outside_addresses(text: Column) -> Column:
+    """The text without e-mail addresses, lower-cased."""
+    return F.lower(F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text))
+
+
 def text_terms(text: Column) -> Column:
     """The different words of a text outside e-mail addresses, lower-cased."""
-    outside = F.when(F.contains(text, F.lit("@")), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
-    return F.filter(F.array_distinct(F.split(F.lower(outside), r"[^\p{L}]+")), lambda word: F.length(word) >= LEAST_LETTERS)
+    return F.filter(F.array_distinct(F.split(outside_addresses(text), r"[^\p{L}]+")), lambda word: F.length(word) >= LEAST_LETTERS)
 
 
 def same_text(a: str, b: str) -> Column:
@@ -112,13 +116,15 @@ def revealing_terms(texts: DataFrame, found: DataFrame) -> DataFrame:
     most = F.col("with_entity") * (1 + F.pow(documents / F.col("with_entity"), F.lit(1 - GENERALISE_AT)))
     entities = entities.join(sizes, ["kind", "value"]).withColumn("most", most)
     terms = texts.select(F.explode(text_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    held = found.where(F.size("spans") > 0).dropDuplicates(["doc_id", "version"]).select("doc_id", "version", F.explode("words").alias("term")).join(terms, "term")
+    placed = F.transform("words", lambda word, n: F.struct(word.alias("term"), F.get("words", n - 1).alias("previous"), F.get("words", n + 1).alias("next")))
+    held = found.where(F.size("spans") > 0).select("doc_id", "version", F.explode(placed).alias("word")).select("doc_id", "version", "word.*")
+    held = held.groupBy("doc_id", "version", "term").agg(F.max("previous").alias("previous"), F.max("next").alias("next")).join(terms, "term")
     pairs = held.alias("t").join(entities.alias("e"), same_text("t", "e") & (F.col("with_term") <= F.col("most")))
     pairs = keep(
         pairs.groupBy("kind", "value", "term", "with_term", "with_entity").agg(
             F.count(F.lit(1)).alias("both"),
-            # An edited copy differs on one side of the entity at most.
-            (F.least(F.count_distinct("before"), F.count_distinct("after")) - 1).alias("again"),
+            # Copies, also edited ones, agree on some side of the entity or of the term.
+            (F.greatest(F.lit(1), F.least(*(F.size(F.collect_set(side)) for side in ("before", "after", "previous", "next")))) - 1).alias("again"),
             F.max(F.array_contains("beside", F.col("term"))).alias("near"),
         ),
         "terms-with-entities",

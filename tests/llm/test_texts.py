@@ -155,6 +155,14 @@ def test_revealing_terms_are_removed_wherever_they_occur(spark):
     assert names[0] not in clean[40] and all(clean[n] == text for n, text in rows[41:])
 
 
+def test_words_of_edited_copies_reveal_nothing(spark):
+    # Made-up addresses; the copies differ on both sides of the address.
+    copy = lambda n, a: f"Brindle farrow {prose(n, 9)} ostrey {a} {n}@example.org {a} quillam {prose(n, 9)} vantry mellow"
+    rows = [(k, copy(0, "ab"[k])) for k in range(2)] + [(n, prose(n, 30)) for n in range(2, 400)]
+    terms = privacy.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("size(terms) > 0")
+    assert {text[t.start : t.end] for row in terms.collect() for text in [rows[row.doc_id][1]] for t in row.terms} == set()
+
+
 def test_model_probabilities_add_up_and_words_are_counted(spark, docs, empty):
     grams, _, real = ppm.byte_grams([b"abracadabra", b"banana", b""])
     trie = ppm.Trie(*np.unique(grams[real], return_counts=True))
