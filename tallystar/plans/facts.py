@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystar.functions.dates import DATE_FORMATS, GRAINS, period, report_date
+from tallystar.functions.dates import DATE_FORMATS, GRAINS, period, report_date, year_bucket
 from tallystar.operators.catalog import Measure
 from tallystar.operators.conform import conform
 from tallystar.operators.rollup import (
@@ -67,6 +67,16 @@ WAREHOUSE_FACTS = (PROVINCE_DAILY, PROVINCE_MONTHLY, PROVINCE_YEARLY, DISTRICT_M
 FACTS = {f.name: f for f in (*WAREHOUSE_FACTS, DISTRICT_DAILY)}
 
 
+# The part of rows whose date gives no year or month.
+UNPARSED = "unparsed"
+
+
+def fact_part(spec: FactSpec) -> Column:
+    """The year a fact row belongs to, by which its table is kept in parts."""
+    year = year_bucket(spec.period_name) if spec.grain == "date" else F.substring(spec.period_name, 1, 4)
+    return F.coalesce(year, F.lit(UNPARSED))
+
+
 def build_fact(staging: DataFrame, measures: Sequence[Measure], spec: FactSpec) -> DataFrame:
     """One fact in its declared column order and types."""
     keys = {

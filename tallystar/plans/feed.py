@@ -3,15 +3,14 @@
 :func:`stage_feed` writes the staging table with its side tables (rejected
 payloads, quarantined measure values, the measure catalog).
 :func:`feed_to_warehouse` stages the feed and builds the eight warehouse tables
-from that staged snapshot, then swaps all twelve tables in together: a failure
-anywhere before the swap leaves every published table as it was.
+from that staged snapshot, then switches to all twelve tables in one step: a run
+that stops anywhere leaves every published table as it was.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +18,8 @@ from tallystar.config import materialize
 from tallystar.operators.catalog import catalog_measures
 from tallystar.operators.dimensions import dim_case
 from tallystar.plans import ingest
-from tallystar.plans.warehouse import manifest, warehouse_writes
-from tallystar.sinks.modes import RELOAD, REPLACE, TableWrite, stage_all, swap_all
+from tallystar.plans.warehouse import manifest, warehouse_tables
+from tallystar.sinks.versions import Publish, Table, publish_together
 from tallystar.sources.http import BatchFetcher, fetch_payloads, http_batch_fetcher, land_payloads
 
 STAGING_TABLE = "case_staging"
@@ -30,28 +29,23 @@ CATALOG_TABLE = "case_catalog"
 LANDING_TABLE = "feed_payloads"
 
 
-def _feed_writes(payloads: DataFrame, catalog: DataFrame, database: str, keep_payload_id: bool, fail_on_rejects: bool):
+def _feed_tables(payloads: DataFrame, catalog: DataFrame, keep_payload_id: bool, fail_on_rejects: bool) -> list[Table]:
+    """Staging, its side tables and the catalog, all from one pass over the bodies."""
     measures = catalog_measures(catalog)
-    # Every body is parsed once here; the small classification feeds the
-    # rejects and the choice of used payloads, whose bodies are parsed again.
-    index = materialize(ingest.payload_index(payloads), "payload_index")
-    rejects = ingest.payload_rejects(payloads, index)
+    landed = ingest.land_records(payloads, measures)
+    rejects = ingest.payload_rejects(payloads, ingest.landed_payloads(landed))
     if fail_on_rejects:
         ingest.assert_no_rejects(rejects)
-    texts = ingest.used_record_texts(payloads, measures, index).persist(StorageLevel.MEMORY_AND_DISK)
+    texts = ingest.used_texts(landed)
     if texts.isEmpty():
-        texts.unpersist()
         raise ingest.NoAcceptedRecordsError("no accepted payload carried a record; nothing is published")
     staging = ingest.type_records(texts, measures)
-    if not keep_payload_id:
-        staging = staging.drop("payload_id")
-    writes = [
-        TableWrite(rejects, f"{database}.{REJECTS_TABLE}", REPLACE),
-        TableWrite(ingest.quarantine_from_texts(texts, measures), f"{database}.{QUARANTINE_TABLE}", REPLACE),
-        TableWrite(staging, f"{database}.{STAGING_TABLE}", REPLACE),
-        TableWrite(dim_case(catalog), f"{database}.{CATALOG_TABLE}", RELOAD),
+    return [
+        Table(REJECTS_TABLE, rejects),
+        Table(QUARANTINE_TABLE, ingest.quarantine_from_texts(texts, measures)),
+        Table(STAGING_TABLE, staging if keep_payload_id else staging.drop("payload_id")),
+        Table(CATALOG_TABLE, dim_case(catalog)),
     ]
-    return writes, texts
 
 
 def stage_feed(
@@ -66,12 +60,9 @@ def stage_feed(
     ``fail_on_rejects=False`` to publish the accepted ones and record the
     rejects.
     """
+    tables = _feed_tables(payloads, catalog, True, fail_on_rejects)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    writes, texts = _feed_writes(payloads, catalog, database, True, fail_on_rejects)
-    try:
-        swap_all(spark, stage_all(spark, writes))
-    finally:
-        texts.unpersist()
+    publish_together(spark, database, tables)
     return spark.table(f"{database}.{STAGING_TABLE}")
 
 
@@ -79,16 +70,11 @@ def feed_to_warehouse(
     spark: SparkSession, payloads: DataFrame, catalog: DataFrame, database: str, fail_on_rejects: bool = True
 ) -> DataFrame:
     """Stage the feed, build the warehouse from that staging, publish all; return the manifest."""
+    tables = _feed_tables(payloads, catalog, False, fail_on_rejects)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    writes, texts = _feed_writes(payloads, catalog, database, False, fail_on_rejects)
-    try:
-        staged = stage_all(spark, writes)
-    finally:
-        texts.unpersist()
-    staged_staging = next(s.staged_table for s in staged if s.write.table.endswith(f".{STAGING_TABLE}"))
-    built = warehouse_writes(spark, spark.table(staged_staging), catalog, database)
-    staged += stage_all(spark, built)
-    swap_all(spark, staged)
+    with Publish(spark, database) as publish:
+        publish.write(tables)
+        publish.write(warehouse_tables(publish.written(STAGING_TABLE), catalog))
     return manifest(spark, database)
 
 

@@ -158,6 +158,30 @@ def used_payloads(payloads: DataFrame, index: DataFrame | None = None) -> DataFr
     return payloads.join(_used_ids(c), "payload_id", "left_semi")
 
 
+def land_records(payloads: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """Every payload's outcome and records as raw text, from the one pass that parses the bodies.
+
+    Written once to shared storage; rejects, quarantine and staging read it. A
+    payload without records has one row, whose ``position`` is null.
+    """
+    found = classify(payloads).select(*PAYLOAD_COLUMNS, "outcome", "records", F.posexplode_outer("content").alias("position", "rec"))
+    own = [F.col(name).alias(f"__{name}") for name in (*PAYLOAD_COLUMNS, "outcome", "records")]
+    return materialize(found.select(*own, "position", *record_text_columns(F.col("rec"), measures, flags=True)), "landed_records")
+
+
+def landed_payloads(landed: DataFrame) -> DataFrame:
+    """The index of payloads (see :func:`payload_index`) that landed records hold."""
+    firsts = landed.where(F.coalesce("position", F.lit(0)) == 0)
+    return firsts.select(*(F.col(f"__{name}").alias(name) for name in (*PAYLOAD_COLUMNS, "outcome", "records")))
+
+
+def used_texts(landed: DataFrame) -> DataFrame:
+    """The landed records of the latest accepted fetch of every URL."""
+    used = _used_ids(landed_payloads(landed))
+    records = landed.where("position IS NOT NULL").withColumn("payload_id", F.col("__payload_id").cast("long"))
+    return records.join(used, "payload_id", "left_semi").drop(*(f"__{name}" for name in (*PAYLOAD_COLUMNS, "outcome", "records")))
+
+
 def explode_records(payloads: DataFrame) -> DataFrame:
     """``payload_id, position, rec`` for every element of accepted payloads' content."""
     c = classify(payloads).where(F.col("outcome") == ACCEPTED)

@@ -18,7 +18,7 @@ from tallystar.operators.dimensions import dim_district as _dim_district
 from tallystar.operators.dimensions import dim_province as _dim_province
 from tallystar.plans import facts as F_
 from tallystar.plans import feed, history, ingest, reports, staging, warehouse
-from tallystar.sinks.modes import RECREATE, RELOAD, REPLACE, write_table
+from tallystar.sinks.versions import publish_table
 from tallystar.sources.tables import PAYLOADS, STAGING, read_catalog, read_payloads, read_staging, read_table_stream
 from tallystar.streaming import feed as stream_feed
 from tallystar.streaming import rollups
@@ -33,31 +33,31 @@ def _inputs(spark: SparkSession, root: str):
 def _publish_fact(spark: SparkSession, root: str, spec: F_.FactSpec) -> DataFrame:
     staging, _, measures = _inputs(spark, root)
     db = ensure_database(spark, DEFAULT_DATABASE)
-    return write_table(F_.build_fact(staging, measures, spec), f"{db}.{spec.name}", RECREATE, spec.schema)
+    return publish_table(F_.build_fact(staging, measures, spec), db, spec.name, F_.fact_part(spec))
 
 
 def province_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Totals per province and raw report date, one row per measure; recreated."""
+    """Totals per province and raw report date, one row per measure."""
     return _publish_fact(spark, root, F_.PROVINCE_DAILY)
 
 
 def province_monthly(spark: SparkSession, root: str) -> DataFrame:
-    """Totals per province and calendar month, one row per measure; recreated."""
+    """Totals per province and calendar month, one row per measure."""
     return _publish_fact(spark, root, F_.PROVINCE_MONTHLY)
 
 
 def province_yearly(spark: SparkSession, root: str) -> DataFrame:
-    """Totals per province and calendar year, one row per measure; recreated."""
+    """Totals per province and calendar year, one row per measure."""
     return _publish_fact(spark, root, F_.PROVINCE_YEARLY)
 
 
 def district_monthly(spark: SparkSession, root: str) -> DataFrame:
-    """Totals per district and calendar month, one row per measure; recreated."""
+    """Totals per district and calendar month, one row per measure."""
     return _publish_fact(spark, root, F_.DISTRICT_MONTHLY)
 
 
 def district_yearly(spark: SparkSession, root: str) -> DataFrame:
-    """Totals per district and calendar year in its own table; recreated."""
+    """Totals per district and calendar year in its own table."""
     return _publish_fact(spark, root, F_.DISTRICT_YEARLY)
 
 
@@ -92,21 +92,21 @@ def all_grain_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_province(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct province code/name pairs; reloaded keeping the table definition."""
+    """Distinct province code/name pairs."""
     db = ensure_database(spark, DEFAULT_DATABASE)
-    return write_table(_dim_province(read_staging(spark, root)), f"{db}.dim_province", RELOAD)
+    return publish_table(_dim_province(read_staging(spark, root)), db, "dim_province")
 
 
 def dim_district(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct district/province/name tuples; reloaded keeping the definition."""
+    """Distinct district/province/name tuples."""
     db = ensure_database(spark, DEFAULT_DATABASE)
-    return write_table(_dim_district(read_staging(spark, root)), f"{db}.dim_district", RELOAD)
+    return publish_table(_dim_district(read_staging(spark, root)), db, "dim_district")
 
 
 def dim_case(spark: SparkSession, root: str) -> DataFrame:
-    """Copy of the measure catalog; reloaded keeping the definition."""
+    """Copy of the measure catalog."""
     db = ensure_database(spark, DEFAULT_DATABASE)
-    return write_table(_dim_case(read_catalog(spark, root)), f"{db}.dim_case", RELOAD)
+    return publish_table(_dim_case(read_catalog(spark, root)), db, "dim_case")
 
 
 def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +178,7 @@ def province_monthly_named(spark: SparkSession, root: str) -> DataFrame:
 def payload_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Payloads that cannot be staged, with the reason; written to the rejects table."""
     db = ensure_database(spark, FEED_DATABASE)
-    return write_table(ingest.payload_rejects(_payloads(spark, root)), f"{db}.payload_rejects", REPLACE)
+    return publish_table(ingest.payload_rejects(_payloads(spark, root)), db, "payload_rejects")
 
 
 def payload_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -202,7 +202,7 @@ def measure_quarantine(spark: SparkSession, root: str) -> DataFrame:
     catalog = read_catalog(spark, root)
     bad = ingest.measure_quarantine(_payloads(spark, root), catalog_measures(catalog))
     db = ensure_database(spark, FEED_DATABASE)
-    return write_table(bad, f"{db}.measure_quarantine", REPLACE)
+    return publish_table(bad, db, "measure_quarantine")
 
 
 def stage_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -285,7 +285,7 @@ def staging_current(spark: SparkSession, root: str) -> DataFrame:
     """History and the landed feed reduced to one current record per district-day; replaces ``staging_current`` once complete."""
     new = ingest.stage_records(_payloads(spark, root), catalog_measures(read_catalog(spark, root)))
     db = ensure_database(spark, DEFAULT_DATABASE)
-    return write_table(history.current_records(read_staging(spark, root), new), f"{db}.staging_current", REPLACE)
+    return publish_table(history.current_records(read_staging(spark, root), new), db, "staging_current")
 
 
 def fact_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -1,66 +1,57 @@
 """A long-lived staging table that daily feeds merge into.
 
-Staging is stored partitioned by ``report_month``, the month bucket of the
-report date (``unparsed`` for dates that give none). Every row of one
-(district, raw date) pair has the same raw date and so lies in one partition.
-A merge therefore rewrites only the months the new records touch: old rows of
-those months minus the pairs the feed replaces, plus the new rows. They are
-written to new folders, and then each month's partition is pointed at its new
-folder. The old folders stay, so a merge that stops half-way loses no row and
-can be run again. A feed that carries the last sixty days rewrites two or
-three months, not the whole history.
+Staging is kept in one part per month of the report date (``unparsed`` for
+dates that give none). Every row of one (district, raw date) pair has the same
+raw date and so lies in one part. A merge therefore reads and rewrites only the
+months the new records touch: old rows of those months minus the pairs the feed
+replaces, plus the new rows. A feed that carries the last sixty days rewrites
+two or three months, not the whole history, and readers see all of them change
+at once (see :mod:`tallystar.sinks.versions`).
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.config import materialize
 from tallystar.functions.dates import month_bucket
+from tallystar.plans.facts import UNPARSED
 from tallystar.plans.ingest import upsert_staging
-from tallystar.sinks.modes import REPLACE, quote, write_table
+from tallystar.sinks.versions import Table, publish_together, read_version
+
 
-PARTITION = "report_month"
-UNPARSED = "unparsed"
+def report_month() -> Column:
+    """The part of a staging row."""
+    return F.coalesce(month_bucket("tanggal"), F.lit(UNPARSED))
 
 
-def with_partition(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(PARTITION, F.coalesce(month_bucket("tanggal"), F.lit(UNPARSED)))
+def months_of(rows: DataFrame) -> list[str]:
+    """The parts that rows fall into. Months have four-digit years, so the calendar bounds the list."""
+    return [row[0] for row in rows.select(report_month()).distinct().collect()]
 
 
 def create_staging(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
-    """Publish ``rows`` as the partitioned staging table (replace mode)."""
-    write_table(with_partition(rows), table, REPLACE, partition_by=(PARTITION,))
-    return spark.table(table).drop(PARTITION)
+    """Publish ``rows`` as the staging table, in place of any earlier rows."""
+    database, name = table.split(".")
+    publish_together(spark, database, [Table(name, rows, report_month())])
+    return spark.table(table)
 
 
 def merge_into_staging(spark: SparkSession, table: str, new_rows: DataFrame) -> DataFrame:
     """Replace every (district, raw date) pair ``new_rows`` carries; keep all others.
 
-    Only partitions of months present in ``new_rows`` are read and rewritten.
-    A table that does not exist yet is created from ``new_rows``. Returns the
-    whole staging table read back, without the partition column.
+    Only months present in ``new_rows`` are read and rewritten. A table that
+    does not exist yet is created from ``new_rows``. Returns the whole staging
+    table read back.
     """
     if not spark.catalog.tableExists(table):
         return create_staging(spark, table, new_rows)
-    current = spark.table(table)
-    columns = [c for c in current.columns if c != PARTITION]
-    typed = new_rows.select(*[F.col(f"`{c}`").cast(current.schema[c].dataType).alias(c) for c in columns])
+    database, name = table.split(".")
+    columns = spark.table(table).columns
     # The new rows are used twice (months touched, then the merge): compute them once.
-    incoming = materialize(with_partition(typed), "staging_incoming")
-    # Month buckets have four-digit years, so the calendar bounds this list.
-    months = [r[0] for r in incoming.select(PARTITION).distinct().collect()]
-    touched = current.where(F.col(PARTITION).isin(months))
-    merged = with_partition(upsert_staging(touched.drop(PARTITION), incoming.drop(PARTITION)))
-    database = spark.catalog.getTable(table).namespace[-1]
-    folder = f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/_merged/{uuid.uuid4().hex}"
-    # One task a month would be slow and one file a task too many: adaptive execution sizes the parts.
-    merged.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(folder)
-    for month in months:
-        partition = f"PARTITION ({PARTITION} = '{month}')"
-        spark.sql(f"ALTER TABLE {quote(table)} ADD IF NOT EXISTS {partition}")
-        spark.sql(f"ALTER TABLE {quote(table)} {partition} SET LOCATION '{folder}/{PARTITION}={month}'")
-    return spark.table(table).drop(PARTITION)
+    incoming = materialize(new_rows.select(*columns), "staging_incoming")
+    if months := months_of(incoming):
+        merged = upsert_staging(read_version(spark, database, name, parts=months).select(*columns), incoming)
+        publish_together(spark, database, [Table(name, merged, report_month(), months)])
+    return spark.table(table)

@@ -1,10 +1,10 @@
 """The star schema: build all eight tables from one snapshot, publish, report.
 
 A refresh validates the catalog against staging and refuses an empty
-snapshot before anything is computed or written, stages all eight tables,
-then swaps them in (see :mod:`tallystar.sinks.modes`). Rerunning it replaces
-rather than appends, so two refreshes over the same inputs give identical
-tables.
+snapshot before anything is computed or written, writes all eight tables,
+then switches them in together (see :mod:`tallystar.sinks.versions`).
+Rerunning it replaces rather than appends, so two refreshes over the same
+inputs give identical tables.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from tallystar.config import materialize as write_snapshot
 from tallystar.operators.catalog import CatalogError, Measure, resolve_measures
 from tallystar.operators.dimensions import DISTRICT_MAPPING, PROVINCE_MAPPING, dim_case, dim_district, dim_province
 from tallystar.operators.rollup import aggregate_groupings
-from tallystar.plans.facts import WAREHOUSE_FACTS, fact_from_groupings, grouping_keys
-from tallystar.sinks.modes import RECREATE, RELOAD, TableWrite, publish
+from tallystar.plans.facts import WAREHOUSE_FACTS, fact_from_groupings, fact_part, grouping_keys
+from tallystar.sinks.versions import Table, publish_together
 
 DIMENSIONS = ("dim_province", "dim_district", "dim_case")
 TABLES = (*DIMENSIONS, *(f.name for f in WAREHOUSE_FACTS))
@@ -45,10 +45,8 @@ def warehouse_groupings(staging: DataFrame, measures: Sequence[Measure]) -> Data
     return aggregate_groupings(staging, measures, grouping_keys(), groupings)
 
 
-def warehouse_writes(
-    spark: SparkSession, staging: DataFrame, catalog: DataFrame, database: str, allow_empty: bool = False
-) -> list[TableWrite]:
-    """Validate the inputs and return the eight table writes, built from one snapshot.
+def warehouse_tables(staging: DataFrame, catalog: DataFrame, allow_empty: bool = False) -> list[Table]:
+    """Validate the inputs and return the eight tables, built from one snapshot.
 
     Raises :class:`CatalogError` or :class:`EmptySnapshotError` before any
     table is written.
@@ -61,26 +59,19 @@ def warehouse_writes(
     if not allow_empty and snapshot.isEmpty():
         raise EmptySnapshotError("staging snapshot is empty; refusing to publish it")
     part = lambda name: snapshot.where(F.col("grouping") == name)
-    dimensions = {
-        "dim_province": dim_province(part("dim_province")),
-        "dim_district": dim_district(part("dim_district")),
-        "dim_case": write_snapshot(dim_case(catalog), "warehouse_catalog"),
-    }
-    writes = [TableWrite(df, f"{database}.{name}", RELOAD) for name, df in dimensions.items()]
-    for spec in WAREHOUSE_FACTS:
-        writes.append(TableWrite(fact_from_groupings(snapshot, measures, spec), f"{database}.{spec.name}", RECREATE, spec.schema))
-    return writes
+    tables = [
+        Table("dim_province", dim_province(part("dim_province"))),
+        Table("dim_district", dim_district(part("dim_district"))),
+        Table("dim_case", write_snapshot(dim_case(catalog), "warehouse_catalog")),
+    ]
+    return tables + [Table(spec.name, fact_from_groupings(snapshot, measures, spec), fact_part(spec)) for spec in WAREHOUSE_FACTS]
 
 
 def refresh(spark: SparkSession, staging: DataFrame, catalog: DataFrame, database: str, allow_empty: bool = False) -> DataFrame:
-    """Publish the eight tables into ``database`` and return the manifest.
-
-    The namespace is created if absent. Dimensions are written in reload mode
-    (their definition is kept), facts in recreate mode (declared schema).
-    """
-    writes = warehouse_writes(spark, staging, catalog, database, allow_empty)
+    """Publish the eight tables into ``database``, created if absent, and return the manifest."""
+    tables = warehouse_tables(staging, catalog, allow_empty)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    publish(spark, writes)
+    publish_together(spark, database, tables)
     return manifest(spark, database)
 
 
@@ -97,7 +88,7 @@ def manifest(spark: SparkSession, database: str, tables: Sequence[str] = TABLES)
     return out
 
 
-__all__ = ["CatalogError", "EmptySnapshotError", "manifest", "refresh", "warehouse_groupings", "warehouse_writes"]
+__all__ = ["CatalogError", "EmptySnapshotError", "manifest", "refresh", "warehouse_groupings", "warehouse_tables"]
 
 
 def _manifest_sql() -> str:

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
-from tallystar.operators.catalog import CatalogError, resolve_measures
+from tallystar.operators.catalog import CatalogError, catalog_measures, resolve_measures
 from tallystar.plans import feed, facts, ingest, jobs, staging, warehouse
 from tallystar.plans.warehouse import EmptySnapshotError
+from tallystar.sinks import versions
 from tallystar.sinks.modes import APPEND, RECREATE, RELOAD, REPLACE, write_table
 from tallystar.sources.tables import read_catalog, read_payloads, read_staging
 
@@ -51,25 +52,45 @@ def test_reload_keeps_comment_properties_and_location(spark):
     assert [t.name for t in spark.catalog.listTables("t_keep")] == ["d"]
 
 
-def test_merge_that_stops_keeps_all_rows(spark, sf0001, monkeypatch):
-    spark.sql("CREATE DATABASE IF NOT EXISTS t_stopped")
-    rows = read_staging(spark, sf0001)
-    staging.create_staging(spark, "t_stopped.s", rows)
-    before = spark.table("t_stopped.s").count()
-    real = type(spark).sql
+@pytest.mark.parametrize("stop_at", ["_write", "_show", "_commit"])
+def test_publish_that_stops_shows_only_old_tables(spark, sf0001, odd, monkeypatch, stop_at):
+    database, catalog = f"t_stopped{stop_at}", read_catalog(spark, odd)
+    warehouse.refresh(spark, read_staging(spark, odd), catalog, database)
+    staging.create_staging(spark, f"{database}.history", read_staging(spark, odd))
+    tables = [*warehouse.TABLES, "history"]
+    before = {name: _rows(spark.table(f"{database}.{name}")) for name in tables}
+    real, calls = getattr(versions, stop_at), []
 
-    def stop(self, statement, *args, **kwargs):
-        if "SET LOCATION" in statement:
-            raise RuntimeError("stopped before the switch")
-        return real(self, statement, *args, **kwargs)
+    def stop(*args):
+        calls.append(args)
+        if len(calls) == (1 if stop_at == "_commit" else 5):
+            raise RuntimeError("stopped on purpose")
+        return real(*args)
 
-    monkeypatch.setattr(type(spark), "sql", stop)
+    monkeypatch.setattr(versions, stop_at, stop)
     with pytest.raises(RuntimeError):
-        staging.merge_into_staging(spark, "t_stopped.s", rows.limit(50))
+        warehouse.refresh(spark, read_staging(spark, sf0001), catalog, database)
+    if stop_at != "_show":
+        calls[:] = [None] * (0 if stop_at == "_commit" else 4)
+        with pytest.raises(RuntimeError):
+            staging.merge_into_staging(spark, f"{database}.history", read_staging(spark, sf0001))
     monkeypatch.undo()
-    assert spark.table("t_stopped.s").count() == before
-    staging.merge_into_staging(spark, "t_stopped.s", rows.limit(0))
-    assert spark.table("t_stopped.s").count() == before
+    assert {name: _rows(spark.table(f"{database}.{name}")) for name in tables} == before
+    again = warehouse.refresh(spark, read_staging(spark, sf0001), catalog, database)
+    assert_same_rows(again, warehouse.MANIFEST_SQL, sf0001)
+
+
+def test_earlier_versions_stay_readable(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS t_versions")
+    rows = lambda text: spark.createDataFrame([(c, c.lower()) for c in text], "k string, v string")
+    first = versions.publish_together(spark, "t_versions", [versions.Table("t", rows("aAbB"), F.col("v"))])
+    wider = rows("X").withColumns({"v": F.lit("a"), "more": F.lit(1)})
+    versions.publish_together(spark, "t_versions", [versions.Table("t", wider, F.col("v"), ["a", "b"])])
+    assert _rows(spark.table("t_versions.t")) == [("X", "a", 1)]
+    assert _rows(versions.read_version(spark, "t_versions", "t", first).select("k")) == [("A",), ("B",), ("a",), ("b",)]
+    assert versions.read_version(spark, "t_versions", "t", parts=["b"]).count() == 0
+    versions.publish_together(spark, "t_versions", [versions.Table("t", rows(""), F.col("v"))])
+    assert spark.table("t_versions.t").count() == 0
 
 
 def test_refresh_reads_staging_once(spark, odd):
@@ -77,8 +98,8 @@ def test_refresh_reads_staging_once(spark, odd):
     measures = resolve_measures(catalog, source.columns)
     plan = warehouse.warehouse_groupings(source, measures)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1
-    for write in warehouse.warehouse_writes(spark, source, catalog, "t_plans"):
-        assert not any("case_staging" in f for f in write.df.inputFiles())
+    for table in warehouse.warehouse_tables(source, catalog):
+        assert not any("case_staging" in f for f in table.rows.inputFiles())
 
 
 def test_recreate_declares_types_and_leaves_others(spark):
@@ -158,8 +179,6 @@ def test_feed_to_warehouse_matches_refresh_of_staged_feed(spark, sf001):
 
 
 def test_staging_upsert_matches_sql(spark, odd):
-    from tallystar.operators.catalog import catalog_measures
-
     catalog = read_catalog(spark, odd)
     new = ingest.stage_records(read_payloads(spark, odd), catalog_measures(catalog)).drop("payload_id")
     merged = ingest.upsert_staging(read_staging(spark, odd), new)
@@ -167,27 +186,18 @@ def test_staging_upsert_matches_sql(spark, odd):
     assert_same_rows(merged, ingest.STAGING_UPSERT_SQL, odd)
 
 
-def test_partitioned_merge_rewrites_touched_months_only(spark, odd):
-    import os
-
-    from tallystar.operators.catalog import catalog_measures
-    from tallystar.plans import staging as staging_table
-
+def test_merge_rewrites_touched_months_only(spark, odd):
     spark.sql("CREATE DATABASE IF NOT EXISTS t_merge")
-    catalog = read_catalog(spark, odd)
-    new = ingest.stage_records(read_payloads(spark, odd), catalog_measures(catalog)).drop("payload_id")
-    staging_table.create_staging(spark, "t_merge.s", read_staging(spark, odd))
-    location = spark.sql("DESCRIBE TABLE EXTENDED t_merge.s").where("col_name = 'Location'").first().data_type
-    root = location.removeprefix("file:")
-    before = {d: os.listdir(os.path.join(root, d)) for d in os.listdir(root) if d.startswith("report_month=")}
-    out = staging_table.merge_into_staging(spark, "t_merge.s", new)
+    new = ingest.stage_records(read_payloads(spark, odd), catalog_measures(read_catalog(spark, odd))).drop("payload_id")
+    staging.create_staging(spark, "t_merge.s", read_staging(spark, odd))
+    _, before = versions.latest_parts(spark, "t_merge")
+    out = staging.merge_into_staging(spark, "t_merge.s", new)
     assert_same_rows(out, ingest.STAGING_UPSERT_SQL, odd)
-    after = {d: os.listdir(os.path.join(root, d)) for d in os.listdir(root) if d.startswith("report_month=")}
-    touched = {r[0] for r in new.select(F.date_format(F.regexp_extract("tanggal", r"^(\d{4}-\d{1,2}-\d{1,2})", 1).try_cast("date"), "yyyy-MM")).distinct().collect()}
-    untouched = [d for d in before if d.split("=", 1)[1] not in {str(t) for t in touched} and "__HIVE_DEFAULT" not in d]
-    assert untouched and all(before[d] == after[d] for d in untouched)
-    again = staging_table.merge_into_staging(spark, "t_merge.s", new)
-    assert_same_rows(again, ingest.STAGING_UPSERT_SQL, odd)
+    _, after = versions.latest_parts(spark, "t_merge")
+    touched = {f"s/{month}" for month in staging.months_of(new)}
+    assert {part for part in after if after[part] != before.get(part)} == touched and set(before) - touched
+    assert_same_rows(staging.merge_into_staging(spark, "t_merge.s", new), ingest.STAGING_UPSERT_SQL, odd)
+    assert staging.merge_into_staging(spark, "t_merge.s", new.limit(0)).count() == out.count()
 
 
 def test_manifests_match_sql(spark, odd):
@@ -208,16 +218,14 @@ def test_refresh_failing_mid_computation_leaves_tables(spark, sf0001):
 
 
 def test_merge_into_absent_staging_creates_it(spark, sf0001):
-    from tallystar.plans import staging as staging_table
-
     spark.sql("CREATE DATABASE IF NOT EXISTS t_merge_new")
     rows = read_staging(spark, sf0001)
-    out = staging_table.merge_into_staging(spark, "t_merge_new.s", rows)
+    out = staging.merge_into_staging(spark, "t_merge_new.s", rows)
     assert out.columns == rows.columns and out.count() == rows.count()
 
 
 def test_merged_rows_survive_the_next_run(spark, odd):
     jobs.staging_upsert(spark, odd, "t_history")
-    extra = spark.table("t_history.staging_history").limit(1).drop("report_month").withColumns({"tanggal": F.lit("2019-12-31"), "kode_kab": F.lit("000001")})
+    extra = spark.table("t_history.staging_history").limit(1).withColumns({"tanggal": F.lit("2019-12-31"), "kode_kab": F.lit("000001")})
     staging.merge_into_staging(spark, "t_history.staging_history", extra)
     assert jobs.staging_upsert(spark, odd, "t_history").where("kode_kab = '000001'").count() == 1
