@@ -10,6 +10,8 @@ to the sentinel followed by ``]``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ _SENTINEL_JSON = '"\\u0000eob\\u0000"'
 # A JSON value or text that is an optionally signed integer once white space is trimmed.
 INTEGER_TEXT = r"^\s*([+-]?\d+)\s*$"
 
+# All digits of any double, without an exponent.
+PLAIN_DECIMAL = "0." + "#" * 340
+
 
 def wrapped_document(body: Column) -> Column:
     """``array<variant>`` of ``[body, sentinel]``, NULL when the wrapper does not parse."""
@@ -42,26 +47,28 @@ def content_array(doc: Column, path: str = "$.data.content") -> Column:
     return F.try_variant_get(doc, path, "array<variant>")
 
 
-def field_text(rec: Column, path: str) -> Column:
-    """A record field as text.
+def fields(rec: Column, names: Sequence[str]) -> Column:
+    """A struct of the named top-level fields of a record, as variants read in one pass; NULL unless it is an object."""
+    quoted = ("`" + name.replace("`", "``") + "`" for name in names)
+    return F.try_variant_get(rec, "$", f"struct<{', '.join(f'{name}: variant' for name in quoted)}>")
+
 
-    JSON strings come back unchanged, numbers as their integer text when
-    integral, booleans as ``true``/``false``; absent or null fields are NULL.
+def value_text(value: Column) -> Column:
+    """A variant as text.
+
+    JSON strings come back unchanged, numbers as plain decimal text (integer
+    text when integral), booleans as ``true``/``false``; absent or null fields
+    are NULL.
     """
-    text = F.try_variant_get(rec, path, "string")
-    integral_double = text.rlike(r"^-?\d+\.0$") & (
-        F.schema_of_variant(F.try_variant_get(rec, path, "variant")) != F.lit("STRING")
-    )
-    # Large doubles print with an exponent, such as 1.0E7.
-    number = text.try_cast("decimal(38,6)")
-    integral_exponent = text.rlike(r"^-?\d+\.\d+E\d+$") & (number == F.floor(number)) & (
-        F.schema_of_variant(F.try_variant_get(rec, path, "variant")) != F.lit("STRING")
-    )
-    return (
-        F.when(integral_double, F.regexp_replace(text, r"\.0$", ""))
-        .when(integral_exponent, number.cast("decimal(38,0)").cast("string"))
-        .otherwise(text)
-    )
+    text = F.try_variant_get(value, "$", "string")
+    # Only doubles print like this, or strings that look like one.
+    printed_double = text.rlike(r"^-?\d+\.(0$|\d+E)") & (F.schema_of_variant(value) != F.lit("STRING"))
+    return F.when(printed_double, F.call_function("format_number", text.try_cast("double"), F.lit(PLAIN_DECIMAL))).otherwise(text)
+
+
+def field_text(rec: Column, path: str) -> Column:
+    """The field of a record at ``path`` as text (see :func:`value_text`)."""
+    return value_text(F.try_variant_get(rec, path, "variant"))
 
 
 def integer_value(text: Column) -> Column:
@@ -73,7 +80,7 @@ def is_integer_text(text: Column) -> Column:
     return text.rlike(INTEGER_TEXT)
 
 
-def is_fractional_number(rec: Column, path: str) -> Column:
+def is_fractional_number(value: Column) -> Column:
     """True when the value is a JSON number written with a fraction or an exponent.
 
     ``3.0`` and ``1e3`` print as integers but are not JSON integers. The
@@ -81,8 +88,5 @@ def is_fractional_number(rec: Column, path: str) -> Column:
     the long range, a DECIMAL of 19 or more digits with scale 0), other
     numbers DOUBLE or a narrower DECIMAL.
     """
-    kind = F.schema_of_variant(F.try_variant_get(rec, path, "variant"))
-    precision = F.regexp_extract(kind, r"^DECIMAL\((\d+),(\d+)\)$", 1)
-    scale = F.regexp_extract(kind, r"^DECIMAL\((\d+),(\d+)\)$", 2)
-    wide_integer = (scale == "0") & (precision.try_cast("int") >= 19)
-    return F.coalesce(kind.isin("DOUBLE", "FLOAT") | (kind.startswith("DECIMAL(") & ~wide_integer), F.lit(False))
+    kind = F.schema_of_variant(value)
+    return F.coalesce(kind.rlike(r"^(DOUBLE|FLOAT|DECIMAL\((\d|1[0-8]),|DECIMAL\(\d+,[1-9])"), F.lit(False))

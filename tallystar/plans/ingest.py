@@ -29,10 +29,12 @@ from tallystar.functions.json import (
     content_array,
     document,
     field_text,
+    fields,
     integer_value,
     is_complete_json,
     is_fractional_number,
     is_integer_text,
+    value_text,
     wrapped_document,
 )
 from tallystar.operators.catalog import Measure
@@ -56,13 +58,6 @@ class RejectedPayloadsError(ValueError):
     """Some payloads cannot be staged and the run was asked to fail on rejects."""
 
 
-def _json_key(name: str) -> str:
-    """JSON path of a top-level key, for keys taken from the catalog."""
-    if "'" in name or "\\" in name:
-        raise ValueError(f"record key {name!r} cannot be addressed by a JSON path")
-    return f"$['{name}']"
-
-
 def _once(*cols: Column) -> Column:
     """Evaluate ``cols`` once per row as generator output (an optimizer boundary)."""
     return F.inline(F.array(F.struct(*cols)))
@@ -202,14 +197,12 @@ def record_text_columns(rec: Column, measures: Sequence[Measure], flags: bool =
     numbers that are not integer tokens (``3.0``, ``1e3``), whose text alone
     looks integral; typing and quarantine need it, raw-text output does not.
     """
-    cols = [field_text(rec, _json_key(k)).alias(k) for k in TEXT_FIELDS]
-    cols += [field_text(rec, _json_key(m)).alias(m) for m in _measure_names(measures)]
-    cols += [
-        field_text(rec, "$['meta']['src']").alias("meta_src"),
-        field_text(rec, _json_key("updated_at")).alias("updated_at"),
-    ]
+    names = _measure_names(measures)
+    found = fields(rec, [*dict.fromkeys([*TEXT_FIELDS, *names, "meta", "updated_at"])])
+    cols = [value_text(found[name]).alias(name) for name in (*TEXT_FIELDS, *names)]
+    cols += [field_text(found["meta"], "$.src").alias("meta_src"), value_text(found["updated_at"]).alias("updated_at")]
     if flags:
-        cols += [is_fractional_number(rec, _json_key(m)).alias(_fraction(m)) for m in _measure_names(measures)]
+        cols += [is_fractional_number(found[name]).alias(_fraction(name)) for name in names]
     return cols
 
 

@@ -204,3 +204,9 @@ def test_flatten_takes_any_new_field(spark):
     got = row.asDict()
     assert got.pop("payload_id") == 1 and got.pop("position") == 0
     assert got == {"position_2": 7, "Note": "a", "note_2": "b", "gone": None, "a`b": 1, "a:b c": 2, "VOID": 3, "meta.src": "x", "meta.src_2": "y"}
+
+
+def test_numbers_are_printed_as_plain_decimals(spark):
+    cases = {"1e33": "1" + "0" * 33, "1e-7": "0.0000001", "1.23456785e7": "12345678.5", "-1.25E-10": "-0.000000000125", "3.0": "3", "1.50": "1.5", '"1.0E7"': "1.0E7"}
+    rows = spark.createDataFrame([(json, f'{{"a": {json}}}') for json in cases], "json string, record string").withColumn("v", F.parse_json("record"))
+    assert {row.json: row.text for row in rows.select("json", field_text(F.col("v"), "$.a").alias("text")).collect()} == cases
