@@ -18,11 +18,11 @@ from tallystar.config import materialize
 from tallystar.operators.catalog import catalog_measures
 from tallystar.operators.dimensions import dim_case
 from tallystar.plans import ingest
-from tallystar.plans.warehouse import manifest, warehouse_tables
+from tallystar.plans.staging import report_month
+from tallystar.plans.warehouse import STAGING, manifest, warehouse_tables
 from tallystar.sinks.versions import Publish, Table, publish_together
 from tallystar.sources.http import BatchFetcher, fetch_payloads, http_batch_fetcher, land_payloads
 
-STAGING_TABLE = "case_staging"
 REJECTS_TABLE = "payload_rejects"
 QUARANTINE_TABLE = "measure_quarantine"
 CATALOG_TABLE = "case_catalog"
@@ -43,7 +43,7 @@ def _feed_tables(payloads: DataFrame, catalog: DataFrame, keep_payload_id: bool,
     return [
         Table(REJECTS_TABLE, rejects),
         Table(QUARANTINE_TABLE, ingest.quarantine_from_texts(texts, measures)),
-        Table(STAGING_TABLE, staging if keep_payload_id else staging.drop("payload_id")),
+        Table(STAGING, staging if keep_payload_id else staging.drop("payload_id"), report_month()),
         Table(CATALOG_TABLE, dim_case(catalog)),
     ]
 
@@ -63,7 +63,7 @@ def stage_feed(
     tables = _feed_tables(payloads, catalog, True, fail_on_rejects)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     publish_together(spark, database, tables)
-    return spark.table(f"{database}.{STAGING_TABLE}")
+    return spark.table(f"{database}.{STAGING}")
 
 
 def feed_to_warehouse(
@@ -74,7 +74,7 @@ def feed_to_warehouse(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     with Publish(spark, database) as publish:
         publish.write(tables)
-        publish.write(warehouse_tables(publish.written(STAGING_TABLE), catalog))
+        publish.write(warehouse_tables(publish.written(STAGING), catalog))
     return manifest(spark, database)
 
 

@@ -17,7 +17,7 @@ from tallystar.operators.dimensions import dim_case as _dim_case
 from tallystar.operators.dimensions import dim_district as _dim_district
 from tallystar.operators.dimensions import dim_province as _dim_province
 from tallystar.plans import facts as F_
-from tallystar.plans import feed, history, ingest, reports, staging, warehouse
+from tallystar.plans import feed, history, ingest, reports, staging, update, warehouse
 from tallystar.sinks.versions import publish_table
 from tallystar.sources.tables import PAYLOADS, STAGING, read_catalog, read_payloads, read_staging, read_table_stream
 from tallystar.streaming import feed as stream_feed
@@ -231,6 +231,20 @@ def staging_upsert(spark: SparkSession, root: str, database: str = DEFAULT_DATAB
     return staging.merge_into_staging(spark, table, new)
 
 
+def warehouse_incremental(spark: SparkSession, root: str, database: str = "covid_daily") -> DataFrame:
+    """Update a published warehouse with the landed feed; its five facts as one long table.
+
+    The folder's staging snapshot seeds the warehouse when it is absent.
+    """
+    catalog = read_catalog(spark, root)
+    ensure_database(spark, database)
+    if not spark.catalog.tableExists(f"{database}.{warehouse.STAGING}"):
+        warehouse.refresh(spark, read_staging(spark, root), catalog, database, keep_staging=True)
+    new = ingest.stage_records(_payloads(spark, root), catalog_measures(catalog))
+    update.update_warehouse(spark, database, new, catalog)
+    return update.published_facts(spark, database)
+
+
 def stream_province_daily(spark: SparkSession, root: str) -> DataFrame:
     """Province daily totals kept up to date by a stream over staging."""
     staging, _, measures = _inputs(spark, root)

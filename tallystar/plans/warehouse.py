@@ -20,9 +20,11 @@ from tallystar.operators.catalog import CatalogError, Measure, resolve_measures
 from tallystar.operators.dimensions import DISTRICT_MAPPING, PROVINCE_MAPPING, dim_case, dim_district, dim_province
 from tallystar.operators.rollup import aggregate_groupings
 from tallystar.plans.facts import WAREHOUSE_FACTS, fact_from_groupings, fact_part, grouping_keys
+from tallystar.plans.staging import report_month
 from tallystar.sinks.versions import Table, publish_together
 
 DIMENSIONS = ("dim_province", "dim_district", "dim_case")
+STAGING = "case_staging"
 TABLES = (*DIMENSIONS, *(f.name for f in WAREHOUSE_FACTS))
 
 MANIFEST_SCHEMA = T.StructType(
@@ -67,9 +69,18 @@ def warehouse_tables(staging: DataFrame, catalog: DataFrame, allow_empty: bool =
     return tables + [Table(spec.name, fact_from_groupings(snapshot, measures, spec), fact_part(spec)) for spec in WAREHOUSE_FACTS]
 
 
-def refresh(spark: SparkSession, staging: DataFrame, catalog: DataFrame, database: str, allow_empty: bool = False) -> DataFrame:
-    """Publish the eight tables into ``database``, created if absent, and return the manifest."""
+def refresh(
+    spark: SparkSession, staging: DataFrame, catalog: DataFrame, database: str, allow_empty: bool = False, keep_staging: bool = False
+) -> DataFrame:
+    """Publish the eight tables into ``database``, created if absent, and return the manifest.
+
+    With ``keep_staging`` the staging rows are published beside them, by month,
+    so that later feeds can update the warehouse
+    (:func:`tallystar.plans.update.update_warehouse`).
+    """
     tables = warehouse_tables(staging, catalog, allow_empty)
+    if keep_staging:
+        tables.append(Table(STAGING, staging, report_month()))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     publish_together(spark, database, tables)
     return manifest(spark, database)
