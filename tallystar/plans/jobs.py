@@ -17,7 +17,7 @@ from tallystar.operators.dimensions import dim_case as _dim_case
 from tallystar.operators.dimensions import dim_district as _dim_district
 from tallystar.operators.dimensions import dim_province as _dim_province
 from tallystar.plans import facts as F_
-from tallystar.plans import feed, history, ingest, reports, staging, update, warehouse
+from tallystar.plans import feed, history, ingest, profile, reports, staging, update, warehouse
 from tallystar.sinks.versions import publish_table
 from tallystar.sources.tables import PAYLOADS, STAGING, read_catalog, read_payloads, read_staging, read_table_stream
 from tallystar.streaming import feed as stream_feed
@@ -192,6 +192,11 @@ def json_records(spark: SparkSession, root: str) -> DataFrame:
     return ingest.json_records(_payloads(spark, root), catalog_measures(catalog))
 
 
+def feed_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every field the feed sends, by JSON type, and known fields that it no longer sends."""
+    return profile.feed_field_profile(_payloads(spark, root), catalog_measures(read_catalog(spark, root)))
+
+
 def json_flatten(spark: SparkSession, root: str) -> DataFrame:
     """Accepted records flattened under a schema inferred from the data."""
     return ingest.json_flatten(_payloads(spark, root))

@@ -9,6 +9,7 @@ even read. Everything is switched in at once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,12 +87,13 @@ def update_warehouse(spark: SparkSession, database: str, new_rows: DataFrame, ca
     with Publish(spark, database) as publish:
         publish.write([Table(STAGING, upsert_staging(before, incoming), report_month(), months)])
         merged = publish.written(STAGING).select(*columns)
-        for finest, *coarser in CHAINS:
+
+        def update_facts(finest: FactSpec, *coarser: FactSpec) -> None:
             keys = {finest.geo_name: F.col(finest.geo_source).cast("string"), finest.period_name: period(F.col("tanggal").cast("string"), finest.grain)}
             touched = materialize(changed.select(*(key.alias(name) for name, key in keys.items())).distinct(), "touched_groups")
             rows = null_safe_join(merged.withColumns(keys), touched, list(keys), "left_semi")
             totals = rollup_measures(rows, measures, {name: F.col(name) for name in keys})
-            for spec, finer in zip([finest, *coarser], [None, finest, *coarser]):
+            for finer, spec in zip([None, finest, *coarser], [finest, *coarser]):
                 if finer:
                     wider = {spec.geo_name: F.col(spec.geo_name), spec.period_name: _coarser(finer, spec)}
                     touched = touched.select(*(key.alias(name) for name, key in wider.items())).distinct()
@@ -100,10 +102,16 @@ def update_warehouse(spark: SparkSession, database: str, new_rows: DataFrame, ca
                 current = read_version(spark, database, spec.name, parts=years)
                 last_id = spark.table(f"{database}.{spec.name}").agg(F.max("id")).first()[0] or 0
                 publish.write([Table(spec.name, _replace_groups(current, totals, touched, spec, last_id), fact_part(spec), years)])
-        publish.write([
-            _update_dimension(spark, database, "dim_province", PROVINCE_MAPPING, removed, merged, months),
-            _update_dimension(spark, database, "dim_district", DISTRICT_MAPPING, removed, merged, months),
-        ])
+
+        def update_dimension(name: str, mapping: dict[str, str]) -> None:
+            publish.write([_update_dimension(spark, database, name, mapping, removed, merged, months)])
+
+        # None of these needs another: run them side by side.
+        with ThreadPoolExecutor() as pool:
+            running = [pool.submit(update_facts, *chain) for chain in CHAINS]
+            running += [pool.submit(update_dimension, *dim) for dim in (("dim_province", PROVINCE_MAPPING), ("dim_district", DISTRICT_MAPPING))]
+            for done in running:
+                done.result()
 
 
 def published_facts(spark: SparkSession, database: str) -> DataFrame:

@@ -84,8 +84,8 @@ def _show(spark: SparkSession, database: str, table: Table) -> None:
 
 def _commit(spark: SparkSession, database: str, version: str, parts: dict[str, str]) -> None:
     """Add the record that switches every table: one row in one file."""
-    record = spark.createDataFrame([(version, parts)], "version string, parts map<string,string>")
-    record.coalesce(1).write.insertInto(f"{database}.{VERSIONS}")
+    held = F.map_from_arrays(*(F.lit(list(names)).cast("array<string>") for names in (parts.keys(), parts.values())))
+    spark.range(1, numPartitions=1).select(F.lit(version), held).write.insertInto(f"{database}.{VERSIONS}")
 
 
 _PUBLISHING = threading.RLock()
