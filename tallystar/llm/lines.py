@@ -1,14 +1,14 @@
-"""Removal of passages that repeat across documents, by aligning pairs of documents line by line."""
+"""Removal of passages that repeat across documents, by aligning pairs of documents that share rare lines."""
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
+import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm.store import keep
@@ -16,39 +16,43 @@ from tallystar.sources.tables import read_parquet_table
 
 # The shortest repeated passage that is removed.
 MIN_WORDS = 40
-# Odd, so that powers of it have inverses modulo 2^64.
-ROLL = 0x9E3779B97F4A7C15
-
-
-def text_lines(text: Column) -> Column:
-    """The lines of a text, cut further after each sentence, with all their characters."""
-    return F.split(text, r"(?<=\n)|(?<=[.!?] )")
-
-
-def block_keys(hashes: np.ndarray, words: np.ndarray, doc_ends: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each line the hash of it and the lines after it up to ``min_words`` words, and where that block ends.
-
-    One line alone may be common; a block of so many words is rare unless its
-    passage repeats. Every common passage of ``min_words`` words has such a
-    block at its first line. The end is 0 where a document has too few words left.
-    """
-    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
-    end = np.searchsorted(total, total[:-1] + min_words)
-    end[(end > doc_ends) | (words == 0)] = 0
-    with np.errstate(over="ignore"):
-        powers = np.cumprod(np.full(len(hashes), ROLL, np.uint64))
-        inverses = np.cumprod(np.full(len(hashes), pow(ROLL, -1, 1 << 64), np.uint64))
-        rolled = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers, dtype=np.uint64)])
-        keys = (rolled[end] - rolled[:-1]) * inverses
-    return keys.view(np.int64), end
-
-
-def patience_anchors(later: list[tuple[int, int]], earlier: dict[int, int]) -> list[tuple[int, int]]:
-    """Places (in the later, in the earlier) of common keys in the longest sequence that keeps the order of both."""
+# A shorter line is too common to tell that two documents overlap, so the next ones join it; of a longer one the beginning tells enough.
+LINE_CHARS, LINE_BEGIN = 24, 240
+# Documents are compared when their shared lines, which may overlap, have so many characters.
+SHARED_CHARS = 80
+# So many later documents are compared with one copy of the document before them.
+LATER_PER_COPY = 500
+
+# Lines end at line breaks, and after sentences, clauses and long words, so that every passage has whole lines in it.
+LINE_END = re.compile(r"[\n。！？、，]|[.!?,;:] |\b\w{10,} ")
+# Characters of scripts without blanks count as words of their own.
+UNSPACED = r"぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003FFFF"
+WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
+INNER = re.compile(rf"[^\s{UNSPACED}]{{2}}")
+
+
+def rare_lines(text: str) -> Iterator[tuple[str, int]]:
+    """What follows each beginning of a line, long enough to be rare, and where it begins."""
+    starts = [0, *(found.end() for found in LINE_END.finditer(text))]
+    ends, last = [*starts[1:], len(text)], 0
+    for start in starts:
+        while last < len(ends) and ends[last] - start < LINE_CHARS:
+            last += 1
+        if last == len(ends):
+            break
+        yield text[start : min(ends[last], start + LINE_BEGIN)].rstrip(), start
+
+
+def line_key(line: str) -> int:
+    """A hash of a line whose lowest byte is its length, 255 at most."""
+    return (xxhash.xxh64_intdigest(line) & ~255 | min(len(line), 255)) - (1 << 63)
+
+
+def patience_anchors(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The longest part of ``pairs``, sorted by the first place, in which the second places rise too."""
     tops: list[int] = []
     piles: list[tuple[int, int, tuple | None]] = []
-    for place, key in later:
-        other = earlier[key]
+    for place, other in pairs:
         at = bisect_left(tops, other)
         card = (place, other, piles[at - 1] if at else None)
         tops[at : at + 1], piles[at : at + 1] = [other], [card]
@@ -59,117 +63,169 @@ def patience_anchors(later: list[tuple[int, int]], earlier: dict[int, int]) -> l
     return found[::-1]
 
 
-def common_lines(later: np.ndarray, later_words: np.ndarray, earlier: np.ndarray, earlier_words: np.ndarray, min_words: int) -> np.ndarray:
-    """Which lines of the later document lie in passages of ``min_words`` words that the earlier one holds too.
+def _agreement(a: str, b: str) -> int:
+    """How many characters from the start two texts have in common."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
+
+
+def _reach(a: str, i: int, b: str, j: int) -> int:
+    """How far the texts agree from two places on; looks ahead no further than twice that."""
+    step = 64
+    while a[i : i + step] == b[j : j + step] and i + step < len(a) and j + step < len(b):
+        step *= 2
+    return _agreement(a[i : i + step], b[j : j + step])
+
+
+def _reach_back(a: str, i: int, b: str, j: int) -> int:
+    step = 64
+    while step < min(i, j) and a[i - step : i] == b[j - step : j]:
+        step *= 2
+    return _agreement(a[max(i - step, 0) : i][::-1], b[max(j - step, 0) : j][::-1])
+
 
-    Block hashes found once in both documents anchor the alignment (if there
-    are none, their first places do) and each anchor grows to the whole common
-    passage. Moved and repeated passages are found by aligning what is left again.
+def _passage(later: str, at: int, earlier: str, other: int) -> tuple[int, int]:
+    """The common passage around two equal lines, grown to both sides by whole words."""
+    back, ahead = _reach_back(later, at, earlier, other), _reach(later, at, earlier, other)
+    start, end, shift = at - back, at + ahead, other - at
+    cut = lambda place: any(INNER.match(text, p - 1) for text, p in ((later, place), (earlier, place + shift)) if p > 0)
+    while start < at and (cut(start) or later[start].isspace()):
+        start += 1
+    while end > at and cut(end):
+        end -= 1
+    return start, end
+
+
+def common_passages(later: str, earlier: str, places: dict[str, list[int]], min_words: int) -> list[tuple[int, int]]:
+    """Where in ``later`` passages of ``min_words`` words or more lie that ``earlier`` holds too.
+
+    ``places`` tells where each rare line of ``earlier`` begins. Lines found once
+    in both documents anchor a patience alignment, and each anchor grows word by
+    word beyond its line. Then the lines outside these passages are tried, so
+    moved and repeated passages are found too.
     """
-    common = np.zeros(len(later), bool)
-    ends_of = lambda lines: np.full(len(lines), len(lines))
-    keys, ends = block_keys(later.view(np.uint64), later_words, ends_of(later), min_words)
-    other_keys, other_ends = block_keys(earlier.view(np.uint64), earlier_words, ends_of(earlier), min_words)
-    others = other_keys[other_ends > 0].tolist()
-    times, places = Counter(others), {}
-    for place, key in zip(np.flatnonzero(other_ends).tolist(), others):
-        places.setdefault(key, place)
-    left = [(place, key) for place, key in zip(np.flatnonzero(ends).tolist(), keys[ends > 0].tolist()) if key in places]
-    while left:
-        here = Counter(key for _, key in left)
-        once = [(place, key) for place, key in left if here[key] == 1 == times[key]]
-        if not once:
-            first = {key: place for place, key in reversed(left)}
-            once = sorted((place, key) for key, place in first.items())
-        done = np.zeros(len(later), bool)
-        for place, other in patience_anchors(once, places):
-            if done[place]:
-                continue
-            start, end = place, ends[place]
-            while start and other and later[start - 1] == earlier[other - 1]:
-                start, other = start - 1, other - 1
-            after = other + end - start
-            while end < len(later) and after < len(earlier) and later[end] == earlier[after]:
-                end, after = end + 1, after + 1
-            common[start:end] = True
-            done[start : max(start, place) + 1] = True
-        left = [(place, key) for place, key in left if not (done[place] or common[place : ends[place]].all())]
-    return common
-
-
-def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per document and version of its text the runs of lines to remove: ``doc_id``, ``version``, ``runs`` (from, to).
-
-    Documents overlap when they share a block hash. Each is aligned with the
-    first document that holds the block, so a passage in n documents makes
-    n - 1 pairs. Only line hashes travel, never texts.
+    shared = [(line, at) for line, at in rare_lines(later) if line in places]
+    once: dict[str, int | None] = {}
+    for line, at in shared:
+        once[line] = None if line in once else at
+    unique = [(at, places[line][0]) for line, at in once.items() if at is not None and len(places[line]) == 1]
+    starts: list[int] = []
+    passages: list[tuple[int, int]] = []
+
+    def covered(at: int) -> bool:
+        before = bisect_right(starts, at)
+        return before > 0 and at < passages[before - 1][1]
+
+    def grow(at: int, other: int) -> None:
+        start, end = _passage(later, at, earlier, other)
+        if end - start >= min_words and sum(1 for _ in WORD.finditer(later, start, end)) >= min_words:
+            where = bisect_right(starts, start)
+            starts.insert(where, start)
+            passages.insert(where, (start, end))
+
+    for at, other in patience_anchors(unique):
+        if not covered(at):
+            grow(at, other)
+    for line, at in shared:
+        for other in places[line]:
+            if not covered(at):
+                grow(at, other)
+    return passages
+
+
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Per document and version of its text the passages to remove: ``doc_id``, ``version``, ``spans`` (from, to, in characters).
+
+    Documents overlap when they share rare lines. Each is aligned with the first
+    document that holds a line, so a line in n documents makes n - 1 pairs.
+    The first document is copied once for every ``LATER_PER_COPY`` later ones,
+    which spreads a passage that very many documents hold over many tasks.
     """
-    line_words = lambda line: F.length(line) - F.length(F.translate(line, " ", "")) + 1
-    lines = F.transform(text_lines(F.coalesce("text", F.lit(""))), lambda line: F.trim(line, F.lit(" \t\r\n")))
-    hashed = keep(
-        docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("version"), lines.alias("lines")).select(
-            "doc_id",
-            "version",
-            F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-            F.transform("lines", lambda line: F.when(line == "", 0).otherwise(line_words(line))).alias("words"),
-        ),
-        "line-hashes",
-    )
-    id_type = hashed.schema["doc_id"].dataType.simpleString()
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                sizes = part["hashes"].value_lengths().to_numpy()
-                doc = np.repeat(np.arange(len(part)), sizes)
-                keys, ends = block_keys(part["hashes"].flatten().to_numpy().view(np.uint64), part["words"].flatten().to_numpy(), np.cumsum(sizes)[doc], min_words)
-                found = np.flatnonzero(ends)
-                yield pa.record_batch([pa.array(keys[found]), part["doc_id"].take(pa.array(doc[found]))], names=["key", "doc_id"])
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = []
-            for row in zip(*(batch[name] for name in ("hashes", "words", "first_hashes", "first_words"))):
-                common = common_lines(*(values.values.to_numpy() for values in row), min_words)
-                edges = np.flatnonzero(np.diff(common, prepend=False, append=False))
-                runs.append([{"from": int(a), "to": int(b)} for a, b in zip(edges[::2], edges[1::2])])
-            yield pa.record_batch([batch["doc_id"], batch["version"], pa.array(runs, RUNS)], names=["doc_id", "version", "runs"])
-
-    found = hashed.select("doc_id", "hashes", "words").mapInArrow(blocks, f"key long, doc_id {id_type}")
-    repeated = found.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    pairs = found.join(repeated, "key").where("doc_id > first_id").select("doc_id", "first_id").distinct()
-    firsts = hashed.select(F.col("doc_id").alias("first_id"), F.col("hashes").alias("first_hashes"), F.col("words").alias("first_words"))
-    aligned = pairs.join(hashed, "doc_id").join(firsts, "first_id").drop("first_id")
-    runs = aligned.mapInArrow(align, f"doc_id {id_type}, version long, runs array<struct<from: int, to: int>>")
-    return runs.groupBy("doc_id", "version").agg(F.flatten(F.collect_list("runs")).alias("runs")).where(F.size("runs") > 0)
-
-
-RUNS = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
+            keys = [{line_key(line) for line, _ in rare_lines(text.as_py())} for text in batch["text"]]
+            rows = pa.array([row for row, own in enumerate(keys) for _ in own], pa.int32())
+            yield pa.record_batch([pa.array([key for own in keys for key in own], pa.int64()), batch["doc_id"].take(rows)], names=["key", "doc_id"])
 
+    found = keep(texts.mapInArrow(hash_lines, f"key long, doc_id {id_type}"), "line-hashes")
+    repeated = found.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    shared = found.join(repeated, "key").where("doc_id > first_id").groupBy("doc_id", "first_id").agg(F.sum(F.col("key").bitwiseAND(255)).alias("chars"))
+    pairs = keep(shared.where(F.col("chars") >= SHARED_CHARS).select("doc_id", "first_id"), "line-pairs")
+    copies = pairs.groupBy("first_id").agg(F.ceil(F.count(F.lit(1)) / LATER_PER_COPY).cast("int").alias("copies"))
+    later = pairs.join(copies, "first_id").select("doc_id", "first_id", F.pmod(F.xxhash64("doc_id"), F.col("copies")).cast("int").alias("copy"))
+    firsts = texts.withColumnRenamed("doc_id", "first_id").join(copies, "first_id")
+    firsts = firsts.select("first_id", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), F.lit(None).cast(id_type).alias("doc_id"), "text")
+    rows = firsts.unionByName(texts.join(later, "doc_id")).repartition("first_id", "copy").sortWithinPartitions("first_id", "copy", F.col("doc_id").asc_nulls_first())
 
-def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, held, ids, versions, spans = None, [], [], [], []
+        for batch in batches:
+            for first_id, copy, doc_id, text in zip(*(batch[name].to_pylist() for name in ("first_id", "copy", "doc_id", "text"))):
+                if doc_id is None:
+                    if first != (first_id, copy):  # rows that repeat the first document's id hold further texts
+                        first, held = (first_id, copy), []
+                    places: dict[str, list[int]] = {}
+                    for line, at in rare_lines(text):
+                        places.setdefault(line, []).append(at)
+                    held.append((text, places))
+                    continue
+                passages = [{"from": start, "to": end} for earlier in held for start, end in common_passages(text, *earlier, min_words)]
+                if passages:
+                    ids.append(doc_id)
+                    versions.append(xxhash.xxh64_intdigest(text, 42))
+                    spans.append(passages)
+            signed = [version - (1 << 64) if version >> 63 else version for version in versions]
+            yield pa.record_batch([pa.array(ids, batch["doc_id"].type), pa.array(signed, pa.int64()), pa.array(spans, SPANS)], names=["doc_id", "version", "spans"])
+            ids, versions, spans = [], [], []
+
+    aligned = rows.mapInArrow(align, f"doc_id {id_type}, version long, spans array<struct<from: int, to: int>>")
+    # Rows that repeat an id and its text have the same passages.
+    return aligned.groupBy("doc_id", "version").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
+
+
+SPANS = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
+
+
+def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, passages: str | None = "passages") -> DataFrame:
     """All rows and columns of ``docs``, with ``text`` freed of passages that an earlier document holds.
 
-    A passage is a run of whole lines or sentences of ``min_words`` words or
-    more; the document with the smallest ``doc_id`` keeps it. A struct column
-    ``passages`` is added (replacing one of that name) with the removed text
-    and its number of lines. A null text stays null; rows with a null
-    ``doc_id`` stay as they are; rows that repeat a ``doc_id`` are cleaned each
-    by its own text.
+    A passage is a run of ``min_words`` words or more with a whole line or
+    sentence in it; the document with the smallest ``doc_id`` keeps it. Unless
+    ``passages`` is None, a struct column of that name is added, replacing any
+    other, with the removed ``text`` and the number of ``parts`` it had. A null
+    text stays null; rows with a null ``doc_id`` stay as they are; rows that
+    repeat a ``doc_id`` are cleaned each by its own text.
     """
-    spans = repeated_lines(docs, min_words).alias("spans")
-    rows = docs.drop("passages").alias("docs")
-    joined = rows.join(spans, (F.col("docs.doc_id") == F.col("spans.doc_id")) & (F.xxhash64("docs.text") == F.col("spans.version")), "left")
-    removed = lambda n: F.exists("spans.runs", lambda run: (n >= run["from"]) & (n < run["to"]))
-    lines, clean = text_lines(F.col("docs.text")), F.col("spans.doc_id").isNull()
-    text = F.when(clean, F.col("docs.text")).otherwise(F.array_join(F.filter(lines, lambda line, n: ~removed(n)), ""))
-    gone = F.when(clean, F.array().cast("array<string>")).otherwise(F.filter(lines, lambda line, n: removed(n)))
-    passages = F.struct(F.array_join(gone, "").alias("text"), F.size(gone).alias("lines")).alias("passages")
-    return joined.select(*(text.alias(name) if name == "text" else F.col(f"docs.`{name}`") for name in rows.columns), passages)
+    found = repeated_passages(docs, min_words).alias("found")
+    rows = (docs.drop(passages) if passages else docs).alias("docs")
+    joined = rows.join(found, (F.col("docs.doc_id") == F.col("found.doc_id")) & (F.xxhash64("docs.text") == F.col("found.version")), "left")
+    text, spans = F.col("docs.text"), F.coalesce("found.spans", F.array())
+    # Overlapping passages, sorted by their start, become one.
+    start = F.struct(F.array().cast("array<struct<from: int, to: int>>").alias("done"), F.lit(0).alias("end"))
+
+    def merge(seen, span):
+        begin = F.greatest(span["from"], seen["end"])
+        more = F.when(span["to"] > begin, F.array(F.struct(begin.alias("from"), span["to"].alias("to")))).otherwise(F.array())
+        return F.struct(F.concat(seen["done"], more).alias("done"), F.greatest(seen["end"], span["to"]).alias("end"))
+
+    merged = F.aggregate(spans, start, merge)["done"]
+    cut = lambda span: F.substring(text, span["from"] + 1, span["to"] - span["from"])
+    last = F.when(F.size(merged) > 0, F.element_at(merged, -1)["to"]).otherwise(0)
+    before = F.transform(merged, lambda span, n: F.substring(text, F.when(n > 0, F.get(merged, n - 1)["to"]).otherwise(0) + 1, span["from"] - F.when(n > 0, F.get(merged, n - 1)["to"]).otherwise(0)))
+    clean = F.when(F.size(spans) == 0, text).otherwise(F.concat(F.array_join(before, ""), F.substring(text, last + 1, F.length(text))))
+    columns = [clean.alias(name) if name == "text" else F.col(f"docs.`{name}`") for name in rows.columns]
+    if passages:
+        columns.append(F.struct(F.array_join(F.transform(merged, cut), "").alias("text"), F.size(merged).alias("parts")).alias(passages))
+    return joined.select(*columns)
 
 
 def passage_removals(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without repeated passages, beside what was removed from it."""
     docs = read_parquet_table(spark, root, "documents").select("doc_id", "text")
-    return drop_repeated_passages(docs).select("doc_id", "text", F.col("passages.text").alias("removed_text"), F.col("passages.lines").alias("removed_lines"))
+    return drop_repeated_passages(docs).select("doc_id", "text", F.col("passages.text").alias("removed_text"), F.col("passages.parts").alias("removed_parts"))

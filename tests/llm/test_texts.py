@@ -124,6 +124,47 @@ def test_later_documents_lose_shared_passages_only(spark, docs, empty):
     assert lines.drop_repeated_passages(empty).count() == 0
 
 
+def shared_runs(texts: dict, words: int) -> set:
+    """Documents that hold a run of so many words that an earlier one holds."""
+    seen, later = set(), set()
+    for doc_id, text in sorted(texts.items()):
+        own = text.split()
+        runs = {tuple(own[i : i + words]) for i in range(len(own) - words + 1)}
+        later |= {doc_id} if runs & seen else set()
+        seen |= runs
+    return later
+
+
+def test_no_long_passage_is_left_in_two_documents(spark, monkeypatch):
+    monkeypatch.setattr(lines, "LATER_PER_COPY", 3)
+    rng = random.Random(11)
+    source = [prose(n, 400).split() for n in range(30, 36)]
+    texts = {}
+    for doc_id in range(60):
+        own = prose(100 + doc_id, rng.randint(5, 120)).split()
+        for _ in range(rng.randint(0, 3)):  # passages that begin and end inside sentences
+            start, at = rng.randrange(300), rng.randint(0, len(own))
+            own[at:at] = source[rng.randrange(6)][start : start + rng.randint(50, 90)]
+        texts[doc_id] = " ".join(own)
+    assert len(shared_runs(texts, 50)) > 20
+    cleaned = lines.drop_repeated_passages(spark.createDataFrame([(n, text, "own") for n, text in texts.items()], "doc_id long, text string, passages string"), passages=None)
+    left = {row.doc_id: row.text for row in cleaned.collect()}
+    assert cleaned.columns == ["doc_id", "text", "passages"] and not shared_runs(left, 50)
+    # Nothing but words of the text goes, and nothing that no other document holds.
+    for doc_id, text in texts.items():
+        gone = Counter(text.split()) - Counter(left[doc_id].split())
+        assert not Counter(left[doc_id].split()) - Counter(text.split()) and (not gone or gone.total() >= 40)
+
+
+def test_passages_without_blanks_are_measured_by_characters(spark):
+    rng = random.Random(12)
+    signs = lambda n: "".join(rng.choice("的一是不了人我在有他这中大来上国") + ("。" if i % 30 == 29 else "") for i in range(n))
+    passage, own = signs(120), [signs(60) for _ in range(3)]
+    rows = [(1, own[0] + passage), (2, own[1] + passage + own[2])]
+    left = {row.doc_id: row.text for row in lines.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert left[1] == rows[0][1] and len(left[2]) <= len(own[1] + own[2]) + 4
+
+
 def test_personal_data_matches_plain_patterns(spark, docs, empty):
     text = "é a@b.c.d@e.f, 1.2.3.4.5.6.7.8 x 300.1.1.1 card 4111 1111 1111 1111 no 4111111111111112 +1 (555) 010-9999 +12 " + "9" * 20_000 + "a" * 20_000
     plain = {
