@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without the passages that an earlier document holds."""
-    return _same_columns(lines.drop_repeated_passages(docs), docs)
+    return _same_columns(lines.drop_repeated_passages(docs, passages=None), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
