@@ -175,7 +175,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
                 at, row = known_words.index.get_indexer(keys), np.repeat(np.arange(len(own)), sizes)
                 hit = at >= 0
                 base = times[hit] * np.log10((known_words.to_numpy()[at[hit]] + PSEUDO_COUNT) / divisor)
-                total = lambda values, rows: np.bincount(rows, weights=values, minlength=len(own))
+                total = lambda values, rows: np.bincount(rows, weights=values, minlength=len(own)).astype(np.float64)  # without rows it gives integers
                 rare_ends = np.concatenate([[0], np.cumsum(total(~hit, row))])
                 yield pa.record_batch(
                     [

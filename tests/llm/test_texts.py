@@ -219,6 +219,17 @@ def test_model_probabilities_add_up_and_words_are_counted(spark, docs, empty):
     assert all(row.score < 0 for row in rows) and ppm.score_texts(empty, ppm.F.lit(True)).count() == 0
 
 
+def test_model_scores_are_the_same_in_parts_and_without_training_texts(spark, docs, monkeypatch):
+    scores = lambda learn_from: sorted((row.doc_id or 0, row.n_tokens, row.n_known, round(row.base_score, 6), round(row.score, 6)) for row in ppm.score_texts(docs, learn_from).collect())
+    learn_from = ~ppm.held_out(ppm.F.col("doc_id"))
+    whole = scores(learn_from)
+    monkeypatch.setattr(ppm, "PART_ENTRIES", 2000)
+    assert scores(learn_from) == whole
+    # Nothing is known: every byte is one of 256.
+    for doc_id, n_tokens, n_known, base, score in scores(ppm.F.lit(False)):
+        assert n_known == 0 and base == 0 and score < 0
+
+
 def test_classifier_tells_held_out_texts_apart(spark, docs, empty):
     # Made-up insults among made-up words.
     text = lambda n: prose(n, 60) + (" you grumblenook " if n % 4 == 0 else " ") + prose(n + 1000, 60)
