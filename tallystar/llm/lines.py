@@ -89,8 +89,7 @@ def _reach_back(a: str, i: int, b: str, j: int) -> int:
 
 def _passage(later: str, at: int, earlier: str, other: int) -> tuple[int, int]:
     """The common passage around two equal lines, grown to both sides by whole words."""
-    back, ahead = _reach_back(later, at, earlier, other), _reach(later, at, earlier, other)
-    start, end, shift = at - back, at + ahead, other - at
+    start, end, shift = at - _reach_back(later, at, earlier, other), at + _reach(later, at, earlier, other), other - at
     cut = lambda place: any(INNER.match(text, p - 1) for text, p in ((later, place), (earlier, place + shift)) if p > 0)
     while start < at and (cut(start) or later[start].isspace()):
         start += 1
@@ -114,25 +113,27 @@ def common_passages(later: str, earlier: str, places: dict[str, list[int]], min_
     unique = [(at, places[line][0]) for line, at in once.items() if at is not None and len(places[line]) == 1]
     starts: list[int] = []
     passages: list[tuple[int, int]] = []
+    tried: dict[int, int] = {}  # how far the texts were compared at each distance between them
 
     def covered(at: int) -> bool:
         before = bisect_right(starts, at)
         return before > 0 and at < passages[before - 1][1]
 
     def grow(at: int, other: int) -> None:
+        if covered(at) or at < tried.get(other - at, 0):
+            return
         start, end = _passage(later, at, earlier, other)
+        tried[other - at] = end
         if end - start >= min_words and sum(1 for _ in WORD.finditer(later, start, end)) >= min_words:
             where = bisect_right(starts, start)
             starts.insert(where, start)
             passages.insert(where, (start, end))
 
     for at, other in patience_anchors(unique):
-        if not covered(at):
-            grow(at, other)
+        grow(at, other)
     for line, at in shared:
         for other in places[line]:
-            if not covered(at):
-                grow(at, other)
+            grow(at, other)
     return passages
 
 
@@ -153,12 +154,14 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             rows = pa.array([row for row, own in enumerate(keys) for _ in own], pa.int32())
             yield pa.record_batch([pa.array([key for own in keys for key in own], pa.int64()), batch["doc_id"].take(rows)], names=["key", "doc_id"])
 
-    found = keep(texts.mapInArrow(hash_lines, f"key long, doc_id {id_type}"), "line-hashes")
+    # Both uses of the keys read one shuffle. What is kept after it is small, and Spark knows how small.
+    found = texts.mapInArrow(hash_lines, f"key long, doc_id {id_type}").repartition("key")
     repeated = found.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     shared = found.join(repeated, "key").where("doc_id > first_id").groupBy("doc_id", "first_id").agg(F.sum(F.col("key").bitwiseAND(255)).alias("chars"))
     pairs = keep(shared.where(F.col("chars") >= SHARED_CHARS).select("doc_id", "first_id"), "line-pairs")
-    copies = pairs.groupBy("first_id").agg(F.ceil(F.count(F.lit(1)) / LATER_PER_COPY).cast("int").alias("copies"))
+    copies = keep(pairs.groupBy("first_id").agg(F.ceil(F.count(F.lit(1)) / LATER_PER_COPY).cast("int").alias("copies")), "line-copies")
     later = pairs.join(copies, "first_id").select("doc_id", "first_id", F.pmod(F.xxhash64("doc_id"), F.col("copies")).cast("int").alias("copy"))
+    later = keep(later, "line-pairs")
     firsts = texts.withColumnRenamed("doc_id", "first_id").join(copies, "first_id")
     firsts = firsts.select("first_id", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), F.lit(None).cast(id_type).alias("doc_id"), "text")
     rows = firsts.unionByName(texts.join(later, "doc_id")).repartition("first_id", "copy").sortWithinPartitions("first_id", "copy", F.col("doc_id").asc_nulls_first())
@@ -186,7 +189,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     aligned = rows.mapInArrow(align, f"doc_id {id_type}, version long, spans array<struct<from: int, to: int>>")
     # Rows that repeat an id and its text have the same passages.
-    return aligned.groupBy("doc_id", "version").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
+    merged = aligned.groupBy("doc_id", "version").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
+    return keep(merged, "passages")
 
 
 SPANS = pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())]))
