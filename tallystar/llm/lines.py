@@ -154,8 +154,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             rows = pa.array([row for row, own in enumerate(keys) for _ in own], pa.int32())
             yield pa.record_batch([pa.array([key for own in keys for key in own], pa.int64()), batch["doc_id"].take(rows)], names=["key", "doc_id"])
 
-    # Both uses of the keys read one shuffle. What is kept after it is small, and Spark knows how small.
-    found = texts.mapInArrow(hash_lines, f"key long, doc_id {id_type}").repartition("key")
+    # Both uses of the keys read one shuffle.
+    found = keep(texts.mapInArrow(hash_lines, f"key long, doc_id {id_type}"), "line-hashes").repartition("key")
     repeated = found.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     shared = found.join(repeated, "key").where("doc_id > first_id").groupBy("doc_id", "first_id").agg(F.sum(F.col("key").bitwiseAND(255)).alias("chars"))
     pairs = keep(shared.where(F.col("chars") >= SHARED_CHARS).select("doc_id", "first_id"), "line-pairs")
