@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallystar.functions.dates import DATE_FORMATS, GRAINS, period, report_date, year_bucket
+from tallystar.functions.text import without_accents
 from tallystar.operators.catalog import Measure
 from tallystar.operators.conform import conform
 from tallystar.operators.rollup import (
@@ -177,19 +178,16 @@ def all_grain_rollup(staging: DataFrame, measures: Sequence[Measure], specs: Seq
     return conform(unpivot_measures(_all_grains(staging, measures, specs), measures, ALL_GRAIN_KEYS), ALL_GRAIN_SCHEMA)
 
 
-# Codes are one when they differ only in case, accents or trailing spaces.
-LOOSE_CODES = "UNICODE_CI_AI_RTRIM"
-
-
 def facts_any_spelling(staging: DataFrame, measures: Sequence[Measure], specs: Sequence[FactSpec] = WAREHOUSE_FACTS) -> DataFrame:
     """All facts with one group per real geography and period, however codes and dates are spelled.
 
+    Codes are one when they differ only in case, accents or trailing spaces.
     ``geo_id`` is the spelling of a code that comes first by code point. Exact
     spellings are summed first, so only their totals are merged.
     """
     exact = _all_grains(staging, measures, specs, tuple(DATE_FORMATS))
     sums = [F.sum(name).alias(name) for name in measure_columns(measures)[1].values()]
-    merged = exact.groupBy("grain", F.collate("geo_id", LOOSE_CODES).alias("code"), "period").agg(F.min("geo_id").alias("geo_id"), *sums)
+    merged = exact.groupBy("grain", F.rtrim(F.lower(without_accents("geo_id"))).alias("code"), "period").agg(F.min("geo_id").alias("geo_id"), *sums)
     named = merged.withColumn("geo_id", F.min("geo_id").over(Window.partitionBy("grain", "code"))).drop("code")
     return conform(unpivot_measures(named, measures, ALL_GRAIN_KEYS), ALL_GRAIN_SCHEMA)
 

@@ -27,6 +27,8 @@ REJECTS_TABLE = "payload_rejects"
 QUARANTINE_TABLE = "measure_quarantine"
 CATALOG_TABLE = "case_catalog"
 LANDING_TABLE = "feed_payloads"
+# Requests wait for answers most of the time, so they are spread however few there are.
+FETCH_TASKS = 32
 
 
 def _feed_tables(payloads: DataFrame, catalog: DataFrame, keep_payload_id: bool, fail_on_rejects: bool) -> list[Table]:
@@ -78,17 +80,17 @@ def feed_to_warehouse(
     return manifest(spark, database)
 
 
-def fetch_accepted(urls: DataFrame, fetcher: BatchFetcher | None = None, retries: int = 2) -> DataFrame:
+def fetch_accepted(urls: DataFrame, fetcher: BatchFetcher | None = None, retries: int = 2, tasks: int = FETCH_TASKS) -> DataFrame:
     """The final response to every distinct ``url``: requests whose answer cannot be staged are repeated.
 
     ``fetcher`` also gets the number of earlier tries in the column ``attempt``.
-    Each round of requests is fetched once and kept on shared storage.
+    Each round of requests is fetched once, by ``tasks`` tasks, and kept on shared storage.
     """
     fetcher = fetcher or http_batch_fetcher(retries=0)
     urls = urls.dropDuplicates(["url"])
     pending, final = urls, []
     for attempt in range(retries + 1):
-        answers = materialize(fetch_payloads(pending.withColumn("attempt", F.lit(attempt)), fetcher), "responses")
+        answers = materialize(fetch_payloads(pending.withColumn("attempt", F.lit(attempt)), fetcher, tasks), "responses")
         outcomes = ingest.classify(answers.withColumn("payload_id", F.monotonically_increasing_id()))
         outcomes = materialize(outcomes.select("url", "outcome"), "response_outcomes")
         failed = outcomes.where(F.col("outcome") != ingest.ACCEPTED).select("url")

@@ -49,3 +49,11 @@ def test_facts_merge_spellings_of_codes_and_dates(spark, odd):
     rows = spark.createDataFrame([(k, k, d, 1) for k, d in spelled], "kode_prov string, kode_kab string, tanggal string, n long")
     one = facts.facts_any_spelling(rows, [Measure(1, "group", "n")], [facts.DISTRICT_MONTHLY])
     assert sorted(map(tuple, one.collect()), key=str) == [("district_monthly", "AB", "2020-03", 1, 4.0), ("district_monthly", "AB", None, 1, 2.0)]
+
+
+def test_codes_of_other_signs_stay_apart(spark):
+    # Made-up codes: the first three are one, the others each their own.
+    codes = ["Ä1 ", "a1", "A\u03081", "ä\uff11", "ß", "ss", "a\u00ad1", None]
+    staging = spark.createDataFrame([(code, code, "2020-03-01", 1) for code in codes], "kode_prov string, kode_kab string, tanggal string, m long")
+    rows = facts.facts_any_spelling(staging, [Measure(1, "g", "m")]).where("grain = 'province_yearly'").collect()
+    assert sorted(row.total for row in rows) == [1, 1, 1, 1, 1, 3]
