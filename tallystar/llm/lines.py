@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.llm.store import keep
+from tallystar.llm.store import keep, keep_by
 from tallystar.sources.tables import read_parquet_table
 
 # The shortest repeated passage that is removed.
@@ -24,28 +26,85 @@ SHARED_CHARS = 80
 LATER_PER_COPY = 500
 
 # Lines end at line breaks, and after sentences, clauses and long words, so that every passage has whole lines in it.
-LINE_END = re.compile(r"[\n。！？、，]|[.!?,;:] |\b\w{10,} ")
+IN_WORD, BLANK, BREAK, CLAUSE = 1, 2, 4, 8
+KINDS = {IN_WORD: r"\w+", BLANK: r"\s+", BREAK: r"[\n。！？、，]", CLAUSE: r"[.!?,;:]"}
+LONG_WORD = 10
 # Characters of scripts without blanks count as words of their own.
 UNSPACED = r"぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003FFFF"
-WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
+WORD = rf"(?:[{UNSPACED}]|[^\s{UNSPACED}]++)"
 INNER = re.compile(rf"[^\s{UNSPACED}]{{2}}")
 
 
-def rare_lines(text: str) -> Iterator[tuple[str, int]]:
-    """What follows each beginning of a line, long enough to be rare, and where it begins."""
-    starts = [0, *(found.end() for found in LINE_END.finditer(text))]
-    ends, last = [*starts[1:], len(text)], 0
-    for start in starts:
-        while last < len(ends) and ends[last] - start < LINE_CHARS:
-            last += 1
-        if last == len(ends):
-            break
-        yield text[start : min(ends[last], start + LINE_BEGIN)].rstrip(), start
+# Lines are hashed as polynomials of their characters, from sums over so many characters at once.
+BLOCK = 1 << 16
+FACTOR = 0x9E3779B97F4A7C15
+
 
+@cache
+def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The kinds of every character, and the powers of ``FACTOR`` and of its inverse."""
+    every = "".join(map(chr, range(0x110000)))
+    kinds = np.zeros(len(every), np.uint8)
+    for kind, pattern in KINDS.items():
+        for found in re.finditer(pattern, every):
+            kinds[found.start() : found.end()] |= kind
+    powers = [np.cumprod(np.array([1] + [factor] * (BLOCK + LINE_BEGIN), np.uint64)) for factor in (FACTOR, pow(FACTOR, -1, 1 << 64))]
+    return kinds, *powers
 
-def line_key(line: str) -> int:
-    """A hash of a line whose lowest byte is its length, 255 at most."""
-    return (xxhash.xxh64_intdigest(line) & ~255 | min(len(line), 255)) - (1 << 63)
+
+def rare_lines(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, keys of what follows each beginning of a line, long enough to be rare, and where it begins.
+
+    A key is a hash whose lowest byte is the length of the line. Short texts are worked on together.
+    """
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= BLOCK:
+            yield from _lines_of_group(group)
+            group, size = [], 0
+    if group:
+        yield from _lines_of_group(group)
+
+
+def _lines_of_group(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    kind_of, powers, inverse = _tables()
+    # One character before each text and one after the last keep them apart.
+    codes = np.frombuffer("\0".join(["", *texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    gaps = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    kinds = kind_of.take(codes)
+    outside = np.flatnonzero(kinds & IN_WORD == 0)
+    kind = kinds[outside]
+    after_long_word = np.append(False, outside[1:] - outside[:-1] > LONG_WORD)
+    last = (kind & BREAK > 0) | (codes[outside] == ord(" ")) & (after_long_word | (kinds[outside - 1] & CLAUSE > 0))
+    last[np.searchsorted(outside, gaps)] = True
+    starts = outside[last] + 1
+    first = np.searchsorted(starts, gaps + 1)  # the last one stands for the end
+    ends = starts[1:].copy()
+    ends[first[1:] - 1] -= 1
+    starts = starts[:-1]
+    text_end = np.repeat(gaps[1:], np.diff(first))
+    end = np.append(ends, len(codes))[np.searchsorted(ends, starts + LINE_CHARS)]
+    enough = end <= text_end
+    starts, ends = starts[enough], np.minimum(end[enough], starts[enough] + LINE_BEGIN)
+    while (blank := kinds[ends - 1] & BLANK > 0).any():
+        blank &= ends > starts
+        if not blank.any():
+            break
+        ends -= blank
+    keys = np.empty(len(starts), np.uint64)
+    for block in range(0, len(codes), BLOCK):
+        own = slice(*np.searchsorted(starts, (block, block + BLOCK)))
+        part = codes[block : block + BLOCK + LINE_BEGIN]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * powers[: len(part)], out=sums[1:])
+        keys[own] = (sums[ends[own] - block] - sums[starts[own] - block]) * inverse[starts[own] - block]
+    keys = (keys ^ keys >> np.uint64(32)) * np.uint64(FACTOR)
+    keys = (keys & ~np.uint64(255) | (ends - starts).astype(np.uint64)).view(np.int64)
+    bounds = np.searchsorted(starts, gaps).tolist()
+    for gap, low, high in zip(gaps.tolist(), bounds, bounds[1:]):
+        yield keys[low:high], starts[low:high] - gap - 1
 
 
 def patience_anchors(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -90,7 +149,7 @@ def _reach_back(a: str, i: int, b: str, j: int) -> int:
 def _passage(later: str, at: int, earlier: str, other: int) -> tuple[int, int]:
     """The common passage around two equal lines, grown to both sides by whole words."""
     start, end, shift = at - _reach_back(later, at, earlier, other), at + _reach(later, at, earlier, other), other - at
-    cut = lambda place: any(INNER.match(text, p - 1) for text, p in ((later, place), (earlier, place + shift)) if p > 0)
+    cut = lambda place: place > 0 and INNER.match(later, place - 1) or place + shift > 0 and INNER.match(earlier, place + shift - 1)
     while start < at and (cut(start) or later[start].isspace()):
         start += 1
     while end > at and cut(end):
@@ -98,19 +157,23 @@ def _passage(later: str, at: int, earlier: str, other: int) -> tuple[int, int]:
     return start, end
 
 
-def common_passages(later: str, earlier: str, places: dict[str, list[int]], min_words: int) -> list[tuple[int, int]]:
+def common_passages(later: str, lines: tuple[np.ndarray, np.ndarray], earlier: str, known: tuple[np.ndarray, np.ndarray], min_words: int) -> list[tuple[int, int]]:
     """Where in ``later`` passages of ``min_words`` words or more lie that ``earlier`` holds too.
 
-    ``places`` tells where each rare line of ``earlier`` begins. Lines found once
+    ``lines`` and ``known`` are the rare lines of both, the latter sorted. Lines found once
     in both documents anchor a patience alignment, and each anchor grows word by
     word beyond its line. Then the lines outside these passages are tried, so
     moved and repeated passages are found too.
     """
-    shared = [(line, at) for line, at in rare_lines(later) if line in places]
-    once: dict[str, int | None] = {}
-    for line, at in shared:
-        once[line] = None if line in once else at
-    unique = [(at, places[line][0]) for line, at in once.items() if at is not None and len(places[line]) == 1]
+    long_enough = re.compile(rf"(?:\s*+{WORD}){{{min_words}}}")
+    (own, begins), (keys, places) = lines, known
+    low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
+    found = high > low
+    shared = list(zip(begins[found].tolist(), low[found].tolist(), high[found].tolist()))
+    once: dict[int, int | None] = {}
+    for at, low, _ in shared:
+        once[low] = None if low in once else at
+    unique = [(at, int(places[low])) for at, low, high in shared if once[low] is not None and high == low + 1]
     starts: list[int] = []
     passages: list[tuple[int, int]] = []
     tried: dict[int, int] = {}  # how far the texts were compared at each distance between them
@@ -120,19 +183,26 @@ def common_passages(later: str, earlier: str, places: dict[str, list[int]], min_
         return before > 0 and at < passages[before - 1][1]
 
     def grow(at: int, other: int) -> None:
-        if covered(at) or at < tried.get(other - at, 0):
+        if at < tried.get(other - at, 0):
             return
         start, end = _passage(later, at, earlier, other)
         tried[other - at] = end
-        if end - start >= min_words and sum(1 for _ in WORD.finditer(later, start, end)) >= min_words:
+        if end - start >= min_words and long_enough.match(later, start, end):
             where = bisect_right(starts, start)
             starts.insert(where, start)
             passages.insert(where, (start, end))
 
     for at, other in patience_anchors(unique):
-        grow(at, other)
-    for line, at in shared:
-        for other in places[line]:
+        if not covered(at):
+            grow(at, other)
+    # Most lines lie in passages by now.
+    before = np.searchsorted(np.array(starts, np.int64), begins[found], "right")
+    open_lines = begins[found] >= np.array([0] + [end for _, end in passages])[before]
+    for n in np.flatnonzero(open_lines).tolist():
+        at, low, high = shared[n]
+        for other in places[low:high].tolist():
+            if covered(at):
+                break
             grow(at, other)
     return passages
 
@@ -150,9 +220,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [{line_key(line) for line, _ in rare_lines(text.as_py())} for text in batch["text"]]
-            rows = pa.array([row for row, own in enumerate(keys) for _ in own], pa.int32())
-            yield pa.record_batch([pa.array([key for own in keys for key in own], pa.int64()), batch["doc_id"].take(rows)], names=["key", "doc_id"])
+            keys = [np.unique(own) for own, _ in rare_lines(text.as_py() for text in batch["text"])]
+            rows = np.repeat(np.arange(len(keys)), [len(own) for own in keys])
+            yield pa.record_batch([pa.array(np.concatenate([*keys, np.empty(0, np.int64)])), batch["doc_id"].take(pa.array(rows))], names=["key", "doc_id"])
 
     # Both uses of the keys read one shuffle.
     found = keep(texts.mapInArrow(hash_lines, f"key long, doc_id {id_type}"), "line-hashes").repartition("key")
@@ -169,16 +239,15 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, held, ids, versions, spans = None, [], [], [], []
         for batch in batches:
-            for first_id, copy, doc_id, text in zip(*(batch[name].to_pylist() for name in ("first_id", "copy", "doc_id", "text"))):
+            texts = batch["text"].to_pylist()
+            for first_id, copy, doc_id, text, lines in zip(*(batch[name].to_pylist() for name in ("first_id", "copy", "doc_id")), texts, rare_lines(texts)):
                 if doc_id is None:
                     if first != (first_id, copy):  # rows that repeat the first document's id hold further texts
                         first, held = (first_id, copy), []
-                    places: dict[str, list[int]] = {}
-                    for line, at in rare_lines(text):
-                        places.setdefault(line, []).append(at)
-                    held.append((text, places))
+                    order = np.argsort(lines[0], kind="stable")
+                    held.append((text, (lines[0][order], lines[1][order])))
                     continue
-                passages = [{"from": start, "to": end} for earlier in held for start, end in common_passages(text, *earlier, min_words)]
+                passages = [{"from": start, "to": end} for earlier in held for start, end in common_passages(text, lines, *earlier, min_words)]
                 if passages:
                     ids.append(doc_id)
                     versions.append(xxhash.xxh64_intdigest(text, 42))
@@ -206,10 +275,8 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, passages
     text stays null; rows with a null ``doc_id`` stay as they are; rows that
     repeat a ``doc_id`` are cleaned each by its own text.
     """
-    found = repeated_passages(docs, min_words).alias("found")
-    rows = (docs.drop(passages) if passages else docs).alias("docs")
-    joined = rows.join(found, (F.col("docs.doc_id") == F.col("found.doc_id")) & (F.xxhash64("docs.text") == F.col("found.version")), "left")
-    text, spans = F.col("docs.text"), F.coalesce("found.spans", F.array())
+    # Every join below is by doc_id, so the texts are shuffled by it only once.
+    rows = keep_by(docs.drop(passages) if passages else docs, "doc_id", "documents")
     # Overlapping passages, sorted by their start, become one.
     start = F.struct(F.array().cast("array<struct<from: int, to: int>>").alias("done"), F.lit(0).alias("end"))
 
@@ -218,11 +285,15 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, passages
         more = F.when(span["to"] > begin, F.array(F.struct(begin.alias("from"), span["to"].alias("to")))).otherwise(F.array())
         return F.struct(F.concat(seen["done"], more).alias("done"), F.greatest(seen["end"], span["to"]).alias("end"))
 
-    merged = F.aggregate(spans, start, merge)["done"]
+    found = repeated_passages(rows, min_words).select("doc_id", "version", F.aggregate("spans", start, merge)["done"].alias("spans"))
+    # As an equality the version would be a second key, and the texts would be shuffled by both.
+    same_version = F.xxhash64("docs.text").bitwiseXOR(F.col("found.version")) == 0
+    joined = rows.alias("docs").join(found.alias("found"), (F.col("docs.doc_id") == F.col("found.doc_id")) & same_version, "left")
+    text, merged = F.col("docs.text"), F.coalesce("found.spans", F.array())
     cut = lambda span: F.substring(text, span["from"] + 1, span["to"] - span["from"])
     last = F.when(F.size(merged) > 0, F.element_at(merged, -1)["to"]).otherwise(0)
     before = F.transform(merged, lambda span, n: F.substring(text, F.when(n > 0, F.get(merged, n - 1)["to"]).otherwise(0) + 1, span["from"] - F.when(n > 0, F.get(merged, n - 1)["to"]).otherwise(0)))
-    clean = F.when(F.size(spans) == 0, text).otherwise(F.concat(F.array_join(before, ""), F.substring(text, last + 1, F.length(text))))
+    clean = F.when(F.size(merged) == 0, text).otherwise(F.concat(F.array_join(before, ""), F.substring(text, last + 1, F.length(text))))
     columns = [clean.alias(name) if name == "text" else F.col(f"docs.`{name}`") for name in rows.columns]
     if passages:
         columns.append(F.struct(F.array_join(F.transform(merged, cut), "").alias("text"), F.size(merged).alias("parts")).alias(passages))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,3 +30,16 @@ def keep(df: DataFrame, purpose: str) -> DataFrame:
     path = run_folder(spark, f"llm/{purpose}")
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def keep_by(df: DataFrame, column: str, purpose: str) -> DataFrame:
+    """Like ``keep``, in buckets by ``column``: joins by it alone need not shuffle these rows again."""
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"spark_catalog.default.kept_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, column).write.format("parquet").option("compression", "zstd").bucketBy(buckets, column)
+    writer.option("path", run_folder(spark, f"llm/{purpose}")).saveAsTable(table)
+    rows = spark.table(table)
+    # Only the name goes; the files stay in the folder given above.
+    spark.sql(f"DROP TABLE {table}")
+    return rows
